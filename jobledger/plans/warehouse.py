@@ -3,19 +3,22 @@
 A Warehouse wires the plan functions together over one set of raw exports and
 one Params. Each layer is built lazily and memoised, so a metric that several
 others read (cost progress, margin, PO line status) is one sub-plan, and a
-caller can swap any layer for a persisted copy (see `persist_layers`).
+caller can swap any layer for a persisted copy (see `override`).
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
-from jobledger.plans import finance, marts, staging
+from jobledger.plans import access, alerts, cash, finance, marts, procurement, safety, staging, summary
 from jobledger.plans.staging import Classified
+from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS, read_raw_tables
 
 # Exports that have reject rules, in staging order (parents before children).
@@ -24,20 +27,102 @@ REJECTING = ["actual_costs", "change_orders", "billings", "timecards", "safety_i
 VENDOR_SOURCES = ["actual_costs", "purchase_orders", "ap_invoices"]
 
 
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
+
+
+def _source_fingerprint(path: str) -> tuple:
+    """Names, sizes and modification times of the exports, so a changed export is noticed."""
+    out = []
+    for table in RAW_COLUMNS:
+        for ext in ("parquet", "csv"):
+            p = os.path.join(path, f"{table}.{ext}")
+            if os.path.isdir(p):
+                for root, _, files in os.walk(p):
+                    for f in sorted(files):
+                        st = os.stat(os.path.join(root, f))
+                        out.append((table, f, st.st_size, st.st_mtime_ns))
+            elif os.path.exists(p):
+                st = os.stat(p)
+                out.append((table, ext, st.st_size, st.st_mtime_ns))
+    return tuple(out)
+
+
+# Warehouses shared within one Spark application, by source folder and its fingerprint.
+_SHARED: dict[tuple, "Warehouse"] = {}
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], params: Params | None = None):
+    """Staged tables, marts and metrics over one set of raw exports.
+
+    Layers that several others read (classified exports, the vendor map,
+    dimensions, cost progress, PO line status) are materialised once:
+    `materialize="write"` writes them as Parquet under the shared checkpoint
+    folder and reads them back, cutting their lineage; "persist" keeps them in
+    executor memory and disk; "none" leaves every plan lazy.
+    """
+
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], params: Params | None = None,
+                 materialize: str | None = None, layer_root: str | None = None):
         self.spark = spark
         self.raw = raw
         self.p = params or Params()
         self._memo: dict[str, object] = {}
+        if materialize is None:
+            materialize = os.environ.get("JOBLEDGER_MATERIALIZE") or (
+                "write" if (layer_root or _has_checkpoint_dir(spark)) else "persist")
+        self.materialize = materialize
+        self._layer_root = layer_root
+        self._store: LayerStore | None = None
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str, params: Params | None = None) -> "Warehouse":
-        return cls(spark, read_raw_tables(spark, path), params)
+    def from_path(cls, spark: SparkSession, path: str, params: Params | None = None,
+                  materialize: str | None = None) -> "Warehouse":
+        return cls(spark, read_raw_tables(spark, path), params, materialize)
 
-    def _get(self, name: str, build: Callable[[], object]):
+    @classmethod
+    def shared(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """The application's warehouse over `path` with default parameters.
+
+        Queries run in one application reuse its materialised layers; a change
+        to any export's files gives a fresh warehouse.
+        """
+        key = (spark.sparkContext.applicationId, os.path.abspath(path), _source_fingerprint(path))
+        w = _SHARED.get(key)
+        if w is None or w.spark is not spark:
+            w = cls.from_path(spark, path)
+            _SHARED[key] = w
+        return w
+
+    @property
+    def store(self) -> LayerStore:
+        if self._store is None:
+            self._store = LayerStore(self.spark, self._layer_root)
+        return self._store
+
+    def _materialize(self, name: str, value):
+        def one(df: DataFrame) -> DataFrame:
+            if self.materialize == "write":
+                return self.store.write(df, "layers", name)
+            if self.materialize == "persist":
+                return df.persist(StorageLevel.MEMORY_AND_DISK)
+            return df
+
+        if isinstance(value, DataFrame):
+            return one(value)
+        if isinstance(value, Classified):
+            return value.persisted(one(value.frame))
+        return value
+
+    def _get(self, name: str, build: Callable[[], object], shared: bool = False):
         if name not in self._memo:
-            self._memo[name] = build()
+            value = build()
+            if shared:
+                value = self._materialize(name, value)
+            self._memo[name] = value
         return self._memo[name]
 
     def override(self, name: str, value: object) -> None:
@@ -48,7 +133,7 @@ class Warehouse:
     @property
     def vendor_map(self) -> DataFrame:
         return self._get("vendor_map", lambda: staging.vendor_canonical_map(
-            [self.raw[t] for t in VENDOR_SOURCES]))
+            [self.raw[t] for t in VENDOR_SOURCES]), shared=True)
 
     @property
     def vendor_match_keys(self) -> DataFrame:
@@ -72,7 +157,7 @@ class Warehouse:
         return self._get("stg_budget_lines", lambda: staging.stage_budget_lines(self.raw["budget_lines"]))
 
     def classified(self, table: str) -> Classified:
-        return self._get(f"cls_{table}", lambda: self._classify(table))
+        return self._get(f"cls_{table}", lambda: self._classify(table), shared=True)
 
     def _classify(self, table: str) -> Classified:
         r, p = self.raw[table], self.p
@@ -119,21 +204,21 @@ class Warehouse:
 
     @property
     def dim_employee(self) -> DataFrame:
-        return self._get("dim_employee", lambda: marts.dim_employee(self.stg_employees))
+        return self._get("dim_employee", lambda: marts.dim_employee(self.stg_employees), shared=True)
 
     @property
     def dim_cost_code(self) -> DataFrame:
-        return self._get("dim_cost_code", lambda: marts.dim_cost_code(self.stg_cost_codes))
+        return self._get("dim_cost_code", lambda: marts.dim_cost_code(self.stg_cost_codes), shared=True)
 
     @property
     def dim_vendor(self) -> DataFrame:
         return self._get("dim_vendor", lambda: marts.dim_vendor(self.staged("purchase_orders"),
-                                                                self.staged("ap_invoices")))
+                                                                self.staged("ap_invoices")), shared=True)
 
     @property
     def dim_project(self) -> DataFrame:
         return self._get("dim_project", lambda: marts.dim_project(self.stg_projects, self.stg_budget_lines,
-                                                                  self.dim_employee))
+                                                                  self.dim_employee), shared=True)
 
     @property
     def fact_budget(self) -> DataFrame:
@@ -187,7 +272,7 @@ class Warehouse:
     @property
     def project_cost_progress(self) -> DataFrame:
         return self._get("project_cost_progress", lambda: finance.project_cost_progress(
-            self.dim_project, self.fact_budget, self.fact_cost))
+            self.dim_project, self.fact_budget, self.fact_cost), shared=True)
 
     @property
     def project_margin(self) -> DataFrame:
@@ -234,3 +319,112 @@ class Warehouse:
     def change_order_detail(self) -> DataFrame:
         return self._get("change_order_detail", lambda: finance.change_order_detail(self.fact_change_order,
                                                                                     self.dim_project))
+
+    # ------------------------------------------------------------ safety
+    @property
+    def safety_by_project(self) -> DataFrame:
+        return self._get("safety_by_project", lambda: safety.safety_by_project(
+            self.dim_project, self.fact_hours, self.fact_safety, self.p))
+
+    @property
+    def safety_by_bu(self) -> DataFrame:
+        return self._get("safety_by_bu", lambda: safety.safety_by_bu(self.safety_by_project))
+
+    @property
+    def safety_by_cause(self) -> DataFrame:
+        return self._get("safety_by_cause", lambda: safety.safety_by_cause(self.fact_safety, self.dim_project))
+
+    @property
+    def safety_detail(self) -> DataFrame:
+        return self._get("safety_detail", lambda: safety.safety_detail(self.fact_safety, self.dim_project))
+
+    # ------------------------------------------------------------ procurement
+    @property
+    def po_line_status(self) -> DataFrame:
+        return self._get("po_line_status", lambda: procurement.po_line_status(
+            self.fact_purchase_order, self.fact_receipt, self.fact_ap_invoice, self.dim_project,
+            self.dim_cost_code, self.dim_vendor, self.p), shared=True)
+
+    @property
+    def vendor_scorecard(self) -> DataFrame:
+        return self._get("vendor_scorecard", lambda: procurement.vendor_scorecard(self.po_line_status))
+
+    @property
+    def long_lead_watch(self) -> DataFrame:
+        return self._get("long_lead_watch", lambda: procurement.long_lead_watch(self.po_line_status, self.p))
+
+    @property
+    def three_way_match_exceptions(self) -> DataFrame:
+        return self._get("three_way_match_exceptions", lambda: procurement.three_way_match_exceptions(
+            self.po_line_status, self.p))
+
+    @property
+    def project_procurement(self) -> DataFrame:
+        return self._get("project_procurement", lambda: procurement.project_procurement(
+            self.po_line_status, self.dim_project))
+
+    # ------------------------------------------------------------ cash
+    @property
+    def ap_open_items(self) -> DataFrame:
+        return self._get("ap_open_items", lambda: cash.ap_open_items(self.fact_ap_invoice, self.dim_project,
+                                                                     self.dim_vendor, self.p))
+
+    @property
+    def ar_open_items(self) -> DataFrame:
+        return self._get("ar_open_items", lambda: cash.ar_open_items(self.fact_billing, self.dim_project, self.p))
+
+    @property
+    def aging_summary(self) -> DataFrame:
+        return self._get("aging_summary", lambda: cash.aging_summary(self.ap_open_items, self.ar_open_items))
+
+    @property
+    def retainage_receivable(self) -> DataFrame:
+        return self._get("retainage_receivable", lambda: cash.retainage_receivable(self.fact_billing,
+                                                                                   self.dim_project))
+
+    # ------------------------------------------------------------ summary, alerts, access
+    @property
+    def project_summary(self) -> DataFrame:
+        return self._get("project_summary", lambda: summary.project_summary(self), shared=True)
+
+    @property
+    def portfolio_kpis(self) -> DataFrame:
+        return self._get("portfolio_kpis", lambda: summary.kpis_from_feeds(summary.feeds(self), self.p))
+
+    @property
+    def project_flags(self) -> DataFrame:
+        return self._get("project_flags", lambda: alerts.project_flags(self.project_summary, self.p))
+
+    @property
+    def late_vendor_flags(self) -> DataFrame:
+        return self._get("late_vendor_flags", lambda: alerts.late_vendor_flags(
+            self.po_line_status, self.vendor_scorecard, self.stg_projects, self.p))
+
+    @property
+    def rank_flagged(self) -> DataFrame:
+        return self._get("rank_flagged", lambda: alerts.rank_flagged(
+            alerts.all_flags(self.project_flags, self.late_vendor_flags), self.project_summary))
+
+    @property
+    def supplier_watch(self) -> DataFrame:
+        return self._get("supplier_watch", lambda: alerts.supplier_watch(self.po_line_status, self.p))
+
+    @property
+    def watch_items(self) -> DataFrame:
+        return self._get("watch_items", lambda: alerts.watch_items(
+            self.supplier_watch, self.po_line_status, self.three_way_match_exceptions, self.ar_open_items,
+            self.late_vendor_flags))
+
+    @property
+    def role_directory(self) -> DataFrame:
+        return self._get("role_directory", lambda: access.role_directory(self.dim_project, self.dim_employee))
+
+    @property
+    def scope_for_role(self) -> DataFrame:
+        return self._get("scope_for_role", lambda: access.scope_for_role(self.role_directory,
+                                                                         self.project_summary))
+
+    @property
+    def scoped_kpis(self) -> DataFrame:
+        return self._get("scoped_kpis", lambda: access.scoped_kpis(summary.feeds(self), self.role_directory,
+                                                                   self.p))

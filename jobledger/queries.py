@@ -8,12 +8,18 @@ scheduler or notebook calls; the Warehouse does the wiring.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobledger.params import Params
+from jobledger.plans import quality, value_maps
 from jobledger.plans.warehouse import Warehouse
+from jobledger.sources.raw import raw_load_audit as _raw_load_audit
 
 
 def warehouse(spark: SparkSession, path: str, params: Params | None = None) -> Warehouse:
+    """The warehouse over `path`; with default parameters it is shared by queries in one application."""
+    if params is None:
+        return Warehouse.shared(spark, path)
     return Warehouse.from_path(spark, path, params)
 
 
@@ -56,3 +62,210 @@ def project_schedule_variance(spark: SparkSession, path: str) -> DataFrame:
 
 def change_order_detail(spark: SparkSession, path: str) -> DataFrame:
     return warehouse(spark, path).change_order_detail
+
+
+# ---------------------------------------------------------------- metrics read straight off the warehouse
+
+def safety_by_project(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).safety_by_project
+
+
+def safety_by_bu(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).safety_by_bu
+
+
+def safety_by_cause(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).safety_by_cause
+
+
+def safety_detail(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).safety_detail
+
+
+def po_line_status(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).po_line_status
+
+
+def vendor_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).vendor_scorecard
+
+
+def long_lead_watch(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).long_lead_watch
+
+
+def three_way_match_exceptions(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).three_way_match_exceptions
+
+
+def project_procurement(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).project_procurement
+
+
+def ap_open_items(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).ap_open_items
+
+
+def ar_open_items(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).ar_open_items
+
+
+def aging_summary(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).aging_summary
+
+
+def retainage_receivable(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).retainage_receivable
+
+
+# ---------------------------------------------------------------- cleaning maps and vendor names
+def clean_dates(spark: SparkSession, path: str) -> DataFrame:
+    return value_maps.clean_dates(warehouse(spark, path).raw)
+
+
+def clean_amounts(spark: SparkSession, path: str) -> DataFrame:
+    return value_maps.clean_amounts(warehouse(spark, path).raw)
+
+
+def clean_codes(spark: SparkSession, path: str) -> DataFrame:
+    return value_maps.clean_codes(warehouse(spark, path).raw)
+
+
+def vendor_match_key(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).vendor_match_keys
+
+
+def vendor_canonical_map(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).vendor_map
+
+
+# ---------------------------------------------------------------- staging
+def _staged(table: str):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return warehouse(spark, path).staged(table)
+    run.__name__ = f"stage_{table}"
+    run.__doc__ = f"The staged {table} table: typed, cleaned, rejects removed."
+    return run
+
+
+stage_employees = _staged("employees")
+stage_projects = _staged("projects")
+stage_budget_lines = _staged("budget_lines")
+stage_actual_costs = _staged("actual_costs")
+stage_change_orders = _staged("change_orders")
+stage_billings = _staged("billings")
+stage_timecards = _staged("timecards")
+stage_safety_incidents = _staged("safety_incidents")
+stage_purchase_orders = _staged("purchase_orders")
+stage_po_receipts = _staged("po_receipts")
+stage_ap_invoices = _staged("ap_invoices")
+
+
+def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).quarantine
+
+
+def reject_summary(spark: SparkSession, path: str) -> DataFrame:
+    q = warehouse(spark, path).quarantine
+    return (q.groupBy("source_table", "reject_reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+            .orderBy(F.col("rejected_rows").desc(), "source_table", "reject_reason"))
+
+
+def raw_load_audit(spark: SparkSession, path: str) -> DataFrame:
+    w = warehouse(spark, path)
+    return _raw_load_audit(spark, w.raw, w.p.run_at)
+
+
+# ---------------------------------------------------------------- marts
+def _mart(name: str):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return getattr(warehouse(spark, path), name)
+    run.__name__ = name
+    run.__doc__ = f"The {name} mart table."
+    return run
+
+
+dim_date = _mart("dim_date")
+dim_employee = _mart("dim_employee")
+dim_project = _mart("dim_project")
+fact_cost = _mart("fact_cost")
+fact_budget = _mart("fact_budget")
+fact_billing = _mart("fact_billing")
+fact_change_order = _mart("fact_change_order")
+fact_safety = _mart("fact_safety")
+fact_hours = _mart("fact_hours")
+fact_purchase_order = _mart("fact_purchase_order")
+fact_receipt = _mart("fact_receipt")
+fact_ap_invoice = _mart("fact_ap_invoice")
+
+
+# ---------------------------------------------------------------- quality checks
+def _check(fn):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return fn(warehouse(spark, path))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+check_unique_keys = _check(quality.check_unique_keys)
+check_references = _check(quality.check_references)
+check_required = _check(quality.check_required)
+check_range = _check(quality.check_range)
+check_domain = _check(quality.check_domain)
+check_consistency = _check(quality.check_consistency)
+check_vendor_map = _check(quality.check_vendor_map)
+check_rejects_complete = _check(quality.check_rejects_complete)
+check_mart_keys = _check(quality.check_mart_keys)
+check_mart_references = _check(quality.check_mart_references)
+check_metric_logic = _check(quality.check_metric_logic)
+check_metric_reconciliation = _check(quality.check_metric_reconciliation)
+calendar_contiguity = _check(quality.calendar_contiguity)
+forbidden_columns = _check(quality.forbidden_columns)
+business_exceptions = _check(quality.business_exceptions)
+raw_profile = _check(quality.raw_profile)
+reconcile_rows = _check(quality.reconcile_rows)
+reconcile_amounts = _check(quality.reconcile_amounts)
+cost_freshness = _check(quality.cost_freshness)
+
+
+# ---------------------------------------------------------------- summary, alerts and access
+
+def project_summary(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).project_summary
+
+
+def portfolio_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).portfolio_kpis
+
+
+def project_flags(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).project_flags
+
+
+def late_vendor_flags(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).late_vendor_flags
+
+
+def rank_flagged(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).rank_flagged
+
+
+def supplier_watch(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).supplier_watch
+
+
+def watch_items(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).watch_items
+
+
+def role_directory(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).role_directory
+
+
+def scope_for_role(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).scope_for_role
+
+
+def scoped_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).scoped_kpis
