@@ -1,0 +1,24 @@
+"""Reference SQL for DuckDB: independent statements of what queries return.
+
+Each .sql file beside this module is named after the query it checks and runs
+over views named after the raw exports. Tests compare the Spark result with
+DuckDB's answer to the same statement.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(__file__)
+
+
+def _load() -> dict[str, str]:
+    out = {}
+    for f in sorted(os.listdir(_HERE)):
+        if f.endswith(".sql"):
+            with open(os.path.join(_HERE, f), encoding="utf-8") as fh:
+                out[f[:-4]] = fh.read()
+    return out
+
+
+ORACLE_SQL: dict[str, str] = _load()

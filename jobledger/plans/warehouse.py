@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
-from jobledger.plans import access, alerts, cash, finance, marts, procurement, safety, staging, summary
+from jobledger.plans import access, alerts, cash, finance, hours, marts, procurement, safety, staging, summary
 from jobledger.plans.staging import Classified
 from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS, read_raw_tables
@@ -428,3 +428,8 @@ class Warehouse:
     def scoped_kpis(self) -> DataFrame:
         return self._get("scoped_kpis", lambda: access.scoped_kpis(summary.feeds(self), self.role_directory,
                                                                    self.p))
+
+    @property
+    def weekly_workers_approx(self) -> DataFrame:
+        return self._get("weekly_workers_approx", lambda: hours.weekly_workers_approx(
+            self.staged("timecards"), self.dim_project, self.p))

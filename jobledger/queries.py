@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
-from jobledger.plans import quality, value_maps
+import os
+import uuid
+
+from jobledger.plans import pipeline, quality, value_maps
+from jobledger.sources.layers import LayerStore, scratch_dir
+from jobledger.streaming.costs import start_cost_stream, staged_costs
+from jobledger.streaming.timecards import start_timecard_stream, weekly_hours
 from jobledger.plans.warehouse import Warehouse
 from jobledger.sources.raw import raw_load_audit as _raw_load_audit
 
@@ -269,3 +275,66 @@ def scope_for_role(spark: SparkSession, path: str) -> DataFrame:
 
 def scoped_kpis(spark: SparkSession, path: str) -> DataFrame:
     return warehouse(spark, path).scoped_kpis
+
+
+def weekly_workers_approx(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).weekly_workers_approx
+
+
+# ---------------------------------------------------------------- jobs that write layers
+def _store(spark: SparkSession) -> LayerStore:
+    return LayerStore(spark)
+
+
+def staging_run(spark: SparkSession, path: str) -> DataFrame:
+    return pipeline.staging_run(warehouse(spark, path), _store(spark))
+
+
+def warehouse_build(spark: SparkSession, path: str) -> DataFrame:
+    w, store = warehouse(spark, path), _store(spark)
+    pipeline.staging_run(w, store)
+    return pipeline.warehouse_build(w, store)
+
+
+def quality_gate(spark: SparkSession, path: str) -> DataFrame:
+    return pipeline.quality_gate(warehouse(spark, path), _store(spark))
+
+
+def latest_check_run(spark: SparkSession, path: str) -> DataFrame:
+    w, store = warehouse(spark, path), _store(spark)
+    pipeline.quality_gate(w, store)
+    return quality.latest_check_run(pipeline.check_log(store))
+
+
+def dashboard_feed_export(spark: SparkSession, path: str) -> DataFrame:
+    store = _store(spark)
+    return pipeline.dashboard_feed_export(warehouse(spark, path), os.path.join(store.root, "feeds"))
+
+
+def weekly_flagged_jobs(spark: SparkSession, path: str) -> DataFrame:
+    return pipeline.weekly_flagged_jobs(warehouse(spark, path), _store(spark))
+
+
+# ---------------------------------------------------------------- streams
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return os.path.join(scratch_dir(spark), "jobledger", "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cost_stream_staging(spark: SparkSession, path: str) -> DataFrame:
+    """Stages the job-cost export as a stream to completion and returns the staged postings."""
+    w = warehouse(spark, path)
+    root = _stream_root(spark, "costs")
+    q = start_cost_stream(spark, os.path.join(path, "actual_costs.parquet"), w.stg_projects, w.stg_cost_codes,
+                          w.vendor_map, os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
+    q.awaitTermination()
+    return staged_costs(spark, os.path.join(root, "out"))
+
+
+def timecard_stream_weekly_hours(spark: SparkSession, path: str) -> DataFrame:
+    """Maintains weekly hours from the timecard export read as a stream; returns the weekly table."""
+    w = warehouse(spark, path)
+    root = _stream_root(spark, "timecards")
+    q = start_timecard_stream(spark, os.path.join(path, "timecards.parquet"), w.stg_employees, w.stg_projects,
+                              os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
+    q.awaitTermination()
+    return weekly_hours(spark, os.path.join(root, "out"))
