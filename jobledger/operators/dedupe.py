@@ -19,28 +19,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.operators.quarantine import RAW_JSON
+from jobledger.operators.quarantine import RAW, REASON
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split `df` into (kept, duplicates).
 
     Rows sharing `keys` (nulls compare equal, as in a window partition) keep the
-    one with the smallest `order` values; ties, including exact copies, are
-    broken by the raw row JSON, so the choice is deterministic. `df` must carry
-    the raw JSON column. Duplicates keep every column and appear once per
-    discarded copy.
+    one with the smallest `order` values; ties are broken by the remaining
+    columns in their order (nulls first), then by the raw row, so the
+    choice is deterministic. `df` must carry the raw-row struct. Duplicates
+    keep every column and appear once per discarded copy.
     """
     cols = df.columns
     copies = "__copies"
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
-    rank = F.struct(*[F.col(c) for c in order], F.col(RAW_JSON))
+    rest = [c for c in cols if c not in order and c not in keys and c not in (RAW, REASON)]
+    rank = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest], F.col(RAW))
     key_alias = [f"__k{i}" for i in range(len(keys))]
     winners = distinct.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)]).agg(
-        F.min(rank)[RAW_JSON].alias("__winner"))
+        F.min(rank)[RAW].alias("__winner"))
     cond = [distinct[k].eqNullSafe(winners[a]) for k, a in zip(keys, key_alias)]
     joined = distinct.join(winners, cond, "inner")
-    is_winner = F.col(RAW_JSON) == F.col("__winner")
+    is_winner = F.col(RAW).eqNullSafe(F.col("__winner"))
     kept = joined.where(is_winner).select(*cols)
     n_dup = F.col(copies) - F.when(is_winner, 1).otherwise(0)
     dups = (joined.where(n_dup > 0)

@@ -1,7 +1,9 @@
 """Reject classification and the quarantine split.
 
 A row takes the first rule that is true; a rule whose predicate is null does
-not fire. Rejected rows keep the untouched raw row as JSON (nulls included).
+not fire. Rows carry their untouched raw columns as one struct while they are
+classified; only rejected rows turn it into JSON (nulls included), so the
+serialisation cost is paid for the few rows that need it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reject_reason"
-RAW_JSON = "raw_row_json"
+RAW = "__raw"
 
 QUARANTINE_COLUMNS = ["source_table", "source_key", "reject_reason", "raw_row_json", "rejected_at"]
 
@@ -25,9 +27,19 @@ def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def raw_row_json(columns: Sequence[str]) -> Column:
-    """The raw row as a JSON object, keeping null fields as JSON null."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+def raw_row(columns: Sequence[str]) -> Column:
+    """The raw row as a struct of its untouched columns."""
+    return F.struct(*[F.col(c) for c in columns])
+
+
+def raw_row_json(c: Column) -> Column:
+    """A raw-row struct as a JSON object, keeping null fields as JSON null."""
+    return F.to_json(c, {"ignoreNullFields": "false"})
+
+
+def keep_raw_of_rejects(df: DataFrame) -> DataFrame:
+    """Drops the raw struct of rows that were not rejected; staged rows never need it."""
+    return df.withColumn(RAW, F.when(F.col(REASON).isNotNull(), F.col(RAW)))
 
 
 def to_quarantine(rejected: DataFrame, source_table: str, key_col: str, rejected_at) -> DataFrame:
@@ -36,7 +48,7 @@ def to_quarantine(rejected: DataFrame, source_table: str, key_col: str, rejected
         F.lit(source_table).alias("source_table"),
         F.trim(F.col(key_col)).alias("source_key"),
         F.col(REASON).alias("reject_reason"),
-        F.col(RAW_JSON).alias("raw_row_json"),
+        raw_row_json(F.col(RAW)).alias("raw_row_json"),
         F.lit(rejected_at).cast("timestamp").alias("rejected_at"),
     )
 

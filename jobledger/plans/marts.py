@@ -58,8 +58,8 @@ def dim_vendor(stg_purchase_orders: DataFrame, stg_ap_invoices: DataFrame) -> Da
 
 def dim_project(stg_projects: DataFrame, stg_budget_lines: DataFrame, dim_emp: DataFrame) -> DataFrame:
     bid_cost = stg_budget_lines.groupBy("project_id").agg(F.sum("original_budget").alias("original_budget_cost"))
-    emp = broadcast_if_small(dim_emp.select(F.col("employee_id").alias("__pm_id"),
-                                            F.col("employee_key").alias("pm_employee_key")).distinct())
+    emp = broadcast_if_small(dim_emp.groupBy(F.col("employee_id").alias("__pm_id"))
+                             .agg(F.min("employee_key").alias("pm_employee_key")))
     proj = (stg_projects.join(bid_cost, "project_id", "left")
             .join(emp, F.col("pm_employee_id") == F.col("__pm_id"), "left"))
     ocv, obc = F.col("original_contract_value"), F.col("original_budget_cost")
@@ -120,7 +120,8 @@ def fact_change_order(stg_cos: DataFrame, dim_proj: DataFrame, p: Params) -> Dat
 
 def fact_safety(stg_incidents: DataFrame, dim_proj: DataFrame, dim_emp: DataFrame, p: Params) -> DataFrame:
     df = _project_key(stg_incidents.where(_in_calendar("incident_date", p)), dim_proj)
-    emp = broadcast_if_small(dim_emp.select(F.col("employee_id").alias("__eid"), "employee_key"))
+    emp = broadcast_if_small(dim_emp.groupBy(F.col("employee_id").alias("__eid"))
+                             .agg(F.min("employee_key").alias("employee_key")))
     df = df.join(emp, F.col("employee_id") == F.col("__eid"), "left")
     return df.select("project_key", date_key("incident_date").alias("date_key"), "employee_key", "incident_id",
                      "incident_type", "cause_category", "severity", "recordable_flag", "days_away", "description")

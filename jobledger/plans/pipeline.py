@@ -174,7 +174,7 @@ def dashboard_feed_export(w: Warehouse, out_dir: str) -> DataFrame:
             formatted = formatted.orderBy(*keys)
         path = os.path.join(out_dir, name)
         formatted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        back = w.spark.read.json(path)
+        back = w.spark.read.schema(formatted.schema).json(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("feed"), "rows",
                                                                       F.lit(path).alias("path")))
     return union_all(parts)

@@ -28,20 +28,24 @@ from jobledger.functions.cleaning import (
 )
 from jobledger.operators.dedupe import keep_first
 from jobledger.operators.lookup import broadcast_if_small, flag_exists
-from jobledger.operators.quarantine import RAW_JSON, REASON, first_reason, raw_row_json, to_quarantine
+from jobledger.operators.quarantine import RAW, REASON, first_reason, keep_raw_of_rejects, raw_row, to_quarantine
 from jobledger.params import Params
 from jobledger.sources.raw import RAW_COLUMNS
 
 
 @dataclass
 class Classified:
-    """A classified export: staged columns, reject_reason and raw_row_json."""
+    """A classified export: staged columns, reject_reason and the raw row of rejects."""
 
     table: str
     key: str
     frame: DataFrame
     columns: list[str]
 
+    def __post_init__(self):
+        if RAW in self.frame.columns:
+            object.__setattr__(self, "frame", keep_raw_of_rejects(self.frame))
+
     @property
     def staged(self) -> DataFrame:
         return self.frame.where(F.col(REASON).isNull()).select(*self.columns)
@@ -50,11 +54,13 @@ class Classified:
         return to_quarantine(self.frame.where(F.col(REASON).isNotNull()), self.table, self.key, rejected_at)
 
     def persisted(self, frame: DataFrame) -> "Classified":
-        return Classified(self.table, self.key, frame, self.columns)
+        out = Classified.__new__(Classified)
+        out.table, out.key, out.frame, out.columns = self.table, self.key, frame, self.columns
+        return out
 
 
 def _with_raw(raw: DataFrame, table: str) -> DataFrame:
-    return raw.withColumn(RAW_JSON, raw_row_json(RAW_COLUMNS[table]))
+    return raw.withColumn(RAW, raw_row(RAW_COLUMNS[table]))
 
 
 # ---------------------------------------------------------------- vendor names
@@ -162,7 +168,7 @@ def stage_actual_costs(raw: DataFrame, projects: DataFrame, cost_codes: DataFram
         blank_to_null("vendor_name").alias("vendor_raw"),
         clean_text("source_system").alias("source_system"),
         clean_text("description").alias("description"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     t = flag_exists(t, "cost_code", cost_codes, "cost_code", "__has_code")
@@ -178,7 +184,7 @@ def stage_actual_costs(raw: DataFrame, projects: DataFrame, cost_codes: DataFram
     ])
     t = _standardise(t, "vendor_raw", vendor_map)
     out = t.select(*[c for c in COST_COLUMNS if c != "is_credit_memo"], is_credit.alias("is_credit_memo"),
-                   reason.alias(REASON), RAW_JSON)
+                   reason.alias(REASON), RAW)
     return Classified("actual_costs", "cost_id", out, COST_COLUMNS)
 
 
@@ -198,14 +204,14 @@ def stage_change_orders(raw: DataFrame, projects: DataFrame) -> Classified:
         sentence_case("status").alias("status"),
         parse_amount("amount").alias("amount"),
         parse_amount("estimated_cost").alias("estimated_cost"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     reason = first_reason([
         ("orphan_project_fk", ~F.col("__has_project")),
         ("unparseable_value", F.col("amount").isNull() | F.col("submitted_date").isNull()),
     ])
-    out = t.select(*CHANGE_ORDER_COLUMNS, reason.alias(REASON), RAW_JSON)
+    out = t.select(*CHANGE_ORDER_COLUMNS, reason.alias(REASON), RAW)
     return Classified("change_orders", "change_order_id", out, CHANGE_ORDER_COLUMNS)
 
 
@@ -226,7 +232,7 @@ def stage_billings(raw: DataFrame, projects: DataFrame) -> Classified:
         parse_date("submitted_date").alias("submitted_date"),
         parse_date("due_date").alias("due_date"),
         parse_date("paid_date").alias("paid_date"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     reason = first_reason([
@@ -235,7 +241,7 @@ def stage_billings(raw: DataFrame, projects: DataFrame) -> Classified:
         ("negative_amount_without_credit_memo",
          (F.col("gross_billed") < 0) & (F.lower(F.col("status")) != "credit")),
     ])
-    base = t.select(*BILLING_COLUMNS, reason.alias(REASON), RAW_JSON)
+    base = t.select(*BILLING_COLUMNS, reason.alias(REASON), RAW)
     out = _dedupe(base, ["project_id", "invoice_no"], ["billing_id"], "duplicate_invoice")
     return Classified("billings", "billing_id", out, BILLING_COLUMNS)
 
@@ -252,7 +258,7 @@ def stage_timecards(raw: DataFrame, employees: DataFrame, projects: DataFrame) -
         parse_date("week_ending").alias("week_ending"),
         parse_decimal("regular_hours", 6, 1).alias("regular_hours"),
         parse_decimal("overtime_hours", 6, 1).alias("overtime_hours"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "employee_id", employees, "employee_id", "__has_employee")
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
@@ -262,7 +268,7 @@ def stage_timecards(raw: DataFrame, employees: DataFrame, projects: DataFrame) -
         ("orphan_project_fk", ~F.col("__has_project")),
         ("hours_out_of_range", reg.isNull() | ot.isNull() | ~reg.between(0, 80) | ~ot.between(0, 40)),
     ])
-    out = t.select(*TIMECARD_COLUMNS, reason.alias(REASON), RAW_JSON)
+    out = t.select(*TIMECARD_COLUMNS, reason.alias(REASON), RAW)
     return Classified("timecards", "timecard_id", out, TIMECARD_COLUMNS)
 
 
@@ -282,7 +288,7 @@ def stage_safety_incidents(raw: DataFrame, projects: DataFrame, employees: DataF
         parse_int("days_away").alias("days_away"),
         parse_int("severity").alias("severity"),
         clean_text("description").alias("description"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     t = flag_exists(t, "employee_id", employees, "employee_id", "__has_employee")
@@ -291,7 +297,7 @@ def stage_safety_incidents(raw: DataFrame, projects: DataFrame, employees: DataF
         ("orphan_employee_fk", F.col("employee_id").isNotNull() & ~F.col("__has_employee")),
         ("future_incident_date", F.col("incident_date") > F.lit(p.as_of)),
     ])
-    out = t.select(*SAFETY_COLUMNS, reason.alias(REASON), RAW_JSON)
+    out = t.select(*SAFETY_COLUMNS, reason.alias(REASON), RAW)
     return Classified("safety_incidents", "incident_id", out, SAFETY_COLUMNS)
 
 
@@ -319,7 +325,7 @@ def stage_purchase_orders(raw: DataFrame, projects: DataFrame, vendor_map: DataF
         parse_date("received_date").alias("received_date"),
         clean_text("status").alias("status"),
         parse_flag_y("is_long_lead").alias("is_long_lead"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     t = _standardise(t, "vendor_raw", vendor_map)
@@ -330,7 +336,7 @@ def stage_purchase_orders(raw: DataFrame, projects: DataFrame, vendor_map: DataF
         ("unparseable_value", F.col("order_date").isNull() | F.col("ordered_amount").isNull()),
         ("received_before_order", F.col("received_date") < F.col("order_date")),
     ])
-    base = t.select(*PO_COLUMNS, reason.alias(REASON), RAW_JSON)
+    base = t.select(*PO_COLUMNS, reason.alias(REASON), RAW)
     out = _dedupe(base, ["po_line_id"], [], "duplicate_po_line")
     return Classified("purchase_orders", "po_line_id", out, PO_COLUMNS)
 
@@ -346,7 +352,7 @@ def stage_po_receipts(raw: DataFrame, purchase_orders: DataFrame) -> Classified:
         parse_decimal("received_qty", 18, 2).alias("received_qty"),
         parse_amount("received_amount").alias("received_amount"),
         clean_text("condition").alias("condition"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "po_line_id", purchase_orders, "po_line_id", "__has_po")
     q = F.col("received_qty")
@@ -354,7 +360,7 @@ def stage_po_receipts(raw: DataFrame, purchase_orders: DataFrame) -> Classified:
         ("orphan_po_fk", ~F.col("__has_po")),
         ("invalid_quantity", q.isNull() | (q <= 0)),
     ])
-    base = t.select(*RECEIPT_COLUMNS, reason.alias(REASON), RAW_JSON)
+    base = t.select(*RECEIPT_COLUMNS, reason.alias(REASON), RAW)
     out = _dedupe(base, ["receipt_id"], [], "duplicate_receipt")
     return Classified("po_receipts", "receipt_id", out, RECEIPT_COLUMNS)
 
@@ -376,7 +382,7 @@ def stage_ap_invoices(raw: DataFrame, purchase_orders: DataFrame, vendor_map: Da
         parse_amount("amount").alias("amount"),
         parse_date("paid_date").alias("paid_date"),
         clean_text("status").alias("status"),
-        RAW_JSON,
+        RAW,
     )
     t = flag_exists(t, "po_line_id", purchase_orders, "po_line_id", "__has_po")
     t = _standardise(t, "__vendor_raw", vendor_map)
@@ -385,7 +391,7 @@ def stage_ap_invoices(raw: DataFrame, purchase_orders: DataFrame, vendor_map: Da
         ("unparseable_value", F.col("amount").isNull() | F.col("invoice_date").isNull()),
         ("future_invoice_date", F.col("invoice_date") > F.lit(p.as_of)),
     ])
-    base = t.select(*AP_COLUMNS, reason.alias(REASON), RAW_JSON)
+    base = t.select(*AP_COLUMNS, reason.alias(REASON), RAW)
     out = _dedupe(base, ["vendor_std", "invoice_no"], ["invoice_id"], "duplicate_vendor_invoice")
     return Classified("ap_invoices", "invoice_id", out, AP_COLUMNS)
 
