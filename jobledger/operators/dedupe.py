@@ -5,6 +5,7 @@ of a key in one task, so a key holding a third of the table (for example all
 rows with a null invoice number) lands on one executor. This operator uses
 aggregations instead, which combine map-side before shuffling:
 
+0. keys are counted; rows of keys seen once pass through untouched;
 1. exact copies collapse into one row with a copy count;
 2. the winner per key is the smallest (order columns, raw JSON) struct;
 3. each distinct row is joined to its key's winner (one row per key, so a hot
@@ -32,6 +33,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tupl
     keep every column and appear once per discarded copy.
     """
     cols = df.columns
+    # Only keys that occur more than once need the full comparison. Counting
+    # shuffles the key columns alone; single-row keys then pass straight through
+    # an anti join against the (usually small) set of repeated keys, which
+    # adaptive execution broadcasts when it turns out small.
+    key_alias0 = [f"__r{i}" for i in range(len(keys))]
+    repeated = (df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, key_alias0)])
+                .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
+    on_repeated = [df[k].eqNullSafe(repeated[a]) for k, a in zip(keys, key_alias0)]
+    singles = df.join(repeated, on_repeated, "left_anti")
+    df = df.join(repeated, on_repeated, "left_semi")
     copies = "__copies"
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
     rest = [c for c in cols if c not in order and c not in keys and c not in (RAW, REASON)]
@@ -42,7 +53,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tupl
     cond = [distinct[k].eqNullSafe(winners[a]) for k, a in zip(keys, key_alias)]
     joined = distinct.join(winners, cond, "inner")
     is_winner = F.col(RAW).eqNullSafe(F.col("__winner"))
-    kept = joined.where(is_winner).select(*cols)
+    kept = singles.unionByName(joined.where(is_winner).select(*cols))
     n_dup = F.col(copies) - F.when(is_winner, 1).otherwise(0)
     dups = (joined.where(n_dup > 0)
             .withColumn("__i", F.explode(F.sequence(F.lit(1), n_dup.cast("int"))))
