@@ -9,6 +9,7 @@ computed from the written tables, so they describe what readers will see.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from jobledger.operators.checks import union_all
 from jobledger.plans import quality
-from jobledger.plans.alerts import all_flags
+from jobledger.plans.alerts import all_flags, rank_flagged
 from jobledger.plans.warehouse import REJECTING, Warehouse
 from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS
@@ -120,10 +121,10 @@ def quality_gate(w: Warehouse, store: LayerStore, run_id: str | None = None) ->
     `publishable` is false on every row when any critical check failed; the
     pipeline runner raises quality.GateFailed in that case.
     """
-    results = quality.gate_run(w, run_id)
-    store.write(results, "ops", "dq_results", mode="append")
-    log = store.read("ops", "dq_results")
-    this_run = log.join(results.select("run_id").distinct(), "run_id", "left_semi")
+    rid = run_id or uuid.uuid4().hex[:12]
+    store.write(quality.gate_run(w, rid), "ops", "dq_results", mode="append")
+    # Read this run back from the log, so the checks are evaluated once.
+    this_run = store.read("ops", "dq_results").where(F.col("run_id") == rid)
     failed = this_run.agg(F.count_if(F.col("status") == "FAIL").alias("__failed"))
     return this_run.crossJoin(failed).withColumn("publishable", F.col("__failed") == 0).drop("__failed")
 
@@ -183,7 +184,8 @@ def dashboard_feed_export(w: Warehouse, out_dir: str) -> DataFrame:
 def weekly_flagged_jobs(w: Warehouse, store: LayerStore) -> DataFrame:
     """Writes the weekly alert tables and returns the ranked flags, one row per project and flag."""
     flags = store.write(all_flags(w.project_flags, w.late_vendor_flags), "alerts", "flags")
-    ranked = store.write(w.rank_flagged, "alerts", "ranked_jobs")
+    ranked = store.write(rank_flagged(flags, w.project_summary), "alerts", "ranked_jobs")
+    w.override("rank_flagged", ranked)
     store.write(w.watch_items, "alerts", "watch_items")
     store.write(w.portfolio_kpis, "alerts", "portfolio_kpis")
     return ranked.join(flags, "project_id").select(
