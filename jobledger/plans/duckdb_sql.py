@@ -512,3 +512,92 @@ SELECT p.project_id, p.business_unit, p.status, COALESCE(h.h_all, 0) AS hours_al
 FROM d_project p LEFT JOIN hrs h ON h.project_key = p.project_key LEFT JOIN inc i ON i.project_key = p.project_key
 LEFT JOIN peak k ON k.project_key = p.project_key"""),
 }
+
+_SPINE = """
+, spine AS (
+  SELECT g.project_id, g.project_key, g.status, g.revised_budget_cost, g.actual_cost_to_date, g.cost_to_complete,
+         g.estimated_cost_at_completion, g.start_date, g.planned_end_date,
+         (year(g.planned_end_date) * 12 + month(g.planned_end_date)) - (year(g.start_date) * 12 + month(g.start_date)) + 1 AS n,
+         k.k AS month_number,
+         last_day(date_trunc('month', g.start_date) + INTERVAL (k.k - 1) MONTH)::DATE AS month_end
+  FROM (SELECT m.*, p.project_key, p.start_date, p.planned_end_date FROM m_progress m
+        JOIN d_project p ON p.project_id = m.project_id
+        WHERE p.start_date IS NOT NULL AND p.planned_end_date IS NOT NULL) g,
+       LATERAL (SELECT range AS k FROM range(1, (year(g.planned_end_date) * 12 + month(g.planned_end_date))
+                - (year(g.start_date) * 12 + month(g.start_date)) + 2)) k),
+posted AS (SELECT project_key, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS d, sum(actual_cost) AS amt
+           FROM f_cost GROUP BY 1, 2),
+curve0 AS (
+  SELECT s.*, sum(COALESCE(c.amt, 0)) OVER (PARTITION BY s.project_key ORDER BY s.month_end
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         month_number::DOUBLE / n AS u,
+         greatest(least((2026 * 12 + 9) - (year(start_date) * 12 + month(start_date)) + 1, n), 0)::DOUBLE / n AS u0
+  FROM spine s LEFT JOIN posted c ON c.project_key = s.project_key AND c.d = s.month_end),
+curve AS (
+  SELECT project_id, month_end, month_number::INTEGER AS month_number,
+         round(revised_budget_cost::DOUBLE * (3 * u * u - 2 * u * u * u), 2) AS budget_cum,
+         CASE WHEN month_end <= DATE '2026-09-30' THEN round(cum, 2) END::DECIMAL(38,2) AS actual_cum,
+         CASE WHEN month_end <= DATE '2026-09-30' THEN round(cum, 2)::DOUBLE
+              WHEN status = 'Completed' THEN round(actual_cost_to_date::DOUBLE, 2)
+              WHEN (3 * u0 * u0 - 2 * u0 * u0 * u0) <> 1 THEN round(actual_cost_to_date::DOUBLE
+                   + cost_to_complete::DOUBLE * ((3 * u * u - 2 * u * u * u) - (3 * u0 * u0 - 2 * u0 * u0 * u0))
+                   / (1 - (3 * u0 * u0 - 2 * u0 * u0 * u0)), 2) END AS forecast_cum,
+         round(estimated_cost_at_completion, 2)::DECIMAL(38,2) AS eac
+  FROM curve0)
+"""
+
+ORACLE_SQL.update({
+    "dim_date": f"""
+SELECT {_dk('d')} AS date_key, d AS date, year(d)::INTEGER AS year, quarter(d)::INTEGER AS quarter,
+       month(d)::INTEGER AS month, strftime(d, '%B') AS month_name, strftime(d, '%Y-%m') AS year_month,
+       (d + INTERVAL ((6 - dayofweek(d))) DAY)::DATE AS week_ending, d = last_day(d) AS is_month_end,
+       d <= {AS_OF} AS is_past_as_of
+FROM (SELECT range::DATE AS d FROM range(DATE '2022-01-01', DATE '2029-01-01', INTERVAL 1 DAY))""",
+    "safety_detail": _q("""
+SELECT p.project_id, s.incident_id, strptime(s.date_key::VARCHAR, '%Y%m%d')::DATE AS incident_date, s.incident_type,
+       s.cause_category, s.severity, s.recordable_flag, s.days_away
+FROM f_safety s JOIN d_project p ON p.project_key = s.project_key"""),
+    "change_order_detail": _q("""
+SELECT p.project_id, c.change_order_id, c.co_number, c.status, c.reason, c.description,
+       strptime(c.submitted_date_key::VARCHAR, '%Y%m%d')::DATE AS submitted_date,
+       strptime(c.decision_date_key::VARCHAR, '%Y%m%d')::DATE AS decision_date, c.amount, c.estimated_cost,
+       c.age_days, c.cycle_days
+FROM f_change_order c JOIN d_project p ON p.project_key = c.project_key"""),
+    "project_procurement": _q("""
+SELECT p.project_id, COALESCE(sum(s.ordered_amount) FILTER (WHERE s.status <> 'Cancelled'), 0) AS po_ordered_to_date,
+       COALESCE(sum(s.received_amount), 0) AS po_received_value, COALESCE(sum(s.invoiced_amount), 0) AS po_invoiced_value,
+       COALESCE(sum(s.ordered_amount) FILTER (WHERE s.is_open), 0) AS open_order_value,
+       count(s.po_line_id) FILTER (WHERE s.is_open) AS open_lines,
+       count(s.po_line_id) FILTER (WHERE s.is_overdue_open) AS overdue_open_lines,
+       COALESCE(sum(s.ordered_amount) FILTER (WHERE s.is_overdue_open), 0) AS overdue_open_amount,
+       count(s.po_line_id) FILTER (WHERE s.is_long_lead AND s.is_open) AS long_lead_open_lines,
+       count(s.po_line_id) FILTER (WHERE s.status = 'Received' AND s.days_late_delivered <= 0)::DOUBLE
+           / NULLIF(count(s.po_line_id) FILTER (WHERE s.status = 'Received'), 0) AS on_time_rate
+FROM d_project p LEFT JOIN m_po_status s ON s.project_id = p.project_id GROUP BY p.project_id"""),
+    "project_cost_curve": _q(_SPINE + "SELECT * FROM curve"),
+    "project_schedule_variance": _q(_SPINE + """
+, at_as_of AS (SELECT project_id, arg_max(budget_cum, month_end) AS bc FROM curve
+               WHERE month_end <= DATE '2026-09-30' GROUP BY 1),
+sv AS (SELECT m.project_id, m.status, CASE WHEN m.revised_budget_cost <> 0 THEN a.bc / m.revised_budget_cost::DOUBLE END
+              AS planned_pct_complete, m.pct_complete FROM m_progress m LEFT JOIN at_as_of a ON a.project_id = m.project_id)
+SELECT *, CASE WHEN planned_pct_complete IS NOT NULL AND pct_complete IS NOT NULL
+          THEN round((pct_complete - least(planned_pct_complete, 1.0)) * 100, 1) END AS schedule_variance_pts FROM sv"""),
+    "project_billing_curve": _q("""
+, bspine AS (
+  SELECT w.project_id, p.project_key, w.revised_contract_value, m.estimated_cost_at_completion,
+         last_day(date_trunc('month', p.start_date) + INTERVAL (k.k) MONTH)::DATE AS month_end
+  FROM m_wip w JOIN m_progress m ON m.project_id = w.project_id JOIN d_project p ON p.project_id = w.project_id,
+       LATERAL (SELECT range AS k FROM range(0, (year(least(p.planned_end_date, DATE '2026-09-30')) * 12
+                + month(least(p.planned_end_date, DATE '2026-09-30'))) - (year(p.start_date) * 12 + month(p.start_date)) + 1)) k
+  WHERE p.start_date IS NOT NULL AND p.planned_end_date IS NOT NULL),
+bcost AS (SELECT project_key, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS d, sum(actual_cost) AS amt FROM f_cost GROUP BY 1, 2),
+bbill AS (SELECT project_key, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS d, sum(gross_billed) AS amt FROM f_billing GROUP BY 1, 2),
+bc AS (SELECT s.*, sum(COALESCE(c.amt, 0)) OVER w AS cc, sum(COALESCE(b.amt, 0)) OVER w AS bcum
+       FROM bspine s LEFT JOIN bcost c ON c.project_key = s.project_key AND c.d = s.month_end
+       LEFT JOIN bbill b ON b.project_key = s.project_key AND b.d = s.month_end
+       WINDOW w AS (PARTITION BY s.project_key ORDER BY s.month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT project_id, month_end, round(cc, 2)::DECIMAL(38,2) AS cost_cum, round(bcum, 2)::DECIMAL(38,2) AS billed_cum,
+       CASE WHEN estimated_cost_at_completion <> 0 THEN round(least(1.0, cc::DOUBLE / estimated_cost_at_completion::DOUBLE)
+            * revised_contract_value::DOUBLE, 2) END AS earned_cum
+FROM bc"""),
+})
