@@ -601,3 +601,120 @@ SELECT project_id, month_end, round(cc, 2)::DECIMAL(38,2) AS cost_cum, round(bcu
             * revised_contract_value::DOUBLE, 2) END AS earned_cum
 FROM bc"""),
 })
+
+
+def _checks(parts: str) -> str:
+    return _q(f"""
+, parts(check_id, severity, violations) AS ({parts})
+SELECT check_id, severity, sum(violations)::BIGINT AS violations,
+       CASE WHEN sum(violations) = 0 THEN 'PASS' WHEN severity = 'critical' THEN 'FAIL'
+            WHEN severity = 'warn' THEN 'WARN' ELSE 'INFO' END AS status
+FROM parts GROUP BY check_id, severity""")
+
+
+def _dup(cid: str, table: str, key: str) -> str:
+    return f"SELECT '{cid}', 'critical', count(*) - count(DISTINCT {key}) FROM {table}"
+
+
+def _cnt(cid: str, sev: str, table: str, cond: str) -> str:
+    return f"SELECT '{cid}', '{sev}', count(*) FILTER (WHERE {cond}) FROM {table}"
+
+
+def _miss(table: str, col: str, parent: str, pcol: str) -> str:
+    return f"({col} IS NULL OR NOT EXISTS (SELECT 1 FROM {parent} x WHERE x.{pcol} = {table}.{col}))"
+
+
+ORACLE_SQL.update({
+    "check_unique_keys": _checks(" UNION ALL ".join([
+        _dup("STG-001", "s_actual_costs", "cost_id"), _dup("STG-002", "s_billings", "billing_id"),
+        _dup("STG-003", "s_billings", "(project_id, invoice_no)").replace(
+            "count(DISTINCT (project_id, invoice_no))",
+            "count(DISTINCT CASE WHEN project_id IS NOT NULL AND invoice_no IS NOT NULL THEN (project_id, invoice_no) END)"),
+        _dup("STG-004", "s_change_orders", "change_order_id"), _dup("STG-005", "s_timecards", "timecard_id"),
+        _dup("STG-006", "s_safety_incidents", "incident_id"), _dup("STG-009", "s_projects", "project_id"),
+        _dup("STG-010", "s_employees", "employee_id"),
+        _dup("STG-011", "s_budget_lines", "(project_id, cost_code)").replace(
+            "count(DISTINCT (project_id, cost_code))",
+            "count(DISTINCT CASE WHEN project_id IS NOT NULL AND cost_code IS NOT NULL THEN (project_id, cost_code) END)"),
+        _dup("STG-012", "s_cost_codes", "cost_code")])),
+    "check_required": _checks(" UNION ALL ".join([
+        _cnt("STG-030", "critical", "s_actual_costs",
+             "project_id IS NULL OR cost_code IS NULL OR period IS NULL OR amount IS NULL"),
+        _cnt("STG-031", "critical", "s_billings",
+             "project_id IS NULL OR invoice_no IS NULL OR period_end IS NULL OR gross_billed IS NULL"),
+        _cnt("STG-032", "critical", "s_projects", "project_name IS NULL OR business_unit IS NULL OR start_date IS NULL "
+             "OR planned_end_date IS NULL OR original_contract_value IS NULL OR status IS NULL"),
+        _cnt("STG-033", "critical", "s_budget_lines",
+             "original_budget IS NULL OR revised_budget IS NULL OR estimate_to_complete IS NULL"),
+        _cnt("STG-034", "critical", "s_change_orders", "amount IS NULL OR submitted_date IS NULL OR status IS NULL"),
+        _cnt("STG-036", "critical", "s_safety_incidents",
+             "incident_date IS NULL OR incident_type IS NULL OR recordable_flag IS NULL"),
+        _cnt("STG-036", "critical", "s_timecards", "week_ending IS NULL OR regular_hours IS NULL")])),
+    "check_domain": _checks(" UNION ALL ".join([
+        _cnt("STG-046", "critical", "s_projects", "business_unit NOT IN ('Building', 'Heavy Civil', 'Manufacturing') "
+             "OR status NOT IN ('Active', 'Completed')"),
+        _cnt("STG-046", "critical", "s_change_orders", "status NOT IN ('Approved', 'Pending', 'Rejected')"),
+        _cnt("STG-046", "critical", "s_safety_incidents",
+             "incident_type NOT IN ('Near Miss', 'First Aid', 'Recordable', 'Lost Time') OR recordable_flag NOT IN ('Y', 'N')")])),
+    "check_consistency": _checks(" UNION ALL ".join([
+        _cnt("STG-047", "critical", "s_change_orders", "decision_date < submitted_date OR (status = 'Pending' AND "
+             "decision_date IS NOT NULL) OR (status <> 'Pending' AND decision_date IS NULL)"),
+        _cnt("STG-048", "critical", "s_budget_lines", "abs(original_budget + approved_co_budget - revised_budget) > 0.01"),
+        _cnt("STG-049", "critical", "s_projects", "planned_end_date <= start_date")])),
+    "check_range": _checks(" UNION ALL ".join([
+        _cnt("STG-040", "critical", "s_actual_costs", "amount < 0 AND NOT is_credit_memo"),
+        _cnt("STG-041", "critical", "s_actual_costs", f"period > {AS_OF}"),
+        "SELECT 'STG-042', 'warn', count(*) FILTER (WHERE a.period < last_day(p.start_date)) FROM s_actual_costs a "
+        "LEFT JOIN (SELECT DISTINCT project_id, start_date FROM s_projects) p ON p.project_id = a.project_id",
+        _cnt("STG-043", "critical", "s_billings", "gross_billed < 0 OR retainage_held < 0 OR retainage_held > gross_billed"),
+        _cnt("STG-044", "critical", "s_timecards",
+             "regular_hours NOT BETWEEN 0 AND 80 OR overtime_hours NOT BETWEEN 0 AND 40"),
+        _cnt("STG-071", "critical", "s_purchase_orders", "quantity <= 0"),
+        _cnt("STG-071", "critical", "s_po_receipts", "received_qty <= 0")])),
+    "check_references": _checks(" UNION ALL ".join([
+        _cnt("STG-020", "critical", "s_actual_costs", _miss("s_actual_costs", "project_id", "s_projects", "project_id")),
+        _cnt("STG-021", "critical", "s_actual_costs", _miss("s_actual_costs", "cost_code", "s_cost_codes", "cost_code")),
+        _cnt("STG-022", "critical", "s_billings", _miss("s_billings", "project_id", "s_projects", "project_id")),
+        _cnt("STG-023", "critical", "s_change_orders", _miss("s_change_orders", "project_id", "s_projects", "project_id")),
+        _cnt("STG-024", "critical", "s_timecards", _miss("s_timecards", "project_id", "s_projects", "project_id")),
+        _cnt("STG-024", "critical", "s_timecards", _miss("s_timecards", "employee_id", "s_employees", "employee_id")),
+        _cnt("STG-025", "critical", "s_safety_incidents",
+             _miss("s_safety_incidents", "project_id", "s_projects", "project_id")),
+        _cnt("STG-025", "critical", "s_safety_incidents", "employee_id IS NOT NULL AND "
+             + _miss("s_safety_incidents", "employee_id", "s_employees", "employee_id")),
+        _cnt("STG-027", "critical", "s_budget_lines", _miss("s_budget_lines", "project_id", "s_projects", "project_id")
+             + " OR " + _miss("s_budget_lines", "cost_code", "s_cost_codes", "cost_code")),
+        _cnt("STG-028", "critical", "s_projects", _miss("s_projects", "pm_employee_id", "s_employees", "employee_id"))])),
+    "business_exceptions": _checks(" UNION ALL ".join([
+        _cnt("BIZ-001", "info", "m_po_status", "is_overdue_open"),
+        _cnt("BIZ-002", "info", "m_po_status", "received_not_invoiced"),
+        _cnt("BIZ-003", "info", "m_po_status", "invoiced_not_received"),
+        _cnt("BIZ-004", "info", "m_po_status", "price_variance_pct > 0.05"),
+        _cnt("BIZ-007", "info", "m_ar_open", "days_past_due > 90")])),
+    "raw_profile": _checks(" UNION ALL ".join([
+        _cnt("RAW-002", "info", "actual_costs", "NULLIF(trim(cost_code), '') IS NULL"),
+        _cnt("RAW-003", "info", "actual_costs",
+             "NULLIF(trim(cost_code), '') IS NOT NULL AND NOT regexp_full_match(cost_code, '[0-9]{2}-[0-9]{3}')"),
+        _cnt("RAW-004", "info", "actual_costs", "contains(amount, '$') OR contains(amount, ',')"),
+        _cnt("RAW-005", "info", "actual_costs", "NOT regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"),
+        _cnt("RAW-005", "info", "billings", "NOT regexp_full_match(period_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"),
+        "SELECT 'RAW-006', 'info', COALESCE(sum(raw_occurrences) FILTER (WHERE raw_name <> vendor_std), 0) FROM vendor_map",
+        "SELECT 'RAW-007', 'info', count(*) - count(DISTINCT project_id || '|' || invoice_no) FROM billings",
+        _cnt("RAW-008", "info", "actual_costs", f"{_pa('amount')} < 0"),
+        _cnt("RAW-008", "info", "billings", f"{_pa('gross_billed')} < 0"),
+        _cnt("RAW-009", "info", "actual_costs", "NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(actual_costs.project_id))"),
+        _cnt("RAW-009", "info", "change_orders", "NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(change_orders.project_id))"),
+        _cnt("RAW-009", "info", "safety_incidents",
+             "NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(safety_incidents.project_id))"),
+        _cnt("RAW-009", "info", "timecards", "NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = trim(timecards.employee_id))"),
+        _cnt("RAW-010", "info", "actual_costs", f"{_pd('period')} > {AS_OF}"),
+        _cnt("RAW-011", "info", "timecards", "TRY_CAST(trim(regular_hours) AS DOUBLE) NOT BETWEEN 0 AND 80")])),
+    "role_directory": _q("""
+SELECT DISTINCT 'Project Manager' AS role, p.business_unit, e.full_name FROM d_project p
+LEFT JOIN d_employee e ON e.employee_key = p.pm_employee_key
+UNION SELECT 'Business Unit Lead', business_unit, full_name FROM d_employee WHERE role = 'Business Unit Lead'"""),
+    "cost_freshness": _q(f"""
+SELECT max_d AS last_period, date_diff('day', max_d, {AS_OF})::INTEGER AS days_since,
+       CASE WHEN date_diff('day', max_d, {AS_OF}) <= 35 THEN 'PASS' ELSE 'WARN' END AS status
+FROM (SELECT strptime(max(date_key)::VARCHAR, '%Y%m%d')::DATE AS max_d FROM f_cost)"""),
+})
