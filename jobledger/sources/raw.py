@@ -89,4 +89,8 @@ def raw_load_audit(spark: SparkSession, raw: dict[str, DataFrame], loaded_at) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", "row_count", F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    # Reading the audit fails when an export is empty, so an empty load stops the run.
+    not_empty = F.when(F.col("row_count") == 0, F.raise_error(F.concat(F.lit("empty export: "), F.col("table_name")))
+                       ).otherwise(F.lit(True))
+    return out.where(not_empty).select("table_name", "row_count",
+                                       F.lit(loaded_at).cast("timestamp").alias("loaded_at"))

@@ -59,3 +59,15 @@ def test_metric_plans_have_no_python_or_cartesian(spark, data_dir):
         plan = getattr(Q, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan, name
         assert "CartesianProduct" not in plan, name
+
+
+def test_raw_audit_fails_on_empty_export(spark, data_dir):
+    import pytest
+    from jobledger.sources.raw import raw_load_audit, read_raw_tables
+
+    raw = read_raw_tables(spark, os.path.join(data_dir, "sf0.001"))
+    counts = {r.table_name: r.row_count for r in raw_load_audit(spark, raw, "2026-10-01 00:00:00").collect()}
+    assert counts["timecards"] == raw["timecards"].count()
+    raw["cost_codes"] = raw["cost_codes"].limit(0)
+    with pytest.raises(Exception, match="empty export"):
+        raw_load_audit(spark, raw, "2026-10-01 00:00:00").collect()
