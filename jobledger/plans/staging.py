@@ -30,7 +30,7 @@ from jobledger.operators.dedupe import keep_first
 from jobledger.operators.lookup import broadcast_if_small, flag_exists
 from jobledger.operators.quarantine import RAW, REASON, first_reason, keep_raw_of_rejects, raw_row, to_quarantine
 from jobledger.params import Params
-from jobledger.sources.raw import RAW_COLUMNS
+from jobledger.sources.raw import RAW_COLUMNS, columns_of
 
 
 @dataclass
@@ -60,7 +60,7 @@ class Classified:
 
 
 def _with_raw(raw: DataFrame, table: str) -> DataFrame:
-    return raw.withColumn(RAW, raw_row(RAW_COLUMNS[table]))
+    return raw.withColumn(RAW, raw_row(columns_of(table)))
 
 
 # ---------------------------------------------------------------- vendor names

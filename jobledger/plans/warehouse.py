@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
-from jobledger.plans import access, alerts, cash, finance, hours, marts, procurement, safety, staging, summary
+from jobledger.plans import access, alerts, cash, field, finance, hours, marts, procurement, safety, sales, staging, summary
 from jobledger.plans.staging import Classified
 from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS, read_raw_tables
@@ -433,3 +433,78 @@ class Warehouse:
     def weekly_workers_approx(self) -> DataFrame:
         return self._get("weekly_workers_approx", lambda: hours.weekly_workers_approx(
             self.staged("timecards"), self.dim_project, self.p))
+
+    # ------------------------------------------------------------ optional exports: CRM and field operations
+    def has(self, table: str) -> bool:
+        return table in self.raw
+
+    def _require(self, *tables: str) -> None:
+        missing = [t for t in tables if t not in self.raw]
+        if missing:
+            raise LookupError(f"exports not found: {', '.join(missing)}")
+
+    def optional_classified(self, table: str) -> Classified:
+        def build():
+            self._require(table)
+            r = self.raw[table]
+            if table == "opportunities":
+                self._require("accounts")
+                return sales.stage_opportunities(r, self.stg_accounts)
+            if table == "bids":
+                return sales.stage_bids(r, self.optional_classified("opportunities").staged)
+            if table == "rfis":
+                return field.stage_rfis(r, self.stg_projects)
+            if table == "submittals":
+                return field.stage_submittals(r, self.stg_projects)
+            if table == "schedule_milestones":
+                return field.stage_schedule_milestones(r, self.stg_projects)
+            raise KeyError(table)
+        return self._get(f"cls_{table}", build, shared=True)
+
+    @property
+    def stg_accounts(self) -> DataFrame:
+        self._require("accounts")
+        return self._get("stg_accounts", lambda: sales.stage_accounts(self.raw["accounts"]))
+
+    @property
+    def fact_opportunity(self) -> DataFrame:
+        return self._get("fact_opportunity", lambda: sales.fact_opportunity(
+            self.optional_classified("opportunities").staged, self.optional_classified("bids").staged,
+            self.stg_accounts, self.dim_project, self.p))
+
+    @property
+    def opportunities_by_stage(self) -> DataFrame:
+        return self._get("opportunities_by_stage", lambda: sales.opportunities_by_stage(self.fact_opportunity))
+
+    @property
+    def opportunities_by_bu(self) -> DataFrame:
+        return self._get("opportunities_by_bu", lambda: sales.opportunities_by_bu(self.fact_opportunity))
+
+    @property
+    def backlog_awarded_unstarted(self) -> DataFrame:
+        return self._get("backlog_awarded_unstarted", lambda: sales.backlog_awarded_unstarted(
+            self.backlog_active_jobs, self.fact_opportunity))
+
+    def _field_fact(self, table: str) -> DataFrame:
+        return self._get(f"fact_{table}", lambda: field.with_project_key(
+            self.optional_classified(table).staged, self.dim_project))
+
+    @property
+    def rfi_by_project(self) -> DataFrame:
+        return field.rfi_by_project(self._field_fact("rfis"), self.dim_project, self.p)
+
+    @property
+    def rfi_open_detail(self) -> DataFrame:
+        return field.rfi_open_detail(self._field_fact("rfis"), self.dim_project, self.p)
+
+    @property
+    def submittal_by_project(self) -> DataFrame:
+        return field.submittal_by_project(self._field_fact("submittals"), self.dim_project, self.p)
+
+    @property
+    def schedule_by_project(self) -> DataFrame:
+        return field.schedule_by_project(self._field_fact("schedule_milestones"), self.dim_project, self.p)
+
+    @property
+    def milestone_detail(self) -> DataFrame:
+        return field.milestone_detail(self._field_fact("schedule_milestones"), self.dim_project)

@@ -338,3 +338,52 @@ def timecard_stream_weekly_hours(spark: SparkSession, path: str) -> DataFrame:
                               os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
     q.awaitTermination()
     return weekly_hours(spark, os.path.join(root, "out"))
+
+
+# ---------------------------------------------------------------- CRM and field operations (need those exports)
+def fact_opportunity(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).fact_opportunity
+
+
+def opportunities_by_stage(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).opportunities_by_stage
+
+
+def opportunities_by_bu(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).opportunities_by_bu
+
+
+def backlog_awarded_unstarted(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).backlog_awarded_unstarted
+
+
+def stage_opportunities(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).optional_classified("opportunities").staged
+
+
+def stage_bids(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).optional_classified("bids").staged
+
+
+def stage_rfis(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).optional_classified("rfis").staged
+
+
+def rfi_by_project(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).rfi_by_project
+
+
+def rfi_open_detail(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).rfi_open_detail
+
+
+def submittal_by_project(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).submittal_by_project
+
+
+def schedule_by_project(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).schedule_by_project
+
+
+def milestone_detail(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).milestone_detail

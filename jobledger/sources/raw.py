@@ -42,9 +42,28 @@ RAW_COLUMNS: dict[str, list[str]] = {
                     "invoice_date", "due_date", "amount", "paid_date", "status"],
 }
 
+# Exports read when present: the CRM side and field operations.
+OPTIONAL_COLUMNS: dict[str, list[str]] = {
+    "accounts": ["account_id", "account_name", "segment", "region", "created_date"],
+    "opportunities": ["opportunity_id", "account_id", "opportunity_name", "business_unit", "stage", "amount",
+                      "probability", "created_date", "expected_close_date", "closed_date", "owner", "lead_source"],
+    "bids": ["bid_id", "opportunity_id", "bid_date", "bid_amount", "estimated_cost", "competitor_count", "result",
+             "loss_reason", "bid_margin_pct"],
+    "rfis": ["rfi_id", "project_id", "rfi_number", "subject", "discipline", "submitted_date", "due_date",
+             "response_date", "status", "cost_impact_flag", "schedule_impact_days", "ball_in_court"],
+    "submittals": ["submittal_id", "project_id", "spec_section", "description", "required_by_date", "submitted_date",
+                   "returned_date", "status", "cycle_count"],
+    "schedule_milestones": ["milestone_id", "project_id", "milestone_name", "planned_date", "forecast_date",
+                            "actual_date", "status"],
+}
+
 TIMESTAMP_COLUMNS = {"extracted_at"}
 
 
+def columns_of(table: str) -> list[str]:
+    return RAW_COLUMNS.get(table) or OPTIONAL_COLUMNS[table]
+
+
 def _raw_path(root: str, table: str) -> tuple[str, str]:
     for fmt in ("parquet", "csv"):
         p = os.path.join(root, f"{table}.{fmt}")
@@ -63,7 +82,7 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     else:
         df = spark.read.parquet(path)
     cols = []
-    for c in RAW_COLUMNS[table]:
+    for c in columns_of(table):
         if c in TIMESTAMP_COLUMNS:
             cols.append(F.col(c).cast("timestamp_ntz").alias(c))
         else:
@@ -72,7 +91,12 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, root, t) for t in RAW_COLUMNS}
+    """Every required export, plus the optional ones found in the folder."""
+    out = {t: read_raw(spark, root, t) for t in RAW_COLUMNS}
+    for t in OPTIONAL_COLUMNS:
+        if any(os.path.exists(os.path.join(root, f"{t}.{ext}")) for ext in ("parquet", "csv")):
+            out[t] = read_raw(spark, root, t)
+    return out
 
 
 def raw_load_audit(spark: SparkSession, raw: dict[str, DataFrame], loaded_at) -> DataFrame:
