@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
-from jobledger.plans import access, alerts, cash, field, finance, hours, marts, procurement, safety, sales, staging, summary
+from jobledger.plans import (access, alerts, cash, field, finance, hours, marts, plant, procurement, safety, sales,
+                             staging, summary)
 from jobledger.plans.staging import Classified
 from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS, read_raw_tables
@@ -458,6 +459,10 @@ class Warehouse:
                 return field.stage_submittals(r, self.stg_projects)
             if table == "schedule_milestones":
                 return field.stage_schedule_milestones(r, self.stg_projects)
+            if table == "equipment_usage":
+                return plant.stage_equipment_usage(r, self.stg_equipment, self.stg_projects)
+            if table == "inventory_items":
+                return plant.stage_inventory_items(r, self.vendor_map)
             raise KeyError(table)
         return self._get(f"cls_{table}", build, shared=True)
 
@@ -508,3 +513,24 @@ class Warehouse:
     @property
     def milestone_detail(self) -> DataFrame:
         return field.milestone_detail(self._field_fact("schedule_milestones"), self.dim_project)
+
+    @property
+    def stg_equipment(self) -> DataFrame:
+        self._require("equipment")
+        return self._get("stg_equipment", lambda: plant.stage_equipment(self.raw["equipment"], self.vendor_map))
+
+    @property
+    def equipment_by_unit(self) -> DataFrame:
+        return plant.equipment_by_unit(self.optional_classified("equipment_usage").staged, self.stg_equipment)
+
+    @property
+    def equipment_by_project(self) -> DataFrame:
+        return plant.equipment_by_project(self.optional_classified("equipment_usage").staged, self.stg_equipment)
+
+    @property
+    def equipment_usage_detail(self) -> DataFrame:
+        return plant.equipment_usage_detail(self.optional_classified("equipment_usage").staged, self.stg_equipment)
+
+    @property
+    def inventory_status(self) -> DataFrame:
+        return plant.inventory_status(self.optional_classified("inventory_items").staged)

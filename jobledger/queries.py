@@ -387,3 +387,19 @@ def schedule_by_project(spark: SparkSession, path: str) -> DataFrame:
 
 def milestone_detail(spark: SparkSession, path: str) -> DataFrame:
     return warehouse(spark, path).milestone_detail
+
+
+def equipment_by_unit(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).equipment_by_unit
+
+
+def equipment_by_project(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).equipment_by_project
+
+
+def equipment_usage_detail(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).equipment_usage_detail
+
+
+def inventory_status(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).inventory_status

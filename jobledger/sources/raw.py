@@ -55,6 +55,12 @@ OPTIONAL_COLUMNS: dict[str, list[str]] = {
                    "returned_date", "status", "cycle_count"],
     "schedule_milestones": ["milestone_id", "project_id", "milestone_name", "planned_date", "forecast_date",
                             "actual_date", "status"],
+    "equipment": ["equipment_id", "equipment_name", "category", "ownership", "daily_rate", "vendor_name"],
+    "equipment_usage": ["usage_id", "equipment_id", "project_id", "month_end", "days_used", "standby_days",
+                        "usage_cost"],
+    "inventory_items": ["item_id", "item_name", "uom", "on_hand_qty", "reorder_point", "reorder_qty", "unit_cost",
+                        "avg_daily_usage", "lead_time_days", "preferred_vendor_name", "last_receipt_date",
+                        "as_of_date"],
 }
 
 TIMESTAMP_COLUMNS = {"extracted_at"}

@@ -94,3 +94,33 @@ def test_rfis_and_milestones(spark):
     assert s.final_milestone == "Handover" and s.final_slip_days == 44 and s.schedule_status == "Late"
     assert s.next_milestone == "Topping out" and s.next_planned_date == dt.date(2026, 11, 1)
     assert w.milestone_detail.count() == 3
+
+
+def test_equipment_and_inventory(spark):
+    w = _warehouse(spark)
+    w.raw["equipment"] = _raw(spark, "equipment", [
+        {"equipment_id": "EQ1", "ownership": "Rented", "daily_rate": "100.00"},
+        {"equipment_id": "EQ2", "ownership": "Owned", "daily_rate": "50.00"}])
+    w.raw["equipment_usage"] = _raw(spark, "equipment_usage", [
+        {"usage_id": "U1", "equipment_id": "EQ1", "project_id": "P1", "month_end": "2026-01-31", "days_used": "11",
+         "standby_days": "2", "usage_cost": "1000.00"},
+        {"usage_id": "U2", "equipment_id": "EQ2", "project_id": "P1", "month_end": "2026-01-31", "days_used": "22",
+         "standby_days": "0", "usage_cost": "500.00"},
+        {"usage_id": "U3", "equipment_id": "EQ9", "project_id": "P1", "days_used": "1", "standby_days": "0"},
+        {"usage_id": "U4", "equipment_id": "EQ1", "project_id": "P1", "days_used": "32", "standby_days": "0"}])
+    w.raw["inventory_items"] = _raw(spark, "inventory_items", [
+        {"item_id": "I1", "on_hand_qty": "10", "reorder_point": "20", "reorder_qty": "50", "unit_cost": "2.00",
+         "avg_daily_usage": "2", "lead_time_days": "7"},
+        {"item_id": "I2", "on_hand_qty": "22", "reorder_point": "20", "unit_cost": "1.00", "avg_daily_usage": "0"},
+        {"item_id": "I3", "on_hand_qty": "-1"}, {"item_id": "I4", "on_hand_qty": "lots"}])
+    reasons = {r.usage_id: r.reject_reason for r in
+               w.optional_classified("equipment_usage").frame.select("usage_id", "reject_reason").collect()}
+    assert reasons == {"U1": None, "U2": None, "U3": "orphan_equipment_fk", "U4": "days_out_of_range"}
+    proj = w.equipment_by_project.collect()[0]
+    assert proj.units_used == 2 and proj.utilization == 33 / 44
+    assert float(proj.rented_idle_cost) == 200.0 and float(proj.owned_cost) == 500.0
+    inv = {r.item_id: r for r in w.inventory_status.collect()}
+    assert set(inv) == {"I1", "I2"}
+    assert inv["I1"].reorder_status == "Below reorder point" and inv["I1"].stockout_risk is True
+    assert float(inv["I1"].suggested_order_value) == 100.0 and inv["I2"].reorder_status == "Low"
+    assert inv["I2"].days_of_cover is None
