@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobledger.params import Params
 from jobledger.plans import (access, alerts, cash, field, finance, hours, marts, plant, procurement, safety, sales,
-                             staging, summary)
+                             staging, subcontracts, summary)
 from jobledger.plans.staging import Classified
 from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS, read_raw_tables
@@ -463,6 +463,9 @@ class Warehouse:
                 return plant.stage_equipment_usage(r, self.stg_equipment, self.stg_projects)
             if table == "inventory_items":
                 return plant.stage_inventory_items(r, self.vendor_map)
+            if table == "subcontract_pay_apps":
+                return subcontracts.stage_subcontract_pay_apps(r, self.stg_projects, self.stg_commitments,
+                                                               self.vendor_map)
             raise KeyError(table)
         return self._get(f"cls_{table}", build, shared=True)
 
@@ -534,3 +537,38 @@ class Warehouse:
     @property
     def inventory_status(self) -> DataFrame:
         return plant.inventory_status(self.optional_classified("inventory_items").staged)
+
+    @property
+    def stg_commitments(self) -> DataFrame:
+        self._require("commitments")
+        return self._get("stg_commitments", lambda: subcontracts.stage_commitments(self.raw["commitments"],
+                                                                                   self.vendor_map))
+
+    @property
+    def fact_commitment(self) -> DataFrame:
+        return self._get("fact_commitment", lambda: subcontracts.fact_commitment(
+            self.stg_commitments, self.optional_classified("subcontract_pay_apps").staged, self.dim_project,
+            self.dim_cost_code))
+
+    @property
+    def fact_sub_pay_app(self) -> DataFrame:
+        return self._get("fact_sub_pay_app", lambda: subcontracts.fact_sub_pay_app(
+            self.optional_classified("subcontract_pay_apps").staged, self.dim_project, self.p))
+
+    @property
+    def subcontract_position(self) -> DataFrame:
+        return subcontracts.subcontract_position(self.fact_commitment, self.fact_sub_pay_app, self.dim_project,
+                                                 self.dim_cost_code, self.p)
+
+    @property
+    def commitment_vs_budget(self) -> DataFrame:
+        return subcontracts.commitment_vs_budget(self.fact_commitment, self.fact_budget, self.fact_cost,
+                                                 self.dim_project, self.dim_cost_code)
+
+    @property
+    def retainage_payable(self) -> DataFrame:
+        return subcontracts.retainage_payable(self.fact_sub_pay_app, self.dim_project)
+
+    @property
+    def ap_subcontract_open_items(self) -> DataFrame:
+        return subcontracts.ap_subcontract_open_items(self.fact_sub_pay_app, self.dim_project, self.p)

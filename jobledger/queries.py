@@ -403,3 +403,19 @@ def equipment_usage_detail(spark: SparkSession, path: str) -> DataFrame:
 
 def inventory_status(spark: SparkSession, path: str) -> DataFrame:
     return warehouse(spark, path).inventory_status
+
+
+def subcontract_position(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).subcontract_position
+
+
+def commitment_vs_budget(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).commitment_vs_budget
+
+
+def retainage_payable(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).retainage_payable
+
+
+def ap_subcontract_open_items(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).ap_subcontract_open_items

@@ -55,6 +55,11 @@ OPTIONAL_COLUMNS: dict[str, list[str]] = {
                    "returned_date", "status", "cycle_count"],
     "schedule_milestones": ["milestone_id", "project_id", "milestone_name", "planned_date", "forecast_date",
                             "actual_date", "status"],
+    "commitments": ["commitment_id", "project_id", "cost_code", "vendor_name", "commitment_type", "original_amount",
+                    "approved_changes", "status", "executed_date"],
+    "subcontract_pay_apps": ["sub_pay_app_id", "commitment_id", "project_id", "cost_code", "vendor_name",
+                             "period_end", "gross_billed", "retainage_held", "invoice_date", "due_date", "paid_amount",
+                             "paid_date", "status", "retainage_released", "retainage_release_date"],
     "equipment": ["equipment_id", "equipment_name", "category", "ownership", "daily_rate", "vendor_name"],
     "equipment_usage": ["usage_id", "equipment_id", "project_id", "month_end", "days_used", "standby_days",
                         "usage_cost"],

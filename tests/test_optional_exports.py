@@ -124,3 +124,37 @@ def test_equipment_and_inventory(spark):
     assert inv["I1"].reorder_status == "Below reorder point" and inv["I1"].stockout_risk is True
     assert float(inv["I1"].suggested_order_value) == 100.0 and inv["I2"].reorder_status == "Low"
     assert inv["I2"].days_of_cover is None
+
+
+def test_subcontracts(spark):
+    w = _warehouse(spark)
+    w.raw["cost_codes"] = _raw(spark, "cost_codes", [{"cost_code": "03-300", "cost_code_name": "Concrete",
+                                                      "category": "c", "division": "d"}])
+    w.raw["budget_lines"] = _raw(spark, "budget_lines", [{"budget_line_id": "BL1", "project_id": "P1",
+                                                          "cost_code": "03300", "revised_budget": "1000.00"}])
+    w.raw["commitments"] = _raw(spark, "commitments", [
+        {"commitment_id": "C1", "project_id": "P1", "cost_code": "03-300", "vendor_name": "Sub LLC",
+         "commitment_type": "Subcontract", "original_amount": "1000.00", "approved_changes": "100.00"}])
+    w.raw["subcontract_pay_apps"] = _raw(spark, "subcontract_pay_apps", [
+        {"sub_pay_app_id": "S1", "commitment_id": "C1", "project_id": "P1", "period_end": "2026-06-30",
+         "gross_billed": "500.00", "retainage_held": "50.00", "invoice_date": "2026-07-01", "due_date": "2026-07-31",
+         "paid_amount": "450.00", "paid_date": "2026-08-01", "status": "Paid", "retainage_released": "0"},
+        {"sub_pay_app_id": "S2", "commitment_id": "C1", "project_id": "P1", "period_end": "2026-07-31",
+         "gross_billed": "300.00", "retainage_held": "30.00", "invoice_date": "2026-08-01", "due_date": "2026-08-31",
+         "status": "Disputed", "retainage_released": "0"},
+        {"sub_pay_app_id": "S3", "commitment_id": "C9", "project_id": "P1", "period_end": "2026-07-31",
+         "gross_billed": "1.00"},
+        {"sub_pay_app_id": "S4", "commitment_id": "C1", "project_id": "P1", "period_end": "2026-07-31",
+         "gross_billed": "-1.00"}])
+    reasons = {r.sub_pay_app_id: r.reject_reason for r in
+               w.optional_classified("subcontract_pay_apps").frame.select("sub_pay_app_id", "reject_reason").collect()}
+    assert reasons == {"S1": None, "S2": None, "S3": "orphan_commitment_fk", "S4": "negative_gross_billed"}
+    pos = w.subcontract_position.collect()[0]
+    assert float(pos.committed_total) == 1100.0 and float(pos.billed_to_date) == 800.0
+    assert float(pos.net_payable) == 800 - 80 - 450 and pos.oldest_unpaid_days_past_due == 30
+    assert float(pos.disputed_amount) == 300.0 and not pos.is_overbilled
+    cvb = w.commitment_vs_budget.collect()[0]
+    assert cvb.is_over_committed and float(cvb.uncommitted_budget) == -100.0
+    assert float(w.retainage_payable.where("project_id = 'P1'").collect()[0].retainage_payable_to_subs) == 80.0
+    open_items = w.ap_subcontract_open_items.collect()
+    assert [(r.reference_id, float(r.amount_open), r.is_held) for r in open_items] == [("S2", 270.0, True)]
