@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.cleaning import clean_text, parse_amount, parse_date, parse_decimal, parse_int
 from jobledger.operators.lookup import broadcast_if_small, flag_exists
 from jobledger.operators.quarantine import RAW, REASON, first_reason, raw_row
-from jobledger.plans.staging import Classified, _standardise
+from jobledger.plans.staging import Classified, standardise_vendor
 from jobledger.sources.raw import columns_of
 
 # Working days in a month, the denominator of utilisation.
@@ -28,7 +28,7 @@ def stage_equipment(raw: DataFrame, vendor_map: DataFrame) -> DataFrame:
     t = raw.select(clean_text("equipment_id").alias("equipment_id"), clean_text("equipment_name").alias("equipment_name"),
                    clean_text("category").alias("category"), clean_text("ownership").alias("ownership"),
                    parse_amount("daily_rate").alias("daily_rate"), clean_text("vendor_name").alias("__vraw"))
-    return _standardise(t, "__vraw", vendor_map).drop("__vraw")
+    return standardise_vendor(t, "__vraw", vendor_map).drop("__vraw")
 
 
 def stage_equipment_usage(raw: DataFrame, equipment: DataFrame, projects: DataFrame) -> Classified:
@@ -59,7 +59,7 @@ def stage_inventory_items(raw: DataFrame, vendor_map: DataFrame) -> Classified:
         parse_int("lead_time_days").alias("lead_time_days"), clean_text("preferred_vendor_name").alias("__vraw"),
         parse_date("last_receipt_date").alias("last_receipt_date"), parse_date("as_of_date").alias("snapshot_date"),
         RAW)
-    t = _standardise(t, "__vraw", vendor_map, "preferred_vendor_std")
+    t = standardise_vendor(t, "__vraw", vendor_map, "preferred_vendor_std")
     q = F.col("on_hand_qty")
     reason = first_reason([("unparseable_value", q.isNull()), ("negative_on_hand", q < 0)])
     return Classified("inventory_items", "item_id", t.select(*INVENTORY_COLUMNS, reason.alias(REASON), RAW),

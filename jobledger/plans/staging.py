@@ -95,7 +95,9 @@ def vendor_canonical_map(raw_sources: list[DataFrame]) -> DataFrame:
     return keyed.join(canon, "vendor_key").select("raw_name", "vendor_key", "raw_occurrences", "vendor_std")
 
 
-def _standardise(df: DataFrame, raw_col: str, vendor_map: DataFrame, out_col: str = "vendor_std") -> DataFrame:
+def standardise_vendor(df: DataFrame, raw_col: str, vendor_map: DataFrame,
+                       out_col: str = "vendor_std") -> DataFrame:
+    """Adds `out_col`: the map's canonical name for the spelling in `raw_col`, else that spelling."""
     vm = broadcast_if_small(vendor_map.select(F.col("raw_name").alias("__vm_raw"),
                                               F.col("vendor_std").alias("__vm_std")))
     return (df.join(vm, F.col(raw_col) == F.col("__vm_raw"), "left")
@@ -182,7 +184,7 @@ def stage_actual_costs(raw: DataFrame, projects: DataFrame, cost_codes: DataFram
         ("future_period", F.col("period") > F.lit(p.as_of)),
         ("negative_amount_without_credit_memo", (F.col("amount") < 0) & ~is_credit),
     ])
-    t = _standardise(t, "vendor_raw", vendor_map)
+    t = standardise_vendor(t, "vendor_raw", vendor_map)
     out = t.select(*[c for c in COST_COLUMNS if c != "is_credit_memo"], is_credit.alias("is_credit_memo"),
                    reason.alias(REASON), RAW)
     return Classified("actual_costs", "cost_id", out, COST_COLUMNS)
@@ -242,7 +244,7 @@ def stage_billings(raw: DataFrame, projects: DataFrame) -> Classified:
          (F.col("gross_billed") < 0) & (F.lower(F.col("status")) != "credit")),
     ])
     base = t.select(*BILLING_COLUMNS, reason.alias(REASON), RAW)
-    out = _dedupe(base, ["project_id", "invoice_no"], ["billing_id"], "duplicate_invoice")
+    out = dedupe_valid(base, ["project_id", "invoice_no"], ["billing_id"], "duplicate_invoice")
     return Classified("billings", "billing_id", out, BILLING_COLUMNS)
 
 
@@ -328,7 +330,7 @@ def stage_purchase_orders(raw: DataFrame, projects: DataFrame, vendor_map: DataF
         RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
-    t = _standardise(t, "vendor_raw", vendor_map)
+    t = standardise_vendor(t, "vendor_raw", vendor_map)
     q = F.col("quantity")
     reason = first_reason([
         ("orphan_project_fk", ~F.col("__has_project")),
@@ -337,7 +339,7 @@ def stage_purchase_orders(raw: DataFrame, projects: DataFrame, vendor_map: DataF
         ("received_before_order", F.col("received_date") < F.col("order_date")),
     ])
     base = t.select(*PO_COLUMNS, reason.alias(REASON), RAW)
-    out = _dedupe(base, ["po_line_id"], [], "duplicate_po_line")
+    out = dedupe_valid(base, ["po_line_id"], [], "duplicate_po_line")
     return Classified("purchase_orders", "po_line_id", out, PO_COLUMNS)
 
 
@@ -361,7 +363,7 @@ def stage_po_receipts(raw: DataFrame, purchase_orders: DataFrame) -> Classified:
         ("invalid_quantity", q.isNull() | (q <= 0)),
     ])
     base = t.select(*RECEIPT_COLUMNS, reason.alias(REASON), RAW)
-    out = _dedupe(base, ["receipt_id"], [], "duplicate_receipt")
+    out = dedupe_valid(base, ["receipt_id"], [], "duplicate_receipt")
     return Classified("po_receipts", "receipt_id", out, RECEIPT_COLUMNS)
 
 
@@ -385,18 +387,18 @@ def stage_ap_invoices(raw: DataFrame, purchase_orders: DataFrame, vendor_map: Da
         RAW,
     )
     t = flag_exists(t, "po_line_id", purchase_orders, "po_line_id", "__has_po")
-    t = _standardise(t, "__vendor_raw", vendor_map)
+    t = standardise_vendor(t, "__vendor_raw", vendor_map)
     reason = first_reason([
         ("orphan_po_fk", ~F.col("__has_po")),
         ("unparseable_value", F.col("amount").isNull() | F.col("invoice_date").isNull()),
         ("future_invoice_date", F.col("invoice_date") > F.lit(p.as_of)),
     ])
     base = t.select(*AP_COLUMNS, reason.alias(REASON), RAW)
-    out = _dedupe(base, ["vendor_std", "invoice_no"], ["invoice_id"], "duplicate_vendor_invoice")
+    out = dedupe_valid(base, ["vendor_std", "invoice_no"], ["invoice_id"], "duplicate_vendor_invoice")
     return Classified("ap_invoices", "invoice_id", out, AP_COLUMNS)
 
 
-def _dedupe(base: DataFrame, keys: list[str], order: list[str], reason_name: str) -> DataFrame:
+def dedupe_valid(base: DataFrame, keys: list[str], order: list[str], reason_name: str) -> DataFrame:
     """Rows already rejected pass through; among valid rows one per key is kept."""
     rejected = base.where(F.col(REASON).isNotNull())
     valid = base.where(F.col(REASON).isNull())
