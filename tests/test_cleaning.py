@@ -1,4 +1,4 @@
-"""Cleaning expressions on hand-written values, including malformed ones."""
+"""Cleaning expressions on hand-written values (made up for the test), including malformed ones."""
 
 from __future__ import annotations
 

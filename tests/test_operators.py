@@ -1,4 +1,4 @@
-"""Generic operators: skew-safe de-duplication, dense keys and ranks."""
+"""Generic operators on small made-up rows: skew-safe de-duplication, dense keys and ranks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Staging rules on hand-written raw rows: every reject reason and the de-duplication rules."""
+"""Staging rules on hand-written raw rows (made up for the test): every reject reason and the de-duplication rules."""
 
 from __future__ import annotations
 
