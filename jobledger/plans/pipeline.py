@@ -84,11 +84,15 @@ def _simple_name(t: str) -> str:
 def warehouse_build(w: Warehouse, store: LayerStore) -> DataFrame:
     """Writes every dimension and fact from the staged tables; returns (table_name, row_count)."""
     parts = []
-    for name in Warehouse.MART_TABLES:
-        df = store.write(getattr(w, name), "mart", name)
-        w.override(name, df)
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                         "row_count"))
+    w.defer_materialize = True
+    try:
+        for name in Warehouse.MART_TABLES:
+            df = store.write(getattr(w, name), "mart", name)
+            w.override(name, df)
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
+                                                                             "row_count"))
+    finally:
+        w.defer_materialize = False
     forbidden = [(t, c) for t in Warehouse.MART_TABLES for c in store.read("mart", t).columns
                  if c.lower() in quality.CONFIDENTIAL_COLUMNS]
     if forbidden:
@@ -107,11 +111,15 @@ METRIC_TABLES = ["project_cost_progress", "project_margin", "project_wip", "chan
 def write_metrics(w: Warehouse, store: LayerStore) -> DataFrame:
     """Writes the metric tables after the facts, each reading the written layers before it."""
     parts = []
-    for name in METRIC_TABLES:
-        df = store.write(getattr(w, name), "metrics", name)
-        w.override(name, df)
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                         "row_count"))
+    w.defer_materialize = True
+    try:
+        for name in METRIC_TABLES:
+            df = store.write(getattr(w, name), "metrics", name)
+            w.override(name, df)
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
+                                                                             "row_count"))
+    finally:
+        w.defer_materialize = False
     return union_all(parts)
 
 

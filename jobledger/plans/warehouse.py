@@ -78,6 +78,9 @@ class Warehouse:
         self.materialize = materialize
         self._layer_root = layer_root
         self._store: LayerStore | None = None
+        # Set by jobs that write each layer themselves (and then override it), so
+        # a layer is not written twice.
+        self.defer_materialize = False
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, params: Params | None = None,
@@ -106,6 +109,8 @@ class Warehouse:
 
     def _materialize(self, name: str, value):
         def one(df: DataFrame) -> DataFrame:
+            if self.defer_materialize:
+                return df
             if self.materialize == "write":
                 return self.store.write(df, "layers", name)
             if self.materialize == "persist":
