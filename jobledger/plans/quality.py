@@ -226,14 +226,23 @@ def check_metric_reconciliation(w) -> DataFrame:
 
 
 def business_exceptions(w) -> DataFrame:
+    """Operational exception counts; RFI, inventory and dispute counts join when those exports exist."""
     s = w.po_line_status
-    return with_status([
+    parts = [
         count_checks(s, [("BIZ-001", INFO, F.col("is_overdue_open")),
                          ("BIZ-002", INFO, F.col("received_not_invoiced")),
                          ("BIZ-003", INFO, F.col("invoiced_not_received")),
                          ("BIZ-004", INFO, F.col("price_variance_pct") > w.p.price_tolerance)]),
         count_checks(w.ar_open_items, [("BIZ-007", INFO, F.col("days_past_due") > 90)]),
-    ])
+    ]
+    if w.has("rfis"):
+        parts.append(count_checks(w.rfi_open_detail, [("BIZ-005", INFO, F.col("days_past_due") > 0)]))
+    if w.has("inventory_items"):
+        parts.append(count_checks(w.inventory_status, [("BIZ-006", INFO,
+                                                        F.col("reorder_status") == "Below reorder point")]))
+    if w.has("commitments") and w.has("subcontract_pay_apps"):
+        parts.append(count_checks(w.fact_sub_pay_app, [("BIZ-008", INFO, F.col("status") == "Disputed")]))
+    return with_status(parts)
 
 
 def check_not_empty(w) -> DataFrame:

@@ -417,9 +417,15 @@ class Warehouse:
 
     @property
     def watch_items(self) -> DataFrame:
-        return self._get("watch_items", lambda: alerts.watch_items(
-            self.supplier_watch, self.po_line_status, self.three_way_match_exceptions, self.ar_open_items,
-            self.late_vendor_flags))
+        def build():
+            out = alerts.watch_items(self.supplier_watch, self.po_line_status, self.three_way_match_exceptions,
+                                     self.ar_open_items, self.late_vendor_flags)
+            if self.has("inventory_items"):
+                out = out.unionByName(alerts.low_stock_items(self.inventory_status))
+            if self.has("commitments") and self.has("subcontract_pay_apps"):
+                out = out.unionByName(alerts.disputed_pay_items(self.fact_sub_pay_app, self.dim_project))
+            return out
+        return self._get("watch_items", build)
 
     @property
     def role_directory(self) -> DataFrame:

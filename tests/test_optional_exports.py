@@ -58,7 +58,7 @@ def _warehouse(spark):
          "forecast_date": "2027-07-15"},
         {"milestone_id": "M3", "project_id": "P1", "milestone_name": "Handover", "planned_date": "2027-06-01",
          "forecast_date": "2027-07-15"}])
-    return Warehouse(spark, raw, materialize="none")
+    return Warehouse(spark, raw)
 
 
 def test_opportunities_and_bids(spark):
@@ -158,3 +158,16 @@ def test_subcontracts(spark):
     assert float(w.retainage_payable.where("project_id = 'P1'").collect()[0].retainage_payable_to_subs) == 80.0
     open_items = w.ap_subcontract_open_items.collect()
     assert [(r.reference_id, float(r.amount_open), r.is_held) for r in open_items] == [("S2", 270.0, True)]
+
+
+def test_watch_items_and_exceptions_include_optional_exports(spark):
+    from jobledger.plans import quality
+
+    w = _warehouse(spark)
+    w.raw["inventory_items"] = _raw(spark, "inventory_items", [
+        {"item_id": "I1", "item_name": "Rebar", "on_hand_qty": "10", "reorder_point": "20", "reorder_qty": "50",
+         "unit_cost": "2.00", "avg_daily_usage": "2", "lead_time_days": "7"}])
+    items = w.watch_items.where("item_type = 'Inventory below reorder point'").collect()
+    assert [(r.subject, float(r.amount)) for r in items] == [("Rebar", 100.0)]
+    checks = {r.check_id: r.violations for r in quality.business_exceptions(w).collect()}
+    assert checks["BIZ-006"] == 1 and checks["BIZ-005"] == 1
