@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -175,22 +177,36 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, item_id long, edits int, start long")
 
-    out, run = None, []
+    return reduce(DataFrame.unionAll, map(search, item_runs(benchmark)))
 
-    def held(rows: list) -> DataFrame:
-        words, first = word_hashes(pa.array([r.text for r in rows], pa.string()))
-        return search([(r.item_id, words[a:b]) for r, a, b in zip(rows, first, first[1:])])
 
-    for row in benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        run.append(row)
-        if len(run) == ITEMS_AT_ONCE:
-            out, run = held(run) if out is None else out.unionAll(held(run)), []
-    return out if out is not None and not run else held(run) if out is None else out.unionAll(held(run))
+def item_runs(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """The ids and word hashes of the items, ``ITEMS_AT_ONCE`` at a time; one empty run if there are none."""
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").toLocalIterator()
+    rows = list(islice(items, ITEMS_AT_ONCE))
+    while True:
+        words, first = word_hashes(pa.array([r.text for r in rows], pa.string()))
+        yield [(r.item_id, words[a:b]) for r, a, b in zip(rows, first, first[1:])]
+        rows = list(islice(items, ITEMS_AT_ONCE))
+        if not rows:
+            return
 
 
 def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text holds no benchmark item; rows without an id stay if their text is clean."""
-    return documents.join(find_items(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    """The rows of ``documents`` whose text holds no benchmark item, by the rule of ``find_items``."""
+    for items in item_runs(benchmark):
+        made: list[list[ItemClass]] = []
+
+        def clean(batches: Iterator[pa.RecordBatch], items=items, made=made) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, "text", 2 << 20):
+                made or made.append(item_classes(items))
+                words, first = word_hashes(batch.column("text"))
+                keep = np.ones(batch.num_rows, bool)
+                keep[[row for row, _ in matches(words, first, made[0])] if len(words) else []] = False
+                yield batch.filter(pa.array(keep))
+
+        documents = documents.mapInArrow(clean, documents.schema)
+    return documents
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

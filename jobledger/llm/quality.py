@@ -175,6 +175,18 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out=lambda doc
     return stats.select("doc_id", "held_out", "stats").mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text and any others) that a model of all their labels does not reject."""
+    known = labels.where("quality is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
+    model = fit(written(document_statistics(documents).join(known, "doc_id").select("stats", "quality")))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            yield batch.filter(pa.array(model.score(statistics(batch.column("text"))) >= KEPT))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document of the corpus, learned from four fifths of the labelled ones."""
     fifth = lambda doc_id: F.crc32(doc_id.cast("string")) % 5 == 0
