@@ -25,7 +25,7 @@ from jobledger.llm.words import mixed, pieces, shingles, word_hashes
 
 WORDS = 5
 BLOCK = 1024
-_MARK = np.uint64(0x9E3779B97F4A7C15)
+_MARK = 0x9E3779B97F4A7C15
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +37,7 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def set_keys(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A hash of each set as a signed number."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(elements + _MARK), dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(elements + np.uint64(_MARK)), dtype=np.uint64)])
     return mixed(np.diff(sums[first]) + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
@@ -46,10 +46,10 @@ def halves(band: np.ndarray) -> np.ndarray:
     return np.ceil(0.4 * 2.0 ** (band + 1)).astype(np.int64) + 2
 
 
-def signatures(elements: np.ndarray, first: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Signatures with the run of each; then key, number and least number of shared signatures of each run.
+def signatures(elements: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Signatures with the run of each, in order; then row, kind and least number of shared signatures of each run.
 
-    A run is one set under one band and one way of dealing. Where so many halves are empty that a similar
+    A run is one set under one kind, which stands for a band and a way of dealing. Where so many halves are empty that a similar
     set need not share a full one, the set is also dealt in the next way; it suffices for a pair that this
     ends for one of the two. Sets of one or two shingles are similar to equal ones only and have no runs.
     """
@@ -63,7 +63,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, keys: np.ndarray) -> Ite
         count, parts = sizes[rows], halves(bands)
         run = np.repeat(np.arange(len(rows)), count)
         own_elements = elements[np.arange(count.sum()) + np.repeat(first[rows] - np.cumsum(count) + count, count)]
-        salt = np.uint64(way + 1) * _MARK
+        salt = np.uint64((way + 1) * _MARK % (1 << 64))
         half = (mixed(own_elements ^ salt) % parts[run].astype(np.uint64)).astype(np.int64)
         place = half + np.repeat(np.cumsum(parts) - parts, count)
         order = np.argsort(place)
@@ -72,8 +72,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, keys: np.ndarray) -> Ite
         run, half = run[order[new]], half[order[new]]
         found = mixed(content ^ mixed(half.astype(np.uint64) * np.uint64(64) + bands[run].astype(np.uint64) + salt))
         least = np.bincount(run, minlength=len(rows)) - sizes[rows] // 3
-        runs = mixed(keys[rows].view(np.uint64) ^ mixed(bands.astype(np.uint64) + salt)).view(np.int64)
-        yield found, runs[run], keys[rows], runs, least
+        yield found, run, rows, (bands + 64 * way).astype(np.int32), least.astype(np.int32)
         rows, bands, way = rows[least < 1], bands[least < 1], way + 1
 
 
@@ -87,11 +86,11 @@ def _sets(documents: DataFrame) -> DataFrame:
 
 
 def _shared_signatures(documents: DataFrame) -> DataFrame:
-    """run, set_key, least, signature and sets for the signatures that more than one set has.
+    """set_key, kind, least, signature and sets for the signatures that more than one set has.
 
     Signatures travel packed, as one row for each batch of texts and part of their range.
     """
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -100,50 +99,48 @@ def _shared_signatures(documents: DataFrame) -> DataFrame:
             once = np.unique(keys, return_index=True)[1]
             elements = np.concatenate([np.zeros(0, np.uint64), *(elements[first[i] : first[i + 1]] for i in once)])
             first = np.concatenate([[0], np.cumsum(np.diff(first)[once])])
-            for found, run, key, runs, least in signatures(elements, first, keys[once]):
+            for found, run, row, kind, least in signatures(elements, first):
                 part = (found % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 ends = np.searchsorted(part[order], np.arange(parts + 1))
                 short = (found >> np.uint64(32)).astype(np.uint32)[order]
-                at = np.argsort(runs)
-                line = at[np.searchsorted(runs[at], run)][order]
                 rows = []
                 for p, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
                     if b > a:
-                        used, local = np.unique(line[a:b], return_inverse=True)
-                        rows.append((p, short[a:b].tobytes(), local.astype(np.uint32).tobytes(), runs[used].tobytes(), key[used].tobytes(), least[used].astype(np.int32).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 5])], names=["part", "short", "line", "runs", "keys", "least"]) if rows else pa.RecordBatch.from_pylist([], _PACKED)
+                        used, count = np.unique(run[order[a:b]], return_counts=True)
+                        rows.append((p, *(x.tobytes() for x in (short[a:b], count.astype(np.int32), keys[once][row[used]], kind[used], least[used]))))
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _PACKED)], schema=_PACKED) if rows else pa.RecordBatch.from_pylist([], _PACKED)
 
     def meet(group: pa.Table) -> pa.Table:
         part = group.column("part")[0].as_py()
         read = lambda name, kind: [np.frombuffer(x, kind) for x in group.column(name).to_pylist()]
-        short, runs = np.concatenate(read("short", np.uint32)), read("runs", np.int64)
-        before = np.cumsum([0, *map(len, runs)])
-        line = np.concatenate([x + np.int64(n) for x, n in zip(read("line", np.uint32), before)])
+        short, count, keys, kinds, least = (np.concatenate(read(name, kind)) for name, kind in (("short", np.uint32), ("count", np.int32), ("keys", np.int64), ("kinds", np.int32), ("least", np.int32)))
+        line = np.repeat(np.arange(len(count)), count)
         order = np.argsort(short, kind="stable")
-        new = np.diff(short[order].astype(np.int64), prepend=-1) != 0
-        often = np.repeat(np.diff(np.append(np.flatnonzero(new), len(order))) > 1, np.diff(np.append(np.flatnonzero(new), len(order))))
-        short, line = short[order][often], line[order][often]
-        runs, keys, least = np.concatenate(runs)[line], np.concatenate(read("keys", np.int64))[line], np.concatenate(read("least", np.int32))[line]
-        order = np.lexsort((runs, short))
-        short, runs, keys, least = short[order], runs[order], keys[order], least[order]
-        once = (np.diff(short.astype(np.int64), prepend=-1) != 0) | (np.diff(runs, prepend=0) != 0)
-        short, runs, keys, least = short[once], runs[once], keys[once], least[once]
+        begins = np.flatnonzero(np.diff(short[order].astype(np.int64), prepend=-1))
+        count = np.diff(np.append(begins, len(order)))
+        order = order[np.repeat(count > 1, count)]
+        short, line = short[order], line[order]
+        order = np.lexsort((kinds[line], keys[line], short))
+        short, line = short[order], line[order]
+        same = (np.diff(short.astype(np.int64), prepend=-1) == 0) & (np.diff(keys[line], prepend=0) == 0) & (np.diff(kinds[line], prepend=-1) == 0)
+        short, line = short[~same], line[~same]
         _, which, count = np.unique(short, return_inverse=True, return_counts=True)
         sets = count[which] if len(which) else count
         keep = sets > 1
-        return pa.table([pa.array(runs[keep]), pa.array(keys[keep]), pa.array(least[keep]), pa.array(short[keep].astype(np.int64) * parts + part), pa.array(sets[keep])], names=["run", "set_key", "least", "signature", "sets"])
+        line = line[keep]
+        return pa.table([pa.array(keys[line]), pa.array(kinds[line]), pa.array(least[line]), pa.array(short[keep].astype(np.int64) * parts + part), pa.array(sets[keep])], names=["set_key", "kind", "least", "signature", "sets"])
 
-    packed = documents.mapInArrow(deal, "part int, short binary, line binary, runs binary, keys binary, least binary")
-    return packed.groupBy("part").applyInArrow(meet, "run long, set_key long, least int, signature long, sets long")
+    packed = documents.mapInArrow(deal, "part int, short binary, count binary, keys binary, kinds binary, least binary")
+    return packed.groupBy("part").applyInArrow(meet, "set_key long, kind int, least int, signature long, sets long")
 
 
-_PACKED = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("short", "line", "runs", "keys", "least"))])
+_PACKED = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("short", "count", "keys", "kinds", "least"))])
 
 
 def _candidate_groups(documents: DataFrame) -> DataFrame:
     """set_key and the candidate group of each set that may have a similar one."""
-    run = Window.partitionBy("run")
+    run = Window.partitionBy("set_key", "kind")
     ranked = (_shared_signatures(documents).withColumn("n", F.count("*").over(run)).where("n >= least")
               .withColumn("place", F.row_number().over(run.orderBy("sets", "signature")))
               .where(F.col("place") <= F.col("n") - F.greatest("least", F.lit(1)) + 1).select("signature", "set_key"))
@@ -228,7 +225,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are the first, by doc_id, of their group; rows without an id all stay."""
+    """The rows of ``documents`` that are the first, by doc_id, of their group.
+
+    Rows without an id all stay; rows that share an id go together, if one of them has a smaller one in its group.
+    """
     found = similar_groups(documents).where("doc_id <> component_id").select("doc_id")
     return documents.join(found.distinct(), "doc_id", "left_anti").select(documents.columns)
 
