@@ -1,9 +1,9 @@
-"""Dense surrogate keys 1..n in the order of natural-key columns.
+"""Dense surrogate keys and ranks over a whole table, numbered in parallel.
 
-A small dimension is numbered by one global window (a single task sees at most
-a few hundred megabytes). A large one is range-partitioned on the order
-columns, numbered inside each partition, and shifted by the row counts of the
-partitions before it, so no task holds more than its range.
+The rows are range-partitioned on the order columns, numbered inside each
+partition, and shifted by the row counts of the partitions before it, so no
+task holds more than its range. Spark's shuffle settings decide the number of
+partitions, and every size of table takes the same path.
 """
 
 from __future__ import annotations
@@ -13,62 +13,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobledger.operators.lookup import estimated_bytes
-
-# Above this estimated size a dimension is numbered in parallel.
-SINGLE_TASK_BYTES = 256 * 1024 * 1024
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
 
 def dense_keys(df: DataFrame, order: Sequence[str], key_name: str) -> DataFrame:
     """Adds `key_name` (bigint), 1..n following `order`, ties broken by the whole row."""
     tie = [c for c in df.columns if c not in order]
-    sort_cols = [F.col(c).asc_nulls_last() for c in order] + [F.col(c).asc_nulls_last() for c in tie]
-    size = estimated_bytes(df)
-    if size is None or size <= SINGLE_TASK_BYTES:
-        w = Window.orderBy(*sort_cols)
-        return df.withColumn(key_name, F.row_number().over(w).cast("bigint"))
-    return _distributed_keys(df, order, key_name, int(size // TARGET_PARTITION_BYTES) + 1)
-
-
-def _distributed_keys(df: DataFrame, order: Sequence[str], key_name: str, n: int) -> DataFrame:
-    tie = [c for c in df.columns if c not in order]
-    sort_cols = [F.col(c).asc_nulls_last() for c in order] + [F.col(c).asc_nulls_last() for c in tie]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    sort_cols = [F.col(c).asc_nulls_last() for c in [*order, *tie]]
+    ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    # Range bounds come from a sample, so the numbered rows are written once and then only read.
     tagged = (ranged.withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
-    # Materialise once so the partition numbering is read, not recomputed.
-    tagged = tagged.checkpoint(eager=True)
+              .withColumn("__mid", F.monotonically_increasing_id()).checkpoint())
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__off"))
-    out = tagged.join(F.broadcast(offsets), "__pid")
-    pos = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
-    return out.withColumn(key_name, (F.coalesce(F.col("__off"), F.lit(0)) + pos + 1).cast("bigint")).drop(
-        "__pid", "__mid", "__off")
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    place = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    return (tagged.join(offsets, "__pid").withColumn(key_name, (F.col("__off") + place + 1).cast("bigint"))
+            .drop("__pid", "__mid", "__off"))
 
 
-def rank_desc(df: DataFrame, value: str, rank_name: str, force_distributed: bool = False) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, rank_name: str) -> DataFrame:
     """SQL RANK() by `value` descending, nulls last: 1 plus the rows with a larger value.
 
-    Small inputs use one window. Large ones take each row's position in a
-    distributed sort (see dense_keys) and give every row the first position of
-    its value, so equal values share a rank.
+    Every row takes the first position of its value, so equal values share a rank.
     """
-    size = estimated_bytes(df)
-    if not force_distributed and (size is None or size <= SINGLE_TASK_BYTES):
-        w = Window.orderBy(F.col(value).desc_nulls_last())
-        return df.withColumn(rank_name, F.rank().over(w))
-    pos = "__pos"
-    ordered = _positions(df.withColumn("__neg", -F.col(value)), ["__neg"], pos, force_distributed)
-    first = ordered.groupBy("__neg").agg(F.min(pos).alias(rank_name))
-    out = ordered.join(first, ordered["__neg"].eqNullSafe(first["__neg"])).drop(first["__neg"])
-    return out.drop("__neg", pos).withColumn(rank_name, F.col(rank_name).cast("int"))
-
-
-def _positions(df: DataFrame, order: Sequence[str], pos: str, force_distributed: bool) -> DataFrame:
-    if force_distributed:
-        return _distributed_keys(df, order, pos, max(2, df.rdd.getNumPartitions()))
-    return dense_keys(df, order, pos)
+    ordered = dense_keys(df.withColumn("__neg", -F.col(value)), ["__neg"], "__pos")
+    first = ordered.groupBy(F.col("__neg").alias("__value")).agg(F.min("__pos").cast("int").alias(rank_name))
+    return ordered.join(first, F.col("__neg").eqNullSafe(F.col("__value"))).drop("__neg", "__pos", "__value")

@@ -1,8 +1,7 @@
-"""Parent lookups with a size-checked broadcast.
+"""Parent lookups.
 
-A parent side is broadcast only when the optimizer's size estimate for it is
-under a limit; otherwise the join stays a shuffle join and adaptive execution
-decides at run time (including splitting skewed keys).
+Joins carry no broadcast hints: adaptive execution sees the true size of each
+side at run time, broadcasts a small one and splits skewed keys of large ones.
 """
 
 from __future__ import annotations
@@ -10,25 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size, in bytes, that a lookup side may have to be broadcast.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of the optimized plan, or None when unavailable."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    size = estimated_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def key_set(parent: DataFrame, key: str, alias: str) -> DataFrame:
     """Distinct non-null parent keys under a new name, with a presence flag."""
     return (parent.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
@@ -43,7 +23,7 @@ def flag_exists(child: DataFrame, child_key: Column | str, parent: DataFrame, pa
     multiplies child rows.
     """
     alias = f"__{flag}_key"
-    keys = broadcast_if_small(key_set(parent, parent_key, alias))
+    keys = key_set(parent, parent_key, alias)
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     joined = child.join(keys, ck == F.col(alias), "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"{alias}__found"), F.lit(False))).drop(
@@ -51,8 +31,5 @@ def flag_exists(child: DataFrame, child_key: Column | str, parent: DataFrame, pa
 
 
 def lookup(child: DataFrame, dim: DataFrame, on: list[tuple[str, str]], how: str = "inner") -> DataFrame:
-    """Joins a dimension by (child column, dimension column) pairs, broadcasting it when small."""
-    d = broadcast_if_small(dim)
-    cond = [F.col(c) == d[k] for c, k in on]
-    out = child.join(d, cond, how)
-    return out
+    """Joins a dimension by (child column, dimension column) pairs."""
+    return child.join(dim, [F.col(c) == dim[k] for c, k in on], how)

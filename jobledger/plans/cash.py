@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.operators.lookup import broadcast_if_small
 from jobledger.params import Params
 
 
@@ -18,8 +17,8 @@ def aging_bucket(days: F.Column) -> F.Column:
 def ap_open_items(f_ap: DataFrame, dim_proj: DataFrame, dim_vend: DataFrame, p: Params) -> DataFrame:
     as_of = F.lit(p.as_of)
     df = (f_ap.where(F.col("paid_date").isNull() & (F.col("invoice_date") <= as_of))
-          .join(broadcast_if_small(dim_proj.select("project_key", "project_id")), "project_key")
-          .join(broadcast_if_small(dim_vend.select("vendor_key", "vendor_name")), "vendor_key"))
+          .join(dim_proj.select("project_key", "project_id"), "project_key")
+          .join(dim_vend.select("vendor_key", "vendor_name"), "vendor_key"))
     days = F.datediff(as_of, F.col("due_date"))
     return df.select(F.lit("Vendor invoice").alias("source"), F.col("invoice_id").alias("reference_id"),
                      "project_id", "vendor_name", "invoice_date", "due_date", F.col("amount").alias("amount_open"),
@@ -30,7 +29,7 @@ def ap_open_items(f_ap: DataFrame, dim_proj: DataFrame, dim_vend: DataFrame, p:
 def ar_open_items(f_billing: DataFrame, dim_proj: DataFrame, p: Params) -> DataFrame:
     as_of = F.lit(p.as_of)
     df = (f_billing.where(F.col("paid_date").isNull() & (F.col("submitted_date") <= as_of))
-          .join(broadcast_if_small(dim_proj.select("project_key", "project_id")), "project_key"))
+          .join(dim_proj.select("project_key", "project_id"), "project_key"))
     days = F.datediff(as_of, F.col("due_date"))
     return df.select("project_id", "billing_id", "invoice_no", "pay_app_no", "submitted_date", "due_date",
                      (F.col("gross_billed") - F.col("retainage_held")).alias("amount_open"), "retainage_held",

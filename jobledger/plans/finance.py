@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import key_to_date, last_day_of, month_ends, month_index
 from jobledger.operators.keys import rank_desc
-from jobledger.operators.lookup import broadcast_if_small
 from jobledger.params import Params
 
 
@@ -140,8 +139,8 @@ def project_cost_by_code(f_budget: DataFrame, f_cost: DataFrame, dim_proj: DataF
                          dim_code: DataFrame) -> DataFrame:
     actual = f_cost.groupBy("project_key", "cost_code_key").agg(F.sum("actual_cost").alias("actual_cost"))
     df = (f_budget.join(actual, ["project_key", "cost_code_key"], "left")
-          .join(broadcast_if_small(dim_proj.select("project_key", "project_id")), "project_key")
-          .join(broadcast_if_small(dim_code.select("cost_code_key", "cost_code", "cost_code_name", "category")),
+          .join(dim_proj.select("project_key", "project_id"), "project_key")
+          .join(dim_code.select("cost_code_key", "cost_code", "cost_code_name", "category"),
                 "cost_code_key"))
     ac = F.coalesce(F.col("actual_cost"), F.lit(0).cast("decimal(28,2)"))
     eac = ac + F.col("estimate_to_complete")
@@ -243,7 +242,7 @@ def project_schedule_variance(progress: DataFrame, curve: DataFrame, p: Params)
 
 
 def change_order_detail(f_co: DataFrame, dim_proj: DataFrame) -> DataFrame:
-    df = f_co.join(broadcast_if_small(dim_proj.select("project_key", "project_id")), "project_key")
+    df = f_co.join(dim_proj.select("project_key", "project_id"), "project_key")
     return df.select("project_id", "change_order_id", "co_number", "status", "reason", "description",
                      key_to_date("submitted_date_key").alias("submitted_date"),
                      key_to_date("decision_date_key").alias("decision_date"), "amount", "estimated_cost",

@@ -1,10 +1,8 @@
 """Approximate distinct workers per project and week for the large timecard table.
 
-approx_count_distinct (HyperLogLog++ at 1% relative standard deviation) keeps
-a fixed-size sketch per group, merged map-side, so the hot project costs no
-more memory than any other. Small groups, where a sketch can be off by one,
-are counted exactly: only groups whose estimate is under SMALL_GROUP are
-re-counted, by de-duplicating their (week, project, employee) keys.
+A theta sketch of 2**14 entries per group is merged map-side, so the hot project
+costs no more memory than any other. The sketch counts exactly until it is full;
+beyond that its relative standard error is under 1%.
 """
 
 from __future__ import annotations
@@ -14,22 +12,13 @@ from pyspark.sql import functions as F
 
 from jobledger.params import Params
 
-RSD = 0.01
-# Estimates under this are replaced by exact counts (the sketch is never off by
-# anywhere near this much at 1% error, so every true count under 20 is exact).
-SMALL_GROUP = 40
+SKETCH_LOG2_ENTRIES = 14
 
 
 def weekly_workers_approx(stg_timecards: DataFrame, dim_proj: DataFrame, p: Params) -> DataFrame:
     tc = (stg_timecards.where(F.col("week_ending").between(F.lit(p.calendar_start), F.lit(p.calendar_end)))
           .join(dim_proj.select("project_id").distinct(), "project_id", "left_semi"))
-    keys = ["project_id", "week_ending"]
-    approx = tc.groupBy(*keys).agg(
+    workers = F.theta_sketch_estimate(F.theta_sketch_agg("employee_id", SKETCH_LOG2_ENTRIES))
+    return tc.groupBy("project_id", "week_ending").agg(
         F.sum(F.col("regular_hours") + F.col("overtime_hours")).alias("hours"),
-        F.approx_count_distinct("employee_id", RSD).alias("__est"))
-    small = approx.where(F.col("__est") < SMALL_GROUP).select(*keys)
-    exact = (tc.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("employee_id").alias("__exact")))
-    out = approx.join(exact, keys, "left")
-    return out.select(*keys, "hours",
-                      F.coalesce(F.col("__exact"), F.col("__est")).cast("bigint").alias("approx_workers"))
+        F.coalesce(workers, F.lit(0)).cast("bigint").alias("approx_workers"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import date_key, week_ending
 from jobledger.operators.keys import dense_keys
-from jobledger.operators.lookup import broadcast_if_small
 from jobledger.params import Params
 
 
@@ -58,7 +57,7 @@ def dim_vendor(stg_purchase_orders: DataFrame, stg_ap_invoices: DataFrame) -> Da
 
 def dim_project(stg_projects: DataFrame, stg_budget_lines: DataFrame, dim_emp: DataFrame) -> DataFrame:
     bid_cost = stg_budget_lines.groupBy("project_id").agg(F.sum("original_budget").alias("original_budget_cost"))
-    emp = broadcast_if_small(dim_emp.groupBy(F.col("employee_id").alias("__pm_id"))
+    emp = (dim_emp.groupBy(F.col("employee_id").alias("__pm_id"))
                              .agg(F.min("employee_key").alias("pm_employee_key")))
     proj = (stg_projects.join(bid_cost, "project_id", "left")
             .join(emp, F.col("pm_employee_id") == F.col("__pm_id"), "left"))
@@ -71,17 +70,17 @@ def dim_project(stg_projects: DataFrame, stg_budget_lines: DataFrame, dim_emp: D
 
 
 def _project_key(df: DataFrame, dim_proj: DataFrame, how: str = "inner") -> DataFrame:
-    d = broadcast_if_small(dim_proj.select(F.col("project_id").alias("__pid"), "project_key"))
+    d = dim_proj.select(F.col("project_id").alias("__pid"), "project_key")
     return df.join(d, F.col("project_id") == F.col("__pid"), how).drop("__pid")
 
 
 def _code_key(df: DataFrame, dim_code: DataFrame) -> DataFrame:
-    d = broadcast_if_small(dim_code.select(F.col("cost_code").alias("__code"), "cost_code_key"))
+    d = dim_code.select(F.col("cost_code").alias("__code"), "cost_code_key")
     return df.join(d, F.col("cost_code") == F.col("__code"), "inner").drop("__code")
 
 
 def _vendor_key(df: DataFrame, dim_vend: DataFrame) -> DataFrame:
-    d = broadcast_if_small(dim_vend.select(F.col("vendor_name").alias("__vname"), "vendor_key"))
+    d = dim_vend.select(F.col("vendor_name").alias("__vname"), "vendor_key")
     return df.join(d, F.col("vendor_std") == F.col("__vname"), "inner").drop("__vname")
 
 
@@ -120,7 +119,7 @@ def fact_change_order(stg_cos: DataFrame, dim_proj: DataFrame, p: Params) -> Dat
 
 def fact_safety(stg_incidents: DataFrame, dim_proj: DataFrame, dim_emp: DataFrame, p: Params) -> DataFrame:
     df = _project_key(stg_incidents.where(_in_calendar("incident_date", p)), dim_proj)
-    emp = broadcast_if_small(dim_emp.groupBy(F.col("employee_id").alias("__eid"))
+    emp = (dim_emp.groupBy(F.col("employee_id").alias("__eid"))
                              .agg(F.min("employee_key").alias("employee_key")))
     df = df.join(emp, F.col("employee_id") == F.col("__eid"), "left")
     return df.select("project_key", date_key("incident_date").alias("date_key"), "employee_key", "incident_id",

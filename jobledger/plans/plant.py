@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.cleaning import clean_text, parse_amount, parse_date, parse_decimal, parse_int
-from jobledger.operators.lookup import broadcast_if_small, flag_exists
+from jobledger.operators.lookup import flag_exists
 from jobledger.operators.quarantine import RAW, REASON, first_reason, raw_row
 from jobledger.plans.staging import Classified, standardise_vendor
 from jobledger.sources.raw import columns_of
@@ -67,7 +67,7 @@ def stage_inventory_items(raw: DataFrame, vendor_map: DataFrame) -> Classified:
 
 
 def _usage_with_units(usage: DataFrame, equipment: DataFrame) -> DataFrame:
-    units = broadcast_if_small(equipment.select("equipment_id", "equipment_name", "category", "ownership",
+    units = (equipment.select("equipment_id", "equipment_name", "category", "ownership",
                                                 "daily_rate").dropDuplicates(["equipment_id"]))
     return usage.join(units, "equipment_id")
 

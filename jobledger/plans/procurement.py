@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import key_to_date
-from jobledger.operators.lookup import broadcast_if_small
 from jobledger.params import Params
 
 OPEN_STATUSES = ["Ordered", "Shipped", "Partially Received"]
@@ -33,9 +32,9 @@ def po_line_status(f_po: DataFrame, f_receipt: DataFrame, f_ap: DataFrame, dim_p
     invoices = f_ap.groupBy("po_line_id").agg(
         F.count(F.lit(1)).alias("invoice_count"), F.sum("amount").alias("invoiced_amount"),
         F.sum(F.when(F.col("status") == "On Hold", F.col("amount"))).alias("on_hold_amount"))
-    df = (f_po.join(broadcast_if_small(dim_proj.select("project_key", "project_id")), "project_key")
-          .join(broadcast_if_small(dim_vend.select("vendor_key", "vendor_name")), "vendor_key")
-          .join(broadcast_if_small(dim_code.select("cost_code_key", "cost_code")), "cost_code_key")
+    df = (f_po.join(dim_proj.select("project_key", "project_id"), "project_key")
+          .join(dim_vend.select("vendor_key", "vendor_name"), "vendor_key")
+          .join(dim_code.select("cost_code_key", "cost_code"), "cost_code_key")
           .join(receipts, "po_line_id", "left").join(invoices, "po_line_id", "left"))
     z = F.lit(0).cast("decimal(28,2)")
     df = df.select(

@@ -259,7 +259,7 @@ def raw_profile(w) -> DataFrame:
     raw_emp_ids = r["employees"].select("employee_id")
 
     def orphans(df, col, parent, pcol):
-        t = df.select(F.trim(F.col(col)).alias("__k"))
+        t = df.select(F.trim(F.col(col)).alias("__k")).where("__k is not null")
         return count_checks(flag_exists(t, "__k", parent, pcol, "__f"), [("RAW-009", INFO, ~F.col("__f"))])
 
     costs = count_checks(r["actual_costs"], [
@@ -386,7 +386,7 @@ def latest_check_run(log: DataFrame) -> DataFrame:
 
 def enforce(results: DataFrame) -> DataFrame:
     """Raises GateFailed when any critical check failed; returns the results otherwise."""
-    failed = results.where(F.col("status") == "FAIL").select("check_id").limit(20).collect()
+    failed = results.where(F.col("status") == "FAIL").select("check_id").collect()
     if failed:
         raise GateFailed("critical checks failed: " + ", ".join(r.check_id for r in failed))
     return results

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.calendar import date_key, key_to_date
-from jobledger.operators.lookup import broadcast_if_small
 from jobledger.params import Params
 
 RATE_BASE_HOURS = 200000
@@ -76,13 +75,13 @@ def safety_by_bu(by_project: DataFrame) -> DataFrame:
 def safety_by_cause(f_safety: DataFrame, dim_proj: DataFrame) -> DataFrame:
     counts = f_safety.groupBy("project_key", "cause_category", "incident_type").agg(
         F.count(F.lit(1)).alias("incidents"))
-    df = counts.join(broadcast_if_small(dim_proj.select("project_key", "project_id", "business_unit")),
+    df = counts.join(dim_proj.select("project_key", "project_id", "business_unit"),
                      "project_key")
     return (df.groupBy("business_unit", "project_id", "cause_category", "incident_type")
             .agg(F.sum("incidents").cast("bigint").alias("incidents")))
 
 
 def safety_detail(f_safety: DataFrame, dim_proj: DataFrame) -> DataFrame:
-    df = f_safety.join(broadcast_if_small(dim_proj.select("project_key", "project_id")), "project_key")
+    df = f_safety.join(dim_proj.select("project_key", "project_id"), "project_key")
     return df.select("project_id", "incident_id", key_to_date("date_key").alias("incident_date"),
                      "incident_type", "cause_category", "severity", "recordable_flag", "days_away")

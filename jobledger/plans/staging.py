@@ -27,7 +27,7 @@ from jobledger.functions.cleaning import (
     vendor_match_key,
 )
 from jobledger.operators.dedupe import keep_first
-from jobledger.operators.lookup import broadcast_if_small, flag_exists
+from jobledger.operators.lookup import flag_exists
 from jobledger.operators.quarantine import RAW, REASON, first_reason, keep_raw_of_rejects, raw_row, to_quarantine
 from jobledger.params import Params
 from jobledger.sources.raw import RAW_COLUMNS, columns_of
@@ -98,7 +98,7 @@ def vendor_canonical_map(raw_sources: list[DataFrame]) -> DataFrame:
 def standardise_vendor(df: DataFrame, raw_col: str, vendor_map: DataFrame,
                        out_col: str = "vendor_std") -> DataFrame:
     """Adds `out_col`: the map's canonical name for the spelling in `raw_col`, else that spelling."""
-    vm = broadcast_if_small(vendor_map.select(F.col("raw_name").alias("__vm_raw"),
+    vm = (vendor_map.select(F.col("raw_name").alias("__vm_raw"),
                                               F.col("vendor_std").alias("__vm_std")))
     return (df.join(vm, F.col(raw_col) == F.col("__vm_raw"), "left")
             .withColumn(out_col, F.coalesce(F.col("__vm_std"), F.col(raw_col)))

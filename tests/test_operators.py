@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobledger.operators.dedupe import keep_first
-from jobledger.operators.keys import _distributed_keys, dense_keys, rank_desc
+from jobledger.operators.keys import dense_keys, rank_desc
 from jobledger.operators.quarantine import RAW
 
 
@@ -33,19 +33,18 @@ def test_keep_first_order_ties_use_other_columns(spark):
     assert [r.v for r in dups.collect()] == [9]
 
 
-def test_distributed_keys_match_window(spark):
-    df = spark.createDataFrame([(f"P{i % 97:03d}", i) for i in range(500)], "pid string, n int")
-    small = dense_keys(df, ["pid", "n"], "key").select("pid", "n", "key")
-    big = _distributed_keys(df.repartition(5), ["pid", "n"], "key", 4).select("pid", "n", "key")
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
-    assert sorted(r.key for r in big.collect()) == list(range(1, 501))
+def test_dense_keys_follow_the_order(spark):
+    df = spark.createDataFrame([(f"P{i % 97:03d}", i) for i in range(500)], "pid string, n int").repartition(5)
+    expect = {(r.pid, r.n): i + 1 for i, r in enumerate(sorted(df.collect()))}
+    assert {(r.pid, r.n): r.key for r in dense_keys(df, ["pid", "n"], "key").collect()} == expect
+    assert dense_keys(df.limit(0), ["pid", "n"], "key").count() == 0
 
 
-def test_rank_desc_distributed_matches_window(spark):
+def test_rank_desc_matches_window(spark):
     vals = [(f"P{i}", float(v) if v is not None else None)
             for i, v in enumerate([5, 3, 5, None, 1, 3, 9, None, 0])]
     df = spark.createDataFrame(vals, "pid string, fade double")
     expect = {r.pid: r.r for r in df.withColumn("r", F.rank().over(Window.orderBy(F.col("fade").desc_nulls_last())))
               .collect()}
-    got = {r.pid: r.fade_rank for r in rank_desc(df, "fade", "fade_rank", force_distributed=True).collect()}
+    got = {r.pid: r.fade_rank for r in rank_desc(df, "fade", "fade_rank").collect()}
     assert got == expect
