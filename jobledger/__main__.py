@@ -27,7 +27,7 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
     spark = build_session(args.master, checkpoint_dir=os.path.join(args.out, "_checkpoints"))
     w = Warehouse.from_path(spark, args.source)
-    store = LayerStore(spark, args.out, run_name="current")
+    store = LayerStore(spark, args.out, name="current")
     pipeline.load_raw_layer(w, store).show(truncate=False)
     pipeline.staging_run(w, store).show(truncate=False)
     pipeline.warehouse_build(w, store).show(50, truncate=False)
@@ -37,7 +37,7 @@ def main(argv=None) -> int:
     if args.strict:
         quality.enforce(results)
     pipeline.weekly_flagged_jobs(w, store).show(20, truncate=False)
-    pipeline.dashboard_feed_export(w, os.path.join(store.root, "feeds")).show(50, truncate=False)
+    pipeline.dashboard_feed_export(w, store).show(50, truncate=False)
     return 0
 
 

@@ -5,16 +5,15 @@ rows or columns; a Business Unit Lead sees the projects of their unit; a
 Project Manager sees their own projects. This is a filter for dashboards, not
 a security boundary: access control belongs to the storage layer.
 
-Visibility is a relation from sign-ins to projects built by equi-joins on
-business unit (and manager name), so scoping every sign-in at once is one
-join, never a product of sign-ins and projects.
+Sign-ins with the same rights share one view, so rows never multiply with the
+number of people.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
@@ -23,7 +22,6 @@ from jobledger.plans.summary import Feeds, kpis_from_feeds
 EXECUTIVE, FINANCE, BU_LEAD, PM = "Executive", "Finance", "Business Unit Lead", "Project Manager"
 SAFETY_COLUMNS = ["hours_all", "incidents_all", "recordables_all", "trir_all", "hours_12m", "incidents_12m",
                   "recordables_12m", "trir_12m", "peak_incidents_in_window", "peak_window_start", "safety_cluster"]
-LOGIN = ["role", "login_business_unit", "login_name"]
 
 
 @dataclass(frozen=True)
@@ -42,20 +40,6 @@ def role_directory(dim_proj: DataFrame, dim_emp: DataFrame) -> DataFrame:
     return pms.unionByName(leads).distinct()
 
 
-def visible_projects(directory: DataFrame, summary: DataFrame) -> DataFrame:
-    """(role, login_business_unit, login_name, project_id) for every Lead and Manager sign-in."""
-    projects = summary.select("project_id", "business_unit", "project_manager")
-    logins = directory.select("role", F.col("business_unit").alias("login_business_unit"),
-                              F.col("full_name").alias("login_name"))
-    pm = logins.where(F.col("role") == PM).join(
-        projects, (F.col("login_business_unit") == F.col("business_unit"))
-        & (F.col("login_name") == F.col("project_manager")))
-    lead = logins.where(F.col("role") == BU_LEAD).join(
-        projects, F.col("login_business_unit") == F.col("business_unit"))
-    cols = [*LOGIN, "project_id"]
-    return pm.select(*cols).unionByName(lead.select(*cols))
-
-
 def scope_rows(df: DataFrame, role: Role, summary: DataFrame, safety_feed: bool = False) -> DataFrame:
     """The rows of a feed (keyed by project_id) and its columns that `role` may see."""
     if role.kind == EXECUTIVE:
@@ -71,22 +55,47 @@ def scope_rows(df: DataFrame, role: Role, summary: DataFrame, safety_feed: bool
 
 
 def scope_for_role(directory: DataFrame, summary: DataFrame) -> DataFrame:
-    """The project summary as each Lead and Manager sign-in sees it, one row per sign-in and project."""
-    vis = visible_projects(directory, summary)
-    return vis.join(summary, "project_id").select(*LOGIN, *summary.columns)
+    """The project summary as each role sees it: one row per view and project.
+
+    Executives see everything, Finance every project with empty safety columns. All leads of a business
+    unit share one view, named by the unit; a manager's view also has a name.
+    """
+    none = F.lit(None).cast("string")
+    units = directory.where(F.col("role") == BU_LEAD).select("business_unit").distinct()
+    managers = directory.where(F.col("role") == PM).select(
+        "business_unit", F.col("full_name").alias("project_manager")).distinct()
 
+    def view(df: DataFrame, role: str, unit: Column = none, name: Column = none) -> DataFrame:
+        return df.select(F.lit(role).alias("role"), unit.alias("login_business_unit"), name.alias("login_name"),
+                         *summary.columns)
 
-def scoped_feeds(f: Feeds, vis: DataFrame) -> Feeds:
-    def tag(df: DataFrame) -> DataFrame:
-        return df.join(vis, "project_id")
-    return Feeds(tag(f.summary), tag(f.po_lines), tag(f.match_exceptions), tag(f.ap_items), tag(f.ar_items))
+    hidden = summary.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in SAFETY_COLUMNS
+                              else F.col(f.name) for f in summary.schema.fields])
+    unit, name = F.col("business_unit"), F.col("project_manager")
+    return (view(summary, EXECUTIVE).unionByName(view(hidden, FINANCE))
+            .unionByName(view(summary.join(units, "business_unit", "left_semi"), BU_LEAD, unit))
+            .unionByName(view(summary.join(managers, ["business_unit", "project_manager"], "left_semi"), PM, unit, name)))
 
 
 def scoped_kpis(f: Feeds, directory: DataFrame, p: Params) -> DataFrame:
-    """KPIs recomputed per sign-in from its visible rows, plus the Executive row (all rows)."""
-    exec_row = kpis_from_feeds(f, p).select(F.lit(EXECUTIVE).alias("role"),
-                                            F.lit(None).cast("string").alias("login_business_unit"),
-                                            F.lit(None).cast("string").alias("login_name"), "*")
-    vis = visible_projects(directory, f.summary)
-    per_login = kpis_from_feeds(scoped_feeds(f, vis), p, LOGIN)
-    return exec_row.unionByName(per_login.select(*exec_row.columns))
+    """KPIs recomputed for each sign-in from its visible rows, plus the Executive row (all rows).
+
+    The figures are computed once per business unit and once per manager; sign-ins only meet the results.
+    """
+    owners = f.summary.select("project_id", "business_unit", "project_manager")
+
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.drop("business_unit", "project_manager").join(owners, "project_id")
+
+    tags = Feeds(f.summary, *map(tagged, (f.po_lines, f.match_exceptions, f.ap_items, f.ar_items)))
+    everyone = kpis_from_feeds(f, p)
+    logins = directory.withColumnRenamed("full_name", "project_manager")
+    leads = logins.where(F.col("role") == BU_LEAD).join(kpis_from_feeds(tags, p, ["business_unit"]), "business_unit")
+    managers = logins.where(F.col("role") == PM).join(
+        kpis_from_feeds(tags, p, ["business_unit", "project_manager"]), ["business_unit", "project_manager"])
+    none = F.lit(None).cast("string")
+    out = everyone.select(F.lit(EXECUTIVE).alias("role"), none.alias("login_business_unit"), none.alias("login_name"), "*")
+    for part in (leads, managers):
+        out = out.unionByName(part.select("role", F.col("business_unit").alias("login_business_unit"),
+                                          F.col("project_manager").alias("login_name"), *everyone.columns))
+    return out

@@ -155,9 +155,9 @@ def _s_curve(u: F.Column) -> F.Column:
 
 
 def _monthly_cost(f_cost: DataFrame, dim_proj: DataFrame) -> DataFrame:
-    """Cost per project and posting date, summed before meeting the month spine."""
-    return (f_cost.groupBy("project_key", "date_key").agg(F.sum("actual_cost").alias("__amt"))
-            .withColumn("__d", key_to_date("date_key")))
+    """Cost per project and month of posting, summed before meeting the month spine."""
+    return (f_cost.groupBy("project_key", F.last_day(key_to_date("date_key")).alias("month_end"))
+            .agg(F.sum("actual_cost").alias("__amt")))
 
 
 def project_cost_curve(progress: DataFrame, dim_proj: DataFrame, f_cost: DataFrame, p: Params) -> DataFrame:
@@ -177,9 +177,7 @@ def project_cost_curve(progress: DataFrame, dim_proj: DataFrame, f_cost: DataFra
     spine = spine.withColumn("__u", F.col("month_number") / F.col("__n")).withColumn(
         "__s0", _s_curve(n_before / F.col("__n")))
     monthly = _monthly_cost(f_cost, dim_proj)
-    # Postings count in the month whose month-end equals their period.
-    posted = monthly.select("project_key", F.col("__d").alias("month_end"), "__amt")
-    df = spine.join(posted, ["project_key", "month_end"], "left")
+    df = spine.join(monthly, ["project_key", "month_end"], "left")
     run = Window.partitionBy("project_key").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     cum = F.sum(F.coalesce(F.col("__amt"), F.lit(0).cast("decimal(28,2)"))).over(run)
     df = df.withColumn("__cum", cum)
@@ -208,11 +206,9 @@ def project_billing_curve(wip: DataFrame, progress: DataFrame, dim_proj: DataFra
             .where(F.col("start_date").isNotNull() & F.col("planned_end_date").isNotNull()))
     end = F.least(F.col("planned_end_date"), as_of)
     spine = proj.select("*", F.explode(month_ends(F.col("start_date"), end)).alias("month_end"))
-    cost = _monthly_cost(f_cost, dim_proj).select("project_key", F.col("__d").alias("month_end"),
-                                                 F.col("__amt").alias("__cost"))
-    bill = (f_billing.groupBy("project_key", "date_key").agg(F.sum("gross_billed").alias("__bill"))
-            .select("project_key", key_to_date("date_key").alias("month_end"),
-                    "__bill"))
+    cost = _monthly_cost(f_cost, dim_proj).withColumnRenamed("__amt", "__cost")
+    bill = (f_billing.groupBy("project_key", F.last_day(key_to_date("date_key")).alias("month_end"))
+            .agg(F.sum("gross_billed").alias("__bill")))
     df = spine.join(cost, ["project_key", "month_end"], "left").join(bill, ["project_key", "month_end"], "left")
     run = Window.partitionBy("project_key").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     cost_cum = F.sum(F.coalesce(F.col("__cost"), F.lit(0).cast("decimal(28,2)"))).over(run)

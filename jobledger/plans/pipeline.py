@@ -1,8 +1,7 @@
 """Batch jobs that write layers: staging, the star schema, the quality gate,
 dashboard feeds and the weekly alert tables.
 
-Each job writes whole tables (replacing the previous copy) into a LayerStore
-folder and returns a small DataFrame describing what it wrote. Row counts are
+Each job replaces whole tables in a LayerStore folder and returns a small DataFrame describing what it wrote. Row counts are
 computed from the written tables, so they describe what readers will see.
 """
 
@@ -18,11 +17,11 @@ from pyspark.sql import types as T
 from jobledger.operators.checks import union_all
 from jobledger.plans import quality
 from jobledger.plans.alerts import all_flags, rank_flagged
-from jobledger.plans.warehouse import REJECTING, Warehouse
+from jobledger.plans.warehouse import PASS_THROUGH, REJECTING, Warehouse
 from jobledger.sources.layers import LayerStore
 from jobledger.sources.raw import RAW_COLUMNS
 
-STAGED_TABLES = ["cost_codes", "employees", "projects", "budget_lines", *REJECTING]
+STAGED_TABLES = [*PASS_THROUGH, *REJECTING]
 
 
 class RunFailed(RuntimeError):
@@ -57,7 +56,7 @@ def staging_run(w: Warehouse, store: LayerStore) -> DataFrame:
     staged = {}
     for t in STAGED_TABLES:
         staged[t] = store.write(w.staged(t), "staging", t)
-    rejects = store.write(w.quarantine, "staging", "rejects")
+    rejects = write_quarantine(w, store)
     rej_counts = rejects.groupBy("source_table").agg(F.count(F.lit(1)).alias("rejected_rows"))
     parts = []
     for t in REJECTING:
@@ -130,15 +129,26 @@ def quality_gate(w: Warehouse, store: LayerStore, run_id: str | None = None) ->
     pipeline runner raises quality.GateFailed in that case.
     """
     rid = run_id or uuid.uuid4().hex[:12]
-    store.write(quality.gate_run(w, rid), "ops", "dq_results", mode="append")
+    for results in quality.gate_run(w, rid):
+        store.append(results.coalesce(1), "ops", "check_log")
     # Read this run back from the log, so the checks are evaluated once.
-    this_run = store.read("ops", "dq_results").where(F.col("run_id") == rid)
+    this_run = check_log(store).where(F.col("run_id") == rid)
     failed = this_run.agg(F.count_if(F.col("status") == "FAIL").alias("__failed"))
     return this_run.crossJoin(failed).withColumn("publishable", F.col("__failed") == 0).drop("__failed")
 
 
 def check_log(store: LayerStore) -> DataFrame:
-    return store.read("ops", "dq_results")
+    return store.log("ops", "check_log")
+
+
+def write_quarantine(w: Warehouse, store: LayerStore) -> DataFrame:
+    """Writes the quarantine table of all rejected rows and returns it."""
+    return store.write(w.quarantine, "staging", "rejects")
+
+
+def reject_summary(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows by export and reason."""
+    return quarantine.groupBy("source_table", "reject_reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
 
 
 # ---------------------------------------------------------------- dashboard feeds
@@ -153,7 +163,7 @@ FEEDS = {
     "vendor_scorecard": ["vendor_name"], "long_lead_watch": ["project_id", "po_line_id"],
     "three_way_match_exceptions": ["exception_type", "po_line_id"], "ap_open_items": ["project_id", "reference_id"],
     "ar_open_items": ["project_id", "billing_id"], "aging_summary": ["ledger", "aging_bucket"],
-    "retainage_receivable": ["project_id"], "role_directory": ["role", "business_unit", "full_name"],
+    "retainage_receivable": ["project_id"], "backlog_active_jobs": ["reference_id"], "role_directory": ["role", "business_unit", "full_name"],
     "rank_flagged": ["alert_rank"], "watch_items": ["item_type", "subject"],
 }
 
@@ -173,11 +183,18 @@ def feed_columns(df: DataFrame) -> list:
     return out
 
 
-def dashboard_feed_export(w: Warehouse, out_dir: str) -> DataFrame:
-    """Writes each feed as JSON lines under out_dir/<feed>; returns (feed, rows, path)."""
-    parts = []
-    for name, keys in FEEDS.items():
-        df = getattr(w, name)
+def dashboard_feed_export(w: Warehouse, store: LayerStore) -> DataFrame:
+    """Writes each feed as JSON lines under feeds/<feed> of the store; returns (feed, rows, path).
+
+    Besides the metric tables there are feeds of the run itself: check results, staged against
+    raw rows, and the reasons of rejected rows.
+    """
+    parts, out_dir = [], store.path("feeds", "")
+    run_feeds = {"check_results": (quality_gate(w, store), ["check_id"]),
+                 "staging_audit": (quality.staging_counts(w), ["source_table"]),
+                 "reject_summary": (reject_summary(w.quarantine), ["source_table", "reject_reason"])}
+    feeds = {name: (getattr(w, name), keys) for name, keys in FEEDS.items()} | run_feeds
+    for name, (df, keys) in feeds.items():
         formatted = df.select(*feed_columns(df))
         if keys:
             formatted = formatted.orderBy(*keys)

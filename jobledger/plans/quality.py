@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from jobledger.functions.cleaning import blank_to_null, parse_amount, parse_date
 from jobledger.operators.checks import CRITICAL, INFO, WARN, count_checks, scalar_checks, union_all, with_status
 from jobledger.operators.lookup import flag_exists
+from jobledger.plans.procurement import OPEN_STATUSES
+from jobledger.plans.warehouse import PASS_THROUGH, REJECTING
 
 BUSINESS_UNITS = ["Building", "Heavy Civil", "Manufacturing"]
 PROJECT_STATUSES = ["Active", "Completed"]
@@ -225,6 +228,90 @@ def check_metric_reconciliation(w) -> DataFrame:
                         scalar_checks(met8, [("MET-008", CRITICAL, F.col("v"))])])
 
 
+def staging_counts(w) -> DataFrame:
+    """Raw, staged and rejected rows of every export."""
+    parts = [w.raw[t].agg(F.count(F.lit(1)).alias("raw_rows")).crossJoin(
+        w.staged(t).agg(F.count(F.lit(1)).alias("staged_rows"))).select(F.lit(t).alias("source_table"), "*")
+        for t in [*PASS_THROUGH, *REJECTING]]
+    rejected = w.quarantine.groupBy("source_table").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return union_all(parts).join(rejected, "source_table", "left").fillna(0, ["rejected_rows"])
+
+
+def _agree(cid: str, left: DataFrame, left_expr, right: DataFrame, right_expr) -> DataFrame:
+    """A critical check that two totals are the same to the cent."""
+    both = _sum(left, left_expr).withColumnRenamed("v", "a").crossJoin(
+        _sum(right, right_expr).withColumnRenamed("v", "b"))
+    return scalar_checks(both, [(cid, CRITICAL, F.when(F.abs(F.col("a") - F.col("b")) <= 0.01, 0).otherwise(1))])
+
+
+def check_staging_reconciliation(w) -> DataFrame:
+    """No raw row and no raw amount is lost: each is staged or rejected."""
+    t = F.col("source_table")
+    cid = (F.when(t == "actual_costs", "STG-060").when(t == "billings", "STG-061")
+           .when(t.isin(PASS_THROUGH), "STG-063").otherwise("STG-062"))
+    rows = staging_counts(w).select(
+        cid.alias("check_id"), F.lit(CRITICAL).alias("severity"),
+        F.abs(F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows")).alias("violations"))
+
+    def amounts(check: str, table: str, column: str) -> DataFrame:
+        rejects = w.quarantine.where(t == table).select(F.get_json_object("raw_row_json", f"$.{column}").alias(column))
+        kept = w.staged(table).select(F.col(column).cast("decimal(38,2)").alias("x"))
+        accounted = kept.unionByName(rejects.select(parse_amount(column).cast("decimal(38,2)").alias("x")))
+        return _agree(check, w.raw[table], parse_amount(column), accounted, F.col("x"))
+
+    return with_status([rows, amounts("STG-064", "actual_costs", "amount"), amounts("STG-065", "billings", "gross_billed")])
+
+
+def check_mart_reconciliation(w) -> DataFrame:
+    """Facts hold the rows and amounts of the staged tables."""
+    failed = F.when(F.col("status") == "PASS", 0).otherwise(1).cast("bigint").alias("violations")
+    measure = F.col("measure")
+    cid = (F.when(measure == "cost_staged_fact", "MRT-011").when(measure == "billing_staged_fact", "MRT-013")
+           .when(measure == "hours_staged_fact", "MRT-014").when(measure == "budget_staged_fact", "MRT-015")
+           .otherwise("MRT-012"))
+    return with_status([
+        reconcile_rows(w).select(F.lit("MRT-010").alias("check_id"), F.lit(CRITICAL).alias("severity"), failed),
+        reconcile_amounts(w).select(cid.alias("check_id"), F.lit(CRITICAL).alias("severity"), failed)])
+
+
+def check_procurement(w) -> DataFrame:
+    """Purchase lines, receipts and invoices have keys of their own and belong to a purchase line."""
+    lines = w.fact_purchase_order
+
+    def strays(cid: str, child: DataFrame) -> DataFrame:
+        known = flag_exists(child.select("po_line_id"), "po_line_id", lines, "po_line_id", "__line")
+        return count_checks(known, [(cid, CRITICAL, F.col("po_line_id").isNotNull() & ~F.col("__line"))])
+
+    return with_status([
+        _dup(lines, "MRT-050", "po_line_id"), _dup(w.fact_receipt, "MRT-050", "receipt_id"),
+        _dup(w.fact_ap_invoice, "MRT-050", "invoice_id"),
+        strays("MRT-051", w.fact_receipt), strays("MRT-052", w.fact_ap_invoice),
+        count_checks(lines, [("MRT-054", CRITICAL, _any_null("project_key", "cost_code_key", "vendor_key"))]),
+        count_checks(w.fact_ap_invoice, [("MRT-054", CRITICAL, _any_null("project_key", "vendor_key"))]),
+    ])
+
+
+def check_metric_totals(w) -> DataFrame:
+    """Metric tables add up to the tables below them, and the summary has one row for each project."""
+    summary, wip, status = w.project_summary, w.project_wip, F.col("status")
+    unearned = F.col("revised_contract_value").cast("double") - F.col("earned_revenue")
+    rows = summary.agg(F.count(F.lit(1)).alias("a")).crossJoin(w.dim_project.agg(F.count(F.lit(1)).alias("b")))
+    open_items = w.ap_open_items.select(F.col("amount_open").cast("decimal(38,2)")).unionByName(
+        w.ar_open_items.select(F.col("amount_open").cast("decimal(38,2)")))
+    return with_status([
+        scalar_checks(rows, [("MET-002", CRITICAL, F.abs(F.col("a") - F.col("b")))]),
+        _dup(summary, "MET-024", "project_id"),
+        _agree("MET-003", w.backlog_active_jobs, F.col("backlog_amount"), wip,
+               F.when((status == "Active") & (unearned > 0), unearned)),
+        _agree("MET-005", w.change_order_exposure, F.col("pending_co_revenue") + F.col("approved_co_revenue"),
+               w.fact_change_order, F.when(status.isin("Pending", "Approved"), F.col("amount"))),
+        _agree("MET-020", w.project_procurement, F.col("open_order_value"), w.fact_purchase_order,
+               F.when(status.isin(*OPEN_STATUSES), F.col("ordered_amount"))),
+        _agree("MET-021", w.project_procurement, F.col("po_received_value"), w.fact_receipt, F.col("received_amount")),
+        _agree("MET-022", w.aging_summary, F.col("amount_open"), open_items, F.col("amount_open")),
+    ])
+
+
 def business_exceptions(w) -> DataFrame:
     """Operational exception counts; RFI, inventory and dispute counts join when those exports exist."""
     s = w.po_line_status
@@ -291,16 +378,6 @@ def raw_profile(w) -> DataFrame:
     ])
 
 
-def all_checks(w) -> DataFrame:
-    """Every check of the gate, one row each."""
-    return union_all([
-        check_not_empty(w), raw_profile(w), check_unique_keys(w), check_vendor_map(w), check_references(w),
-        check_required(w), check_range(w), check_domain(w), check_consistency(w), check_rejects_complete(w),
-        check_mart_keys(w), check_mart_references(w), calendar_contiguity(w), forbidden_columns(w),
-        cost_freshness_check(w), check_metric_logic(w), check_metric_reconciliation(w), business_exceptions(w),
-    ])
-
-
 # ---------------------------------------------------------------- reconciliations and freshness
 
 def reconcile_rows(w) -> DataFrame:
@@ -365,16 +442,28 @@ def cost_freshness_check(w) -> DataFrame:
 
 # ---------------------------------------------------------------- the gate and its log
 
+CHECK_GROUPS = [
+    check_not_empty, raw_profile, check_unique_keys, check_vendor_map, check_references, check_required, check_range,
+    check_domain, check_consistency, check_rejects_complete, check_staging_reconciliation, check_mart_keys,
+    check_mart_references, calendar_contiguity, forbidden_columns, check_mart_reconciliation, check_procurement,
+    cost_freshness_check, check_metric_logic, check_metric_reconciliation, check_metric_totals, business_exceptions,
+]
+
+
 class GateFailed(RuntimeError):
     """A critical check failed, so the run must not publish."""
 
 
-def gate_run(w, run_id: str | None = None, run_at: dt.datetime | None = None) -> DataFrame:
-    """Every check stamped with one run id and time, ready to append to the check log."""
+def gate_run(w, run_id: str | None = None, run_at: dt.datetime | None = None) -> Iterator[DataFrame]:
+    """The results of each group of checks, stamped with one run id and time, ready to append to the check log.
+
+    Groups are jobs of their own: one plan of all checks would take Spark longer to plan than to run.
+    """
     rid = run_id or uuid.uuid4().hex[:12]
-    at = run_at or w.p.run_at
-    return all_checks(w).select(F.lit(rid).alias("run_id"), F.lit(at).cast("timestamp").alias("run_at"),
-                                "check_id", "severity", "violations", "status")
+    at = run_at or dt.datetime.now(dt.timezone.utc)
+    for group in CHECK_GROUPS:
+        yield group(w).select(F.lit(rid).alias("run_id"), F.lit(at).cast("timestamp").alias("run_at"),
+                              "check_id", "severity", "violations", "status")
 
 
 def latest_check_run(log: DataFrame) -> DataFrame:

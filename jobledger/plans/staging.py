@@ -30,6 +30,7 @@ from jobledger.operators.dedupe import keep_first
 from jobledger.operators.lookup import flag_exists
 from jobledger.operators.quarantine import RAW, REASON, first_reason, keep_raw_of_rejects, raw_row, to_quarantine
 from jobledger.params import Params
+from jobledger.sources.layers import settled
 from jobledger.sources.raw import RAW_COLUMNS, columns_of
 
 
@@ -399,7 +400,11 @@ def stage_ap_invoices(raw: DataFrame, purchase_orders: DataFrame, vendor_map: Da
 
 
 def dedupe_valid(base: DataFrame, keys: list[str], order: list[str], reason_name: str) -> DataFrame:
-    """Rows already rejected pass through; among valid rows one per key is kept."""
+    """Rows already rejected pass through; among valid rows one per key is kept.
+
+    The comparison reads the rows several times, so they are parsed once and written.
+    """
+    base = settled(base)
     rejected = base.where(F.col(REASON).isNotNull())
     valid = base.where(F.col(REASON).isNull())
     kept, dups = keep_first(valid, keys, order)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
@@ -89,6 +89,21 @@ def feeds(w) -> Feeds:
                  w.ar_open_items)
 
 
+def _with_fade_within(s: DataFrame, by: list[str]) -> DataFrame:
+    """Rank and share of each project's margin fade among the active projects of its group."""
+    if not by:
+        return s.withColumns({"__fade_rank": F.col("fade_rank"), "__share_of_fade": F.col("share_of_fade")})
+    dollars = F.col("margin_fade_dollars")
+    fading = s.where((F.col("status") == "Active") & (dollars > 0))
+    totals = fading.groupBy(*by).agg(F.sum(dollars).alias("__total"))
+    # Only the first ranks count, so Spark cuts each group down before it shuffles.
+    top = (fading.select("project_id", *by, dollars)
+           .withColumn("__fade_rank", F.rank().over(Window.partitionBy(*by).orderBy(dollars.desc())))
+           .where(F.col("__fade_rank") <= 3).join(totals, by)
+           .select("project_id", "__fade_rank", (dollars / F.col("__total")).alias("__share_of_fade")))
+    return s.join(top, "project_id", "left")
+
+
 def kpis_from_feeds(f: Feeds, p: Params, by: Sequence[str] = ()) -> DataFrame:
     """Portfolio KPIs: one row, or one row per value of the `by` columns every feed carries.
 
@@ -104,6 +119,7 @@ def kpis_from_feeds(f: Feeds, p: Params, by: Sequence[str] = ()) -> DataFrame:
     def a(c):
         return F.when(active, F.col(c))
 
+    s = _with_fade_within(s, by)
     proj = s.groupBy(*by).agg(
         F.count(F.lit(1)).alias("projects"),
         F.count_if(active).alias("active_projects"),
@@ -114,7 +130,7 @@ def kpis_from_feeds(f: Feeds, p: Params, by: Sequence[str] = ()) -> DataFrame:
         .alias("__bid_profit"),
         F.sum(F.when(active & (F.col("margin_fade_dollars") > 0), F.col("margin_fade_dollars")))
         .alias("total_fade_dollars"),
-        F.sum(F.when(active & (F.col("fade_rank") <= 3), F.coalesce("share_of_fade", F.lit(0.0))))
+        F.sum(F.when(active & (F.col("__fade_rank") <= 3), F.coalesce("__share_of_fade", F.lit(0.0))))
         .alias("top3_share_of_fade"),
         F.count_if(active & (F.col("margin_fade_pts") >= p.fade_alert_pts)).alias("fading_jobs"),
         F.sum(a("billed_to_date")).alias("active_billed_to_date"),

@@ -19,12 +19,15 @@ from jobledger.params import Params
 from jobledger.plans import (access, alerts, cash, field, finance, hours, marts, plant, procurement, safety, sales,
                              staging, subcontracts, summary)
 from jobledger.plans.staging import Classified
-from jobledger.sources.layers import LayerStore
-from jobledger.sources.raw import RAW_COLUMNS, read_raw_tables
+from jobledger.sources.files import stamps
+from jobledger.sources.layers import LayerStore, source_name
+from jobledger.sources.raw import OPTIONAL_COLUMNS, RAW_COLUMNS, read_raw_tables
 
 # Exports that have reject rules, in staging order (parents before children).
 REJECTING = ["actual_costs", "change_orders", "billings", "timecards", "safety_incidents",
              "purchase_orders", "po_receipts", "ap_invoices"]
+# Exports that are staged row by row, without rejects.
+PASS_THROUGH = ["cost_codes", "employees", "projects", "budget_lines"]
 VENDOR_SOURCES = ["actual_costs", "purchase_orders", "ap_invoices"]
 
 
@@ -35,21 +38,11 @@ def _has_checkpoint_dir(spark: SparkSession) -> bool:
         return False
 
 
-def _source_fingerprint(path: str) -> tuple:
+def source_fingerprint(spark: SparkSession, path: str) -> tuple:
     """Names, sizes and modification times of the exports, so a changed export is noticed."""
-    out = []
-    for table in RAW_COLUMNS:
-        for ext in ("parquet", "csv"):
-            p = os.path.join(path, f"{table}.{ext}")
-            if os.path.isdir(p):
-                for root, _, files in os.walk(p):
-                    for f in sorted(files):
-                        st = os.stat(os.path.join(root, f))
-                        out.append((table, f, st.st_size, st.st_mtime_ns))
-            elif os.path.exists(p):
-                st = os.stat(p)
-                out.append((table, ext, st.st_size, st.st_mtime_ns))
-    return tuple(out)
+    exports = [os.path.join(path, f"{table}.{ext}") for table in [*RAW_COLUMNS, *OPTIONAL_COLUMNS]
+               for ext in ("parquet", "csv")]
+    return tuple(stamp for export in exports for stamp in stamps(spark, export))
 
 
 # Warehouses shared within one Spark application, by source folder and its fingerprint.
@@ -94,7 +87,7 @@ class Warehouse:
         Queries run in one application reuse its materialised layers; a change
         to any export's files gives a fresh warehouse.
         """
-        key = (spark.sparkContext.applicationId, os.path.abspath(path), _source_fingerprint(path))
+        key = (spark.sparkContext.applicationId, source_name(path), source_fingerprint(spark, path))
         w = _SHARED.get(key)
         if w is None or w.spark is not spark:
             w = cls.from_path(spark, path)
@@ -201,7 +194,7 @@ class Warehouse:
             for part in parts[1:]:
                 out = out.unionByName(part)
             return out
-        return self._get("quarantine", build)
+        return self._get("quarantine", build, shared=True)
 
     # ------------------------------------------------------------ marts
     @property
@@ -229,46 +222,46 @@ class Warehouse:
     @property
     def fact_budget(self) -> DataFrame:
         return self._get("fact_budget", lambda: marts.fact_budget(self.stg_budget_lines, self.dim_project,
-                                                                  self.dim_cost_code))
+                                                                  self.dim_cost_code), shared=True)
 
     @property
     def fact_cost(self) -> DataFrame:
         return self._get("fact_cost", lambda: marts.fact_cost(self.staged("actual_costs"), self.dim_project,
-                                                              self.dim_cost_code, self.p))
+                                                              self.dim_cost_code, self.p), shared=True)
 
     @property
     def fact_billing(self) -> DataFrame:
         return self._get("fact_billing", lambda: marts.fact_billing(self.staged("billings"), self.dim_project,
-                                                                    self.p))
+                                                                    self.p), shared=True)
 
     @property
     def fact_change_order(self) -> DataFrame:
         return self._get("fact_change_order", lambda: marts.fact_change_order(
-            self.staged("change_orders"), self.dim_project, self.p))
+            self.staged("change_orders"), self.dim_project, self.p), shared=True)
 
     @property
     def fact_safety(self) -> DataFrame:
         return self._get("fact_safety", lambda: marts.fact_safety(self.staged("safety_incidents"),
-                                                                  self.dim_project, self.dim_employee, self.p))
+                                                                  self.dim_project, self.dim_employee, self.p), shared=True)
 
     @property
     def fact_hours(self) -> DataFrame:
         return self._get("fact_hours", lambda: marts.fact_hours(self.staged("timecards"), self.dim_project,
-                                                                self.p))
+                                                                self.p), shared=True)
 
     @property
     def fact_purchase_order(self) -> DataFrame:
         return self._get("fact_purchase_order", lambda: marts.fact_purchase_order(
-            self.staged("purchase_orders"), self.dim_project, self.dim_cost_code, self.dim_vendor))
+            self.staged("purchase_orders"), self.dim_project, self.dim_cost_code, self.dim_vendor), shared=True)
 
     @property
     def fact_receipt(self) -> DataFrame:
-        return self._get("fact_receipt", lambda: marts.fact_receipt(self.staged("po_receipts"), self.p))
+        return self._get("fact_receipt", lambda: marts.fact_receipt(self.staged("po_receipts"), self.p), shared=True)
 
     @property
     def fact_ap_invoice(self) -> DataFrame:
         return self._get("fact_ap_invoice", lambda: marts.fact_ap_invoice(self.staged("ap_invoices"),
-                                                                          self.dim_project, self.dim_vendor))
+                                                                          self.dim_project, self.dim_vendor), shared=True)
 
     MART_TABLES = ["dim_date", "dim_employee", "dim_cost_code", "dim_project", "dim_vendor", "fact_cost",
                    "fact_budget", "fact_billing", "fact_change_order", "fact_safety", "fact_hours",
@@ -283,12 +276,12 @@ class Warehouse:
     @property
     def project_margin(self) -> DataFrame:
         return self._get("project_margin", lambda: finance.project_margin(
-            self.project_cost_progress, self.dim_project, self.fact_change_order))
+            self.project_cost_progress, self.dim_project, self.fact_change_order), shared=True)
 
     @property
     def project_wip(self) -> DataFrame:
         return self._get("project_wip", lambda: finance.project_wip(
-            self.project_margin, self.project_cost_progress, self.dim_project, self.fact_billing, self.p))
+            self.project_margin, self.project_cost_progress, self.dim_project, self.fact_billing, self.p), shared=True)
 
     @property
     def change_order_exposure(self) -> DataFrame:

@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from jobledger.params import Params
 import os
-import uuid
 
 from jobledger.plans import pipeline, quality, value_maps
-from jobledger.sources.layers import LayerStore, scratch_dir
+from jobledger.sources.layers import LayerStore, source_name
 from jobledger.streaming.costs import start_cost_stream, staged_costs
 from jobledger.streaming.timecards import start_timecard_stream, weekly_hours
 from jobledger.plans.warehouse import Warehouse
-from jobledger.sources.raw import raw_load_audit as _raw_load_audit
 
 
 def warehouse(spark: SparkSession, path: str, params: Params | None = None) -> Warehouse:
@@ -168,18 +166,16 @@ stage_ap_invoices = _staged("ap_invoices")
 
 
 def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
-    return warehouse(spark, path).quarantine
+    return pipeline.write_quarantine(warehouse(spark, path), _store(spark, path))
 
 
 def reject_summary(spark: SparkSession, path: str) -> DataFrame:
-    q = warehouse(spark, path).quarantine
-    return (q.groupBy("source_table", "reject_reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    return (pipeline.reject_summary(warehouse(spark, path).quarantine)
             .orderBy(F.col("rejected_rows").desc(), "source_table", "reject_reason"))
 
 
 def raw_load_audit(spark: SparkSession, path: str) -> DataFrame:
-    w = warehouse(spark, path)
-    return _raw_load_audit(spark, w.raw, w.p.run_at)
+    return pipeline.load_raw_layer(warehouse(spark, path), _store(spark, path))
 
 
 # ---------------------------------------------------------------- marts
@@ -282,48 +278,51 @@ def weekly_workers_approx(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs that write layers
-def _store(spark: SparkSession) -> LayerStore:
-    return LayerStore(spark)
+def _store(spark: SparkSession, path: str) -> LayerStore:
+    """The lasting store of the exports at `path`: each run replaces its tables and adds to its logs."""
+    return LayerStore(spark, name=source_name(path))
 
 
 def staging_run(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.staging_run(warehouse(spark, path), _store(spark))
+    return pipeline.staging_run(warehouse(spark, path), _store(spark, path))
 
 
 def warehouse_build(spark: SparkSession, path: str) -> DataFrame:
-    w, store = warehouse(spark, path), _store(spark)
+    w, store = warehouse(spark, path), _store(spark, path)
     pipeline.staging_run(w, store)
-    return pipeline.warehouse_build(w, store)
+    built = pipeline.warehouse_build(w, store)
+    pipeline.write_metrics(w, store)
+    return built
 
 
 def quality_gate(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.quality_gate(warehouse(spark, path), _store(spark))
+    return pipeline.quality_gate(warehouse(spark, path), _store(spark, path))
 
 
 def latest_check_run(spark: SparkSession, path: str) -> DataFrame:
-    w, store = warehouse(spark, path), _store(spark)
+    w, store = warehouse(spark, path), _store(spark, path)
     pipeline.quality_gate(w, store)
     return quality.latest_check_run(pipeline.check_log(store))
 
 
 def dashboard_feed_export(spark: SparkSession, path: str) -> DataFrame:
-    store = _store(spark)
-    return pipeline.dashboard_feed_export(warehouse(spark, path), os.path.join(store.root, "feeds"))
+    return pipeline.dashboard_feed_export(warehouse(spark, path), _store(spark, path))
 
 
 def weekly_flagged_jobs(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.weekly_flagged_jobs(warehouse(spark, path), _store(spark))
+    return pipeline.weekly_flagged_jobs(warehouse(spark, path), _store(spark, path))
 
 
 # ---------------------------------------------------------------- streams
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return os.path.join(scratch_dir(spark), "jobledger", "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+def _stream_root(spark: SparkSession, path: str, name: str) -> str:
+    """A lasting folder for a stream's output and checkpoint, so that the next call resumes it."""
+    return _store(spark, path).path("streams", name)
 
 
 def cost_stream_staging(spark: SparkSession, path: str) -> DataFrame:
     """Stages the job-cost export as a stream to completion and returns the staged postings."""
     w = warehouse(spark, path)
-    root = _stream_root(spark, "costs")
+    root = _stream_root(spark, path, "costs")
     q = start_cost_stream(spark, os.path.join(path, "actual_costs.parquet"), w.stg_projects, w.stg_cost_codes,
                           w.vendor_map, os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
     q.awaitTermination()
@@ -333,7 +332,7 @@ def cost_stream_staging(spark: SparkSession, path: str) -> DataFrame:
 def timecard_stream_weekly_hours(spark: SparkSession, path: str) -> DataFrame:
     """Maintains weekly hours from the timecard export read as a stream; returns the weekly table."""
     w = warehouse(spark, path)
-    root = _stream_root(spark, "timecards")
+    root = _stream_root(spark, path, "timecards")
     q = start_timecard_stream(spark, os.path.join(path, "timecards.parquet"), w.stg_employees, w.stg_projects,
                               os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
     q.awaitTermination()

@@ -8,11 +8,15 @@ passes one; nothing is written to a machine-local path on its own.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.sources.files import exists, names_in
+
 
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir (or the context's checkpoint dir)."""
@@ -24,24 +28,56 @@ def scratch_dir(spark: SparkSession) -> str:
     return str(d)
 
 
+def source_name(path: str) -> str:
+    """A stable folder name for what is derived from the exports at ``path``."""
+    full = path if "://" in path else os.path.abspath(path)
+    return "source-" + hashlib.sha256(full.rstrip("/").encode()).hexdigest()[:16]
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared folder, for a plan that reads them several times."""
+    path = os.path.join(scratch_dir(df.sparkSession), "jobledger", "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class LayerStore:
-    """Writes named tables under one run folder and reads them back.
+    """Named tables in one folder, each replaced as a whole; logs are appended to.
+
+    A replacement is written beside the current build and becomes current when it is complete, so readers
+    never see half a table and a failed write leaves the last good build. Builds that were replaced stay
+    until the storage's own retention removes them, since running jobs may still read them.
 
-    Each write replaces the table of the same name in that folder in full.
+    ``name`` is the folder of the store; without one, the store has a new folder of its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run_name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         self.spark = spark
         base = root or os.path.join(scratch_dir(spark), "jobledger")
-        self.root = os.path.join(base, run_name or f"run-{uuid.uuid4().hex[:12]}")
+        self.root = os.path.join(base, name or f"run-{uuid.uuid4().hex[:12]}")
 
     def path(self, layer: str, name: str) -> str:
         return os.path.join(self.root, layer, name)
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> DataFrame:
-        p = self.path(layer, name)
-        df.write.mode(mode).parquet(p)
-        return self.spark.read.parquet(p)
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replaces a table and returns the written one."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        build = os.path.join(self.path(layer, name), f"build-{stamp}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(build)
+        return self.spark.read.parquet(build)
+
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Adds rows to a log and returns the whole log."""
+        df.write.mode("append").parquet(self.path(layer, name))
+        return self.log(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The newest complete build of a table."""
+        folder = self.path(layer, name)
+        for build in reversed(names_in(self.spark, folder)):
+            if exists(self.spark, os.path.join(folder, build, "_SUCCESS")):
+                return self.spark.read.parquet(os.path.join(folder, build))
+        raise LookupError(f"no complete build of {layer}/{name}")
+
+    def log(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

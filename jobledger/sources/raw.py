@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.sources.files import exists
+
 # Columns of each export, by name. extracted_at is the one non-text column: the
 # extraction stamp kept as a timestamp.
 RAW_COLUMNS: dict[str, list[str]] = {
@@ -75,18 +77,17 @@ def columns_of(table: str) -> list[str]:
     return RAW_COLUMNS.get(table) or OPTIONAL_COLUMNS[table]
 
 
-def _raw_path(root: str, table: str) -> tuple[str, str]:
-    for fmt in ("parquet", "csv"):
-        p = os.path.join(root, f"{table}.{fmt}")
-        if os.path.exists(p):
-            return p, fmt
-    # Remote file systems: let Spark resolve the Parquet path itself.
-    return os.path.join(root, f"{table}.parquet"), "parquet"
+def _raw_path(spark: SparkSession, root: str, table: str) -> tuple[str, str] | None:
+    paths = [(os.path.join(root, f"{table}.{fmt}"), fmt) for fmt in ("parquet", "csv")]
+    return next((found for found in paths if exists(spark, found[0])), None)
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One raw export with its columns in declared order, all text but extracted_at."""
-    path, fmt = _raw_path(root, table)
+    found = _raw_path(spark, root, table)
+    if found is None:
+        raise LookupError(f"export not found: {table} in {root}")
+    path, fmt = found
     if fmt == "csv":
         df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
               .option("inferSchema", False).csv(path))
@@ -105,7 +106,7 @@ def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every required export, plus the optional ones found in the folder."""
     out = {t: read_raw(spark, root, t) for t in RAW_COLUMNS}
     for t in OPTIONAL_COLUMNS:
-        if any(os.path.exists(os.path.join(root, f"{t}.{ext}")) for ext in ("parquet", "csv")):
+        if _raw_path(spark, root, t):
             out[t] = read_raw(spark, root, t)
     return out
 

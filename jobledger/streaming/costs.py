@@ -21,7 +21,7 @@ from jobledger.streaming.source import export_stream
 
 def start_cost_stream(spark: SparkSession, source: str, projects: DataFrame, cost_codes: DataFrame,
                       vendor_map: DataFrame, out_root: str, checkpoint: str, p: Params,
-                      available_now: bool = True, files_per_trigger: int = 1):
+                      available_now: bool = True, files_per_trigger: int = 1000):
     """Starts the stream; returns the StreamingQuery."""
     stream = export_stream(spark, source, "actual_costs", files_per_trigger)
 

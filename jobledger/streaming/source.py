@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.sources.raw import RAW_COLUMNS
 
 
-def export_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def export_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1000) -> DataFrame:
     """A stream of raw export rows from a landing folder of Parquet files (or one export file).
 
     Files are taken oldest first, `files_per_trigger` at a time, so exports are

@@ -23,7 +23,7 @@ from jobledger.streaming.source import export_stream
 
 def start_timecard_stream(spark: SparkSession, source: str, employees: DataFrame, projects: DataFrame,
                           out_root: str, checkpoint: str, p: Params, available_now: bool = True,
-                          files_per_trigger: int = 1):
+                          files_per_trigger: int = 1000):
     stream = export_stream(spark, source, "timecards", files_per_trigger)
     contrib_root = os.path.join(out_root, "contributions")
     weekly_root = os.path.join(out_root, "weekly")
@@ -33,11 +33,13 @@ def start_timecard_stream(spark: SparkSession, source: str, employees: DataFrame
         staged = staged.where(F.col("week_ending").between(F.lit(p.calendar_start), F.lit(p.calendar_end)))
         contrib = staged.groupBy("project_id", "week_ending", "employee_id").agg(
             F.sum(F.col("regular_hours") + F.col("overtime_hours")).alias("hours"))
-        contrib.write.mode("overwrite").parquet(os.path.join(contrib_root, f"batch_id={batch_id}"))
-        weeks = spark.read.parquet(os.path.join(contrib_root, f"batch_id={batch_id}")).select("week_ending").distinct()
-        everything = spark.read.parquet(contrib_root)
-        # Weeks come from a bounded calendar (under 400 values), so the set is safe to broadcast.
-        touched = everything.join(F.broadcast(weeks), "week_ending", "left_semi")
+        own = os.path.join(contrib_root, f"batch_id={batch_id}")
+        contrib.write.mode("overwrite").partitionBy("week_ending").parquet(own)
+        # The weeks of the calendar are few, and each is a folder: only those that the batch touches are read again.
+        weeks = [r.week_ending for r in spark.read.schema(contrib.schema).parquet(own).select("week_ending").distinct().collect()]
+        if not weeks:
+            return
+        touched = spark.read.schema(contrib.schema).parquet(contrib_root).where(F.col("week_ending").isin(weeks))
         weekly = touched.groupBy("project_id", "week_ending").agg(
             F.sum("hours").cast("decimal(17,1)").alias("hours"),
             F.count_distinct("employee_id").alias("worker_count"))
