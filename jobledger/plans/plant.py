@@ -66,54 +66,33 @@ def stage_inventory_items(raw: DataFrame, vendor_map: DataFrame) -> Classified:
                       INVENTORY_COLUMNS)
 
 
-def _usage_with_units(usage: DataFrame, equipment: DataFrame) -> DataFrame:
-    units = (equipment.select("equipment_id", "equipment_name", "category", "ownership",
-                                                "daily_rate").dropDuplicates(["equipment_id"]))
-    return usage.join(units, "equipment_id")
-
-
-def equipment_by_unit(usage: DataFrame, equipment: DataFrame) -> DataFrame:
-    df = _usage_with_units(usage, equipment)
-    rented = F.col("ownership") == "Rented"
-    return df.groupBy("equipment_id", "equipment_name", "category", "ownership", "daily_rate").agg(
-        F.count(F.lit(1)).alias("unit_months"), F.sum("days_used").alias("days_used"),
-        F.sum("standby_days").alias("standby_days"),
-        (F.sum("days_used") / (F.lit(WORKING_DAYS) * F.count(F.lit(1)))).alias("utilization"),
-        F.sum("usage_cost").alias("usage_cost"),
-        F.sum(F.when(rented, F.col("standby_days") * F.col("daily_rate"))).alias("rented_idle_cost"))
-
-
-def equipment_by_project(usage: DataFrame, equipment: DataFrame) -> DataFrame:
-    df = _usage_with_units(usage, equipment)
-    rented, owned = F.col("ownership") == "Rented", F.col("ownership") == "Owned"
-    return df.groupBy("project_id").agg(
-        F.count_distinct("equipment_id").alias("units_used"), F.sum("usage_cost").alias("usage_cost"),
-        (F.sum("days_used") / (F.lit(WORKING_DAYS) * F.count(F.lit(1)))).alias("utilization"),
-        F.sum("standby_days").alias("standby_days"),
-        F.coalesce(F.sum(F.when(rented, F.col("standby_days") * F.col("daily_rate"))), F.lit(0)).alias("rented_idle_cost"),
-        F.coalesce(F.sum(F.when(rented, F.col("usage_cost"))), F.lit(0)).alias("rented_cost"),
-        F.coalesce(F.sum(F.when(owned, F.col("usage_cost"))), F.lit(0)).alias("owned_cost"))
+def equipment_usage_detail(usage: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Each usage record with the name and ownership of its unit."""
+    units = equipment.groupBy("equipment_id").agg(F.min(F.struct("equipment_name", "ownership")).alias("unit"))
+    return usage.join(units, "equipment_id").select(
+        "usage_id", "equipment_id", "unit.*", "project_id", "month_end", "days_used", "standby_days", "usage_cost")
 
 
-def equipment_usage_detail(usage: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Additive parts per project and unit, so scoped views can re-aggregate them."""
-    df = _usage_with_units(usage, equipment)
-    rented = F.col("ownership") == "Rented"
-    return df.groupBy("project_id", "equipment_id", "ownership").agg(
-        F.count(F.lit(1)).alias("unit_months"), F.sum("days_used").alias("days_used"),
-        F.sum("standby_days").alias("standby_days"), F.sum("usage_cost").alias("usage_cost"),
-        F.coalesce(F.sum(F.when(rented, F.col("standby_days") * F.col("daily_rate"))), F.lit(0)).alias("idle_cost"))
+def _days_and_cost(detail: DataFrame, *by: str) -> DataFrame:
+    used, idle = F.sum("days_used"), F.sum("standby_days")
+    return detail.groupBy(*by).agg(
+        used.alias("days_used"), idle.alias("idle_days"), F.sum("usage_cost").alias("charged_cost"),
+        F.try_divide(used.cast("double"), (used + idle).cast("double")).alias("utilisation"))
+
+
+def equipment_by_unit(detail: DataFrame) -> DataFrame:
+    """Days at work and idle, their ratio and the charged cost of each unit."""
+    return _days_and_cost(detail, "equipment_id", "equipment_name", "ownership")
+
+
+def equipment_by_project(detail: DataFrame) -> DataFrame:
+    """The same figures for each project."""
+    return _days_and_cost(detail, "project_id")
 
 
 def inventory_status(items: DataFrame) -> DataFrame:
-    on_hand, rp, usage = F.col("on_hand_qty"), F.col("reorder_point"), F.col("avg_daily_usage")
-    cover = F.when(usage != 0, on_hand.cast("double") / usage.cast("double"))
-    return items.select(
-        "item_id", "item_name", "uom", "on_hand_qty", "reorder_point", "reorder_qty", "unit_cost", "avg_daily_usage",
-        "lead_time_days", F.col("preferred_vendor_std").alias("preferred_vendor"), "last_receipt_date",
-        (on_hand * F.col("unit_cost")).alias("stock_value"), F.round(cover, 1).alias("days_of_cover"),
-        F.when(on_hand < rp, "Below reorder point").when(on_hand < rp * 1.25, "Low").otherwise("OK")
-        .alias("reorder_status"),
-        (cover < F.col("lead_time_days")).alias("stockout_risk"),
-        F.greatest(rp - on_hand, F.lit(0)).alias("shortfall_to_reorder_point"),
-        F.when(on_hand < rp, F.col("reorder_qty") * F.col("unit_cost")).alias("suggested_order_value"))
+    """Value of each item on hand, and what an order would cost once it is below its reorder point."""
+    below = F.coalesce(F.col("on_hand_qty") < F.col("reorder_point"), F.lit(False))
+    return items.select("item_id", "item_name", "on_hand_qty", "reorder_point", below.alias("below_reorder_point"),
+                        (F.col("on_hand_qty") * F.col("unit_cost")).alias("on_hand_value"),
+                        F.when(below, F.col("reorder_qty") * F.col("unit_cost")).alias("order_value"))

@@ -323,10 +323,10 @@ def business_exceptions(w) -> DataFrame:
         count_checks(w.ar_open_items, [("BIZ-007", INFO, F.col("days_past_due") > 90)]),
     ]
     if w.has("rfis"):
-        parts.append(count_checks(w.rfi_open_detail, [("BIZ-005", INFO, F.col("days_past_due") > 0)]))
+        parts.append(count_checks(w.rfi_open_detail, [("BIZ-005", INFO, F.col("days_overdue") > 0)]))
     if w.has("inventory_items"):
         parts.append(count_checks(w.inventory_status, [("BIZ-006", INFO,
-                                                        F.col("reorder_status") == "Below reorder point")]))
+                                                        F.col("below_reorder_point"))]))
     if w.has("commitments") and w.has("subcontract_pay_apps"):
         parts.append(count_checks(w.fact_sub_pay_app, [("BIZ-008", INFO, F.col("status") == "Disputed")]))
     return with_status(parts)

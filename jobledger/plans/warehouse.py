@@ -528,11 +528,11 @@ class Warehouse:
 
     @property
     def equipment_by_unit(self) -> DataFrame:
-        return plant.equipment_by_unit(self.optional_classified("equipment_usage").staged, self.stg_equipment)
+        return plant.equipment_by_unit(self.equipment_usage_detail)
 
     @property
     def equipment_by_project(self) -> DataFrame:
-        return plant.equipment_by_project(self.optional_classified("equipment_usage").staged, self.stg_equipment)
+        return plant.equipment_by_project(self.equipment_usage_detail)
 
     @property
     def equipment_usage_detail(self) -> DataFrame:
@@ -551,8 +551,7 @@ class Warehouse:
     @property
     def fact_commitment(self) -> DataFrame:
         return self._get("fact_commitment", lambda: subcontracts.fact_commitment(
-            self.stg_commitments, self.optional_classified("subcontract_pay_apps").staged, self.dim_project,
-            self.dim_cost_code))
+            self.stg_commitments, self.dim_project, self.dim_cost_code))
 
     @property
     def fact_sub_pay_app(self) -> DataFrame:
@@ -561,13 +560,11 @@ class Warehouse:
 
     @property
     def subcontract_position(self) -> DataFrame:
-        return subcontracts.subcontract_position(self.fact_commitment, self.fact_sub_pay_app, self.dim_project,
-                                                 self.dim_cost_code, self.p)
+        return subcontracts.subcontract_position(self.fact_commitment, self.fact_sub_pay_app)
 
     @property
     def commitment_vs_budget(self) -> DataFrame:
-        return subcontracts.commitment_vs_budget(self.fact_commitment, self.fact_budget, self.fact_cost,
-                                                 self.dim_project, self.dim_cost_code)
+        return subcontracts.commitment_vs_budget(self.fact_commitment, self.fact_budget, self.fact_cost)
 
     @property
     def retainage_payable(self) -> DataFrame:

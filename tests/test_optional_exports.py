@@ -75,8 +75,10 @@ def test_opportunities_and_bids(spark):
             for r in w.optional_classified("bids").frame.select("bid_id", "reject_reason").collect()}
     assert bids["B4"] == "orphan_opportunity_fk"
     bu = w.opportunities_by_bu.collect()[0]
-    assert (bu.open_count, bu.won_count, bu.lost_count) == (1, 2, 1)
-    assert abs(bu.win_rate - 2 / 3) < 1e-12 and abs(bu.win_rate_by_value - 1500 / 1800) < 1e-12
+    assert (bu.open_opportunities, bu.won_opportunities) == (1, 2)
+    assert (float(bu.open_value), float(bu.open_weighted_value), float(bu.won_value)) == (200.0, 100.0, 1500.0)
+    stages = {r.stage: (r.opportunities, float(r.value)) for r in w.opportunities_by_stage.collect()}
+    assert stages == {"Won": (2, 1500.0), "Negotiation": (1, 200.0), "Lost": (1, 300.0)}
     awarded = w.backlog_awarded_unstarted.where("backlog_source = 'Awarded, not started'").collect()
     assert [(r.reference_id, r.backlog_amount) for r in awarded] == [("O2", 500.0)]
 
@@ -84,8 +86,8 @@ def test_opportunities_and_bids(spark):
 def test_rfis_and_milestones(spark):
     w = _warehouse(spark)
     rfi = w.rfi_by_project.collect()[0]
-    assert (rfi.rfis_total, rfi.rfis_open, rfi.rfis_overdue, rfi.open_with_cost_impact) == (2, 1, 1, 1)
-    assert rfi.avg_response_days == 10.0 and rfi.open_schedule_impact_days == 5
+    assert (rfi.open, rfi.overdue, rfi.answered, rfi.mean_days_to_answer) == (1, 1, 1, 10.0)
+    assert [(r.rfi_id, r.age_days, r.days_overdue) for r in w.rfi_open_detail.collect()] == [("R1", 60, 29)]
     reasons = {r.rfi_id: r.reject_reason
                for r in w.optional_classified("rfis").frame.select("rfi_id", "reject_reason").collect()}
     assert reasons["R3"] == "response_before_submission" and reasons["R4"] == "orphan_project_fk"
@@ -117,13 +119,12 @@ def test_equipment_and_inventory(spark):
                w.optional_classified("equipment_usage").frame.select("usage_id", "reject_reason").collect()}
     assert reasons == {"U1": None, "U2": None, "U3": "orphan_equipment_fk", "U4": "days_out_of_range"}
     proj = w.equipment_by_project.collect()[0]
-    assert proj.units_used == 2 and proj.utilization == 33 / 44
-    assert float(proj.rented_idle_cost) == 200.0 and float(proj.owned_cost) == 500.0
+    assert (proj.days_used, proj.idle_days, float(proj.charged_cost), proj.utilisation) == (33, 2, 1500.0, 33 / 35)
+    assert {r.equipment_id: r.utilisation for r in w.equipment_by_unit.collect()} == {"EQ1": 11 / 13, "EQ2": 1.0}
     inv = {r.item_id: r for r in w.inventory_status.collect()}
     assert set(inv) == {"I1", "I2"}
-    assert inv["I1"].reorder_status == "Below reorder point" and inv["I1"].stockout_risk is True
-    assert float(inv["I1"].suggested_order_value) == 100.0 and inv["I2"].reorder_status == "Low"
-    assert inv["I2"].days_of_cover is None
+    assert inv["I1"].below_reorder_point and float(inv["I1"].order_value) == 100.0
+    assert not inv["I2"].below_reorder_point and float(inv["I2"].on_hand_value) == 22.0
 
 
 def test_subcontracts(spark):
@@ -150,11 +151,10 @@ def test_subcontracts(spark):
                w.optional_classified("subcontract_pay_apps").frame.select("sub_pay_app_id", "reject_reason").collect()}
     assert reasons == {"S1": None, "S2": None, "S3": "orphan_commitment_fk", "S4": "negative_gross_billed"}
     pos = w.subcontract_position.collect()[0]
-    assert float(pos.committed_total) == 1100.0 and float(pos.billed_to_date) == 800.0
-    assert float(pos.net_payable) == 800 - 80 - 450 and pos.oldest_unpaid_days_past_due == 30
-    assert float(pos.disputed_amount) == 300.0 and not pos.is_overbilled
+    assert float(pos.committed_value) == 1100.0 and float(pos.billed) == 800.0
+    assert float(pos.unpaid) == 800 - 80 - 450 and float(pos.left_to_bill) == 300.0
     cvb = w.commitment_vs_budget.collect()[0]
-    assert cvb.is_over_committed and float(cvb.uncommitted_budget) == -100.0
+    assert float(cvb.uncommitted_budget) == -100.0
     assert float(w.retainage_payable.where("project_id = 'P1'").collect()[0].retainage_payable_to_subs) == 80.0
     open_items = w.ap_subcontract_open_items.collect()
     assert [(r.reference_id, float(r.amount_open), r.is_held) for r in open_items] == [("S2", 270.0, True)]
