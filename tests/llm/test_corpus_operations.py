@@ -102,6 +102,17 @@ def test_shared_passages(spark):
             assert docs[r.doc_id][r.start : r.end] == docs[r.other_id][r.other_start : r.other_end]
 
 
+@pytest.mark.parametrize("between", [20, 100, 250])
+def test_passages_around_differing_text(spark, between):
+    head, foot = made(60), made(70)
+    docs = [head + made(between) + foot for _ in range(2)]
+    found = repeated_passages.shared_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).collect()
+    covered = {i for r in found for i in range(r.start, r.end)}
+    assert covered >= {*range(60), *range(60 + between, 130 + between)}
+    assert all(r.edits <= max(r.end - r.start, r.other_end - r.other_start) / 4 for r in found)
+    assert between < 100 or len(found) == 2
+
+
 def test_chains_equal_a_quadratic_search():
     a, b = RANDOM.integers(0, 80, 40), RANDOM.integers(0, 80, 40)
     score = lambda c: len(c) * repeated_passages.K - repeated_passages.GAP_COST * (a[c[-1]] - a[c[0]] + b[c[-1]] - b[c[0]])
