@@ -117,3 +117,12 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for j in range(size):
         h = (h + words[j : j + n]) * _PLACES[j]
     return mixed(h)
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words (not more than there are), in a time that does not depend on ``size``."""
+    n = len(words)
+    powers, inverse = (_POWERS, _INVERSE) if n <= len(_POWERS) else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * powers[:n], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * inverse[: n - size + 1])

@@ -113,6 +113,27 @@ def test_passages_around_differing_text(spark, between):
     assert between < 100 or len(found) == 2
 
 
+def test_passages_of_frequent_lines(spark):
+    one, two = made(30), made(30)
+    docs = [made(20) + line + made(20) for line in (one, two) for _ in range(60)] + [made(20) + one + two + made(20) for _ in range(2)]
+    docs += [made(20) + one + two[:k] + made(20) for k in (15, 19, 25, 25)]
+    found = repeated_passages.shared_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).collect()
+    assert {x for r in found for x in (r.doc_id, r.other_id)} == {120, 121, 124, 125}
+    assert any({r.doc_id, r.other_id} == {120, 121} and r.end - r.start >= 60 for r in found)
+
+
+def test_equal_windows_pair_all_texts_that_share_one(spark):
+    lines = [made(17) for _ in range(6)]
+    docs = [sum((lines[k] for k in RANDOM.integers(0, 6, 5 + i % 4)), []) for i in range(60)]
+    found = repeated_passages._equal_windows(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).collect()
+    words, first = word_hashes(pa.array([" ".join(d) for d in docs]))
+    keys = repeated_passages.text_keys(words, first).tolist()
+    texts = dict(zip(keys, docs))
+    windows = {k: {tuple(d[i : i + 50]) for i in range(len(d) - 49)} for k, d in texts.items()}
+    assert {x for r in found for x in (r.set_key, r.other_key)} == {k for k in windows if any(windows[k] & windows[o] for o in windows if o != k)}
+    assert all(windows[r.set_key] & windows[r.other_key] and texts[r.set_key][r.a : r.a + 6] == texts[r.other_key][r.b : r.b + 6] for r in found)
+
+
 def test_chains_equal_a_quadratic_search():
     a, b = RANDOM.integers(0, 80, 40), RANDOM.integers(0, 80, 40)
     score = lambda c: len(c) * repeated_passages.K - repeated_passages.GAP_COST * (a[c[-1]] - a[c[0]] + b[c[-1]] - b[c[0]])
