@@ -9,7 +9,6 @@ secret found in it.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -33,7 +32,15 @@ SHORTEST_VALUE = 6
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+CODE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: One run, or successive lines of which the last may be short.
+BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]{16,})*(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+(?=[="'\r\n]|\Z))?={0,2}""")
+URL_SAFE = str.maketrans("-_", "+/")
+#: How gzip and zlib streams begin in base64.
+STREAM = re.compile(r"H4sI|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r])")
+#: No secret and no encoding of one is shorter.
+READABLE = re.compile(rb"[\x20-\x7e]{12}")
+STREAM_PIECE = 1 << 16
 SUSPECT = r"""(?i:passw|secret|token|api_?key)(?i:ord|d|)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}"""
 LARGEST_INFLATED = 64 << 20
 
@@ -111,28 +118,46 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(text), np.concatenate(begins).astype(np.int64), np.concatenate(ends).astype(np.int64))
 
 
-def _inflated(data: bytes) -> bytes:
-    """``data``, or what it holds if it is a gzip or zlib stream."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0:
+def _decoded(code: str) -> bytes:
+    """The bytes of base64 characters; a last one that is too many is left out."""
+    code = code[:-1] if len(code) % 4 == 1 else code
+    return base64.b64decode(code + "=" * (-len(code) % 4))
+
+
+def _inflated(code: str, start: int) -> bytes:
+    """What a gzip or zlib stream that begins at ``start`` of base64 characters holds, as far as it can be read."""
+    out, size, stream = [], 0, zlib.decompressobj(wbits=47)
+    for a in range(start, len(code), STREAM_PIECE):
         try:
-            return zlib.decompressobj(wbits=47).decompress(data, LARGEST_INFLATED)
+            out.append(stream.decompress(_decoded(code[a : a + STREAM_PIECE]), LARGEST_INFLATED - size))
         except zlib.error:
-            pass
-    return data
+            break
+        size += len(out[-1])
+        if stream.eof or size >= LARGEST_INFLATED:
+            break
+    return b"".join(out)
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
+    """What base64 in the layer holds, wrapped lines taken together.
+
+    Other characters of the same class may stand before the code, as in a path, so it is decoded from each of
+    its first four characters on. Bytes other than ASCII are no part of any secret and only keep their place.
+    """
     for m in BASE64.finditer(layer.text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(code) % 4 == 1:
-            continue
-        try:
-            plain = _inflated(base64.b64decode(code + "=" * (-len(code) % 4))).decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if plain and all(c.isprintable() or c.isspace() for c in plain):
-            a, b = layer.span(*m.span())
-            yield Layer(plain, np.full(len(plain), a), np.full(len(plain), b))
+        lines = [x.span() for x in CODE.finditer(layer.text, *m.span())]
+        code = "".join(layer.text[a:b] for a, b in lines).translate(URL_SAFE)
+        spans = np.array([layer.span(a, b) for a, b in [*lines[:-1], (lines[-1][0], m.end())]])
+        begins, ends = np.repeat(spans, [b - a for a, b in lines], axis=0).T
+        for start in range(4):
+            data = _decoded(code[start:])
+            if READABLE.search(data):
+                place = start + np.arange(len(data)) * 4 // 3
+                yield Layer(data.decode("ascii", "replace"), begins[place], ends[place + 1])
+        for x in STREAM.finditer(code):
+            data = _inflated(code, x.start())
+            if READABLE.search(data):
+                yield Layer(data.decode("ascii", "replace"), np.full(len(data), begins[x.start()]), np.full(len(data), ends[-1]))
 
 
 def secrets_of(text: str) -> tuple[list[Span], list[Span]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -98,6 +99,27 @@ def test_secrets_under_encodings(spark):
     assert secret_scan.redacted(rows[0]) == "é [assign]' and [access]"
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("packed", [bytes, zlib.compress, gzip.compress])
+def test_secrets_in_wrapped_base64(width, packed):
+    # Made-up credentials.
+    random = np.random.default_rng(4)
+    plain = " ".join(random.choice(list("bcdfgh"), 5).tobytes().decode("utf-32-le") for _ in range(60))
+    for at in range(30, 90, 7):
+        code = base64.b64encode(packed(f"{plain[:at]} password=hunter2222 {plain[at:]}".encode())).decode()
+        text = "Key:\n" + "\n".join(code[i : i + width] for i in range(0, len(code), width)) + "\nend of key"
+        assert [s.kind for s in secret_scan.secrets_of(text)[1]] == [0]
+        assert "[assign]" in secret_scan.redacted(text)
+
+
+@pytest.mark.parametrize("before", ["/path/", "/a/", "id_", "x-y-"])
+def test_secrets_in_base64_after_other_characters_and_among_other_bytes(before):
+    # Made-up credentials.
+    for data in (b"the secret: hunter22", b"\x00\x01secret: hunter22\xff\xfe", zlib.compress(b"the secret: hunter22")):
+        text = before + base64.b64encode(data).decode()
+        assert secret_scan.joined(secret_scan.secrets_of(text)[1]) == f"assign:0:{len(text)}"
+
+
 def test_nested_encodings_end():
     text = "secret: abcdefgh"
     for _ in range(4):
