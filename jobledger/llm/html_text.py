@@ -1,8 +1,8 @@
 """The main text of web pages, by text-to-tag ratios over the events of a streaming HTML parser.
 
 The parser's events become lines, one for each block of a page, with the length of their text and the number
-of tags around it. Elements that a page itself marks as menus, headers, footers, sidebars, notices, adverts,
-forms, scripts, styles or comments give no lines. The ratio of text to tags is smoothed along the page with
+of tags around it. Menus, headers, footers, forms, scripts and styles give no lines, nor do elements whose
+names speak of sidebars, notices, adverts or comments, unless they hold the articles or most text of the page. The ratio of text to tags is smoothed along the page with
 a Gaussian kernel, and lines above a threshold mark the regions (articles, or else containers) that are
 content. Every line of such a region counts, so short paragraphs and headings of an article stay.
 """
@@ -10,6 +10,7 @@ content. Every line of such a region counts, so short paragraphs and headings of
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -23,6 +24,9 @@ from jobledger.llm.words import pieces
 
 SMOOTHING = 1.0
 THRESHOLD = 0.25
+#: An element with a name of side matter is content if it has this share of the page's text, and so many characters.
+MOST_TEXT = 0.75
+MUCH_TEXT = 200
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li main ol p pre section summary table tbody td tfoot th thead tr ul html".split())
@@ -37,51 +41,74 @@ MARKS = re.compile(
 
 
 @lru_cache(maxsize=10_000)
-def _left_out(tag: str, names: str, role: str) -> bool:
-    return tag in LEFT_OUT or role in ROLES or tag not in ("body", "html", "main") and bool(MARKS.search(names))
+def _marked(names: str) -> bool:
+    return bool(MARKS.search(names))
 
 
 class Lines(HTMLParser):
-    """Collects the text, the number of tags and the region of each line of one page."""
+    """Collects the text, the number of tags and the region of each line of one page.
+
+    Whether an element with a name of side matter is left out is known only at the end of the page, so until then
+    each part of a line keeps the numbers of such elements around it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[tuple[int, str]] = []
-        self._open: list[tuple[str, bool, tuple[int, str]]] = [("", False, (0, "body"))]
-        self._parts: list[str] = []
-        self._near = self._number = 0
+        self._open: list[tuple[str, bool, tuple[int, str], frozenset[int]]] = [("", False, (0, "body"), frozenset())]
+        self._parts: list[tuple[str, frozenset[int]]] = []
+        self._lines: list[tuple[list[tuple[str, frozenset[int]]], int, tuple[int, str]]] = []
+        self._articles: list[frozenset[int]] = []
+        self._near = self._number = self._marks = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text:
-            self.texts.append(text)
-            self.tags.append(self._near)
-            self.regions.append(self._open[-1][2])
-            self._near = 0
-        self._parts.clear()
+        if self._parts:
+            self._lines.append((self._parts, self._near, self._open[-1][2]))
+            self._parts, self._near = [], 0
+
+    def _side_matter(self) -> set[int]:
+        """The marked elements to leave out: not those around all articles, or around any if none is elsewhere."""
+        sizes: Counter[int] = Counter()
+        total = 0
+        for parts, _, _ in self._lines:
+            for text, marks in parts:
+                n = len(text.strip())
+                total += n
+                for mark in marks:
+                    sizes[mark] += n
+        left = {m for m, n in sizes.items() if n < MUCH_TEXT or n < MOST_TEXT * total}
+        if self._articles:
+            left -= frozenset.intersection(*self._articles)
+            if all(left & around for around in self._articles):
+                left -= frozenset.union(*self._articles)
+        return left
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._near += 1
-        _, out, region = self._open[-1]
+        _, out, region, marks = self._open[-1]
         if tag == "br":
-            self._parts.append(" ")
+            self._parts.append((" ", frozenset()))
         if tag in BLOCKS or tag in LEFT_OUT:
             self._end_line()
         if tag in VOID:
             return
         if tag == "p" and self._open[-1][0] == "p":
             self._open.pop()
-            _, out, region = self._open[-1]
+            _, out, region, marks = self._open[-1]
         if not out:
             known = dict(attrs)
-            out = _left_out(tag, f"{known.get('class') or ''} {known.get('id') or ''}".lower(), (known.get("role") or "").lower())
-            out = out or tag == "header" and region[1] not in ("article", "main")
+            out = tag in LEFT_OUT or (known.get("role") or "").lower() in ROLES or tag == "header" and region[1] not in ("article", "main")
+            if tag in ("article", "main"):
+                self._articles += [] if out else [marks]
+            elif tag not in ("body", "html") and _marked(f"{known.get('class') or ''} {known.get('id') or ''}".lower()):
+                self._marks += 1
+                marks = marks | {self._marks}
         if tag in REGIONS and region[1] != "article" and (tag == "article" or region[1] != "main"):
             self._number += 1
             region = (self._number, tag)
-        self._open.append((tag, out, region))
+        self._open.append((tag, out, region, marks))
 
     def handle_endtag(self, tag: str) -> None:
         self._near += 1
@@ -94,11 +121,20 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1]:
-            self._parts.append(data)
+            self._parts.append((data, self._open[-1][3]))
 
     def close(self) -> None:
         super().close()
         self._end_line()
+        left, near = self._side_matter() if self._marks else set(), 0
+        for parts, tags, region in self._lines:
+            near += tags
+            text = " ".join("".join(t for t, marks in parts if not marks & left).split())
+            if text:
+                self.texts.append(text)
+                self.tags.append(near)
+                self.regions.append(region)
+                near = 0
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:

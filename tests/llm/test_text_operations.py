@@ -136,6 +136,18 @@ def test_main_text_leaves_boilerplate_out():
     assert html_text.main_text(None) == html_text.main_text("<nav>no</nav>") == ""
 
 
+def test_main_text_under_names_of_side_matter():
+    long = "Long and good text of the article, which goes on. " * 6
+    side = '<div class="sidebar"><p>no, a list of other pages</p></div><div class="comments"><article class="comment">no, a comment</article></div>'
+    for page in (
+        f'<div id="page" class="with-sidebar"><article><p>{long}</p></article>{side}</div>',
+        f'<article class="post category-social"><p>{long}</p></article>{side}',
+        f'<article><div class="social post"><p>{long}</p></div></article>{side}',
+        f'<div class="search content"><p>{long}</p></div><div class="sidebar"><p>no</p></div>',
+    ):
+        assert html_text.main_text(page) == long.strip()
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (None, None, "<p>é</p>", 6), (1, "u", "", 7)], "page_id long, url string, html string, text int")
     assert sorted(r.n_chars for r in html_text.extract_pages(pages).collect()) == [0, 0, 1]
