@@ -8,7 +8,7 @@ that span several tables add up their parts by check_id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,17 @@ def count_checks(df: DataFrame, checks: Sequence[tuple[str, str, Column]]) -> Da
     return scalar_checks(row, [(cid, sev, F.col(f"c{i}")) for i, (cid, sev, _) in enumerate(checks)])
 
 
+def failing_rows(df: DataFrame, checks: Sequence[tuple[str, str, Column]], hidden: Collection[str] = ()) -> DataFrame:
+    """check_id, severity and the row as JSON for each check and row where the predicate is true.
+
+    Columns that are `hidden` or only help the check (named with two underscores) are left out.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns if c not in hidden and not c.startswith("__")])
+    broken = [F.when(cond, F.struct(F.lit(cid).alias("check_id"), F.lit(sev).alias("severity"))) for cid, sev, cond in checks]
+    return (df.select(row.alias("row"), F.explode(F.array_compact(F.array(*broken))).alias("c"))
+            .select("c.*", F.to_json("row", {"ignoreNullFields": "false"}).alias("row")))
+
+
 def scalar_checks(one_row: DataFrame, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
     """Unpivots columns of a one-row frame into check rows."""
     structs = [F.struct(F.lit(cid).alias("check_id"), F.lit(sev).alias("severity"),

@@ -52,6 +52,10 @@ class Params:
     schedule_slip_alert_days: int = 30
     overdue_rfi_alert: int = 3
     overdue_po_alert_lines: int = 2
+    # Points of progress behind the plan at the as-of month.
+    behind_plan_alert_pts: float = 10.0
+    # Critical checks whose failure has been looked into and does not stop publishing.
+    accepted_checks: tuple[str, ...] = ()
 
     @property
     def trailing_start(self) -> dt.date:

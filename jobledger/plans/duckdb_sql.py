@@ -582,6 +582,38 @@ sv AS (SELECT m.project_id, m.status, CASE WHEN m.revised_budget_cost <> 0 THEN
               AS planned_pct_complete, m.pct_complete FROM m_progress m LEFT JOIN at_as_of a ON a.project_id = m.project_id)
 SELECT *, CASE WHEN planned_pct_complete IS NOT NULL AND pct_complete IS NOT NULL
           THEN round((pct_complete - least(planned_pct_complete, 1.0)) * 100, 1) END AS schedule_variance_pts FROM sv"""),
+    "cost_restatement_history": _q("""
+, history AS (SELECT s.project_id, s.period, last_day(a.extracted_at::DATE) AS extract_month, count(*) AS postings,
+                     sum(s.amount)::DECIMAL(28,2) AS amount_added
+              FROM s_actual_costs s JOIN actual_costs a ON trim(a.cost_id) = s.cost_id GROUP BY 1, 2, 3)
+SELECT h.*, (SELECT sum(e.amount_added) FROM history e WHERE e.project_id = h.project_id AND e.period = h.period
+             AND e.extract_month <= h.extract_month)::DECIMAL(38,2) AS amount_known FROM history h"""),
+    "lookup_gaps": _q(f"""
+, tried(fact_table, source_key, measure, day, needs_day, project_id, cost_code, vendor, line) AS (
+  SELECT 'fact_cost', cost_id, amount, period, true, project_id, cost_code, NULL, NULL FROM s_actual_costs
+  UNION ALL SELECT 'fact_budget', budget_line_id, revised_budget, NULL, false, project_id, cost_code, NULL, NULL FROM s_budget_lines
+  UNION ALL SELECT 'fact_billing', billing_id, gross_billed, period_end, true, project_id, NULL, NULL, NULL FROM s_billings
+  UNION ALL SELECT 'fact_change_order', change_order_id, amount, submitted_date, true, project_id, NULL, NULL, NULL FROM s_change_orders
+  UNION ALL SELECT 'fact_safety', incident_id, NULL, incident_date, true, project_id, NULL, NULL, NULL FROM s_safety_incidents
+  UNION ALL SELECT 'fact_hours', timecard_id, regular_hours + overtime_hours, week_ending, true, project_id, NULL, NULL, NULL FROM s_timecards
+  UNION ALL SELECT 'fact_purchase_order', po_line_id, ordered_amount, NULL, false, project_id, cost_code, vendor_std, NULL FROM s_purchase_orders
+  UNION ALL SELECT 'fact_receipt', receipt_id, received_amount, receipt_date, true, NULL, NULL, NULL, po_line_id FROM s_po_receipts
+  UNION ALL SELECT 'fact_ap_invoice', invoice_id, amount, NULL, false, project_id, NULL, vendor_std, po_line_id FROM s_ap_invoices),
+gaps AS (SELECT *, CASE
+    WHEN needs_day AND COALESCE(day NOT BETWEEN {CAL}, true) THEN 'calendar'
+    WHEN fact_table <> 'fact_receipt' AND NOT EXISTS (SELECT 1 FROM d_project p WHERE p.project_id = t.project_id) THEN 'project'
+    WHEN fact_table IN ('fact_cost', 'fact_budget', 'fact_purchase_order')
+         AND NOT EXISTS (SELECT 1 FROM d_cost_code c WHERE c.cost_code = t.cost_code) THEN 'cost code'
+    WHEN fact_table IN ('fact_purchase_order', 'fact_ap_invoice')
+         AND NOT EXISTS (SELECT 1 FROM d_vendor v WHERE v.vendor_name = t.vendor) THEN 'vendor'
+    WHEN fact_table IN ('fact_receipt', 'fact_ap_invoice')
+         AND NOT EXISTS (SELECT 1 FROM f_purchase_order o WHERE o.po_line_id = t.line) THEN 'purchase line' END AS lookup
+  FROM tried t)
+SELECT fact_table, source_key, lookup,
+       CASE lookup WHEN 'calendar' THEN day::VARCHAR WHEN 'project' THEN project_id WHEN 'cost code' THEN cost_code
+            WHEN 'vendor' THEN vendor ELSE line END AS "value",
+       measure::DECIMAL(38,2) AS measure, lookup <> 'purchase line' AS dropped
+FROM gaps WHERE lookup IS NOT NULL"""),
     "project_billing_curve": _q("""
 , bspine AS (
   SELECT w.project_id, p.project_key, w.revised_contract_value, m.estimated_cost_at_completion,
@@ -702,11 +734,11 @@ ORACLE_SQL.update({
         "SELECT 'RAW-007', 'info', count(*) - count(DISTINCT project_id || '|' || invoice_no) FROM billings",
         _cnt("RAW-008", "info", "actual_costs", f"{_pa('amount')} < 0"),
         _cnt("RAW-008", "info", "billings", f"{_pa('gross_billed')} < 0"),
-        _cnt("RAW-009", "info", "actual_costs", "NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(actual_costs.project_id))"),
-        _cnt("RAW-009", "info", "change_orders", "NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(change_orders.project_id))"),
+        _cnt("RAW-009", "info", "actual_costs", "project_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(actual_costs.project_id))"),
+        _cnt("RAW-009", "info", "change_orders", "project_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(change_orders.project_id))"),
         _cnt("RAW-009", "info", "safety_incidents",
-             "NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(safety_incidents.project_id))"),
-        _cnt("RAW-009", "info", "timecards", "NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = trim(timecards.employee_id))"),
+             "project_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.project_id = trim(safety_incidents.project_id))"),
+        _cnt("RAW-009", "info", "timecards", "employee_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = trim(timecards.employee_id))"),
         _cnt("RAW-010", "info", "actual_costs", f"{_pd('period')} > {AS_OF}"),
         _cnt("RAW-011", "info", "timecards", "TRY_CAST(trim(regular_hours) AS DOUBLE) NOT BETWEEN 0 AND 80")])),
     "role_directory": _q("""

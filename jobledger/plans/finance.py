@@ -160,6 +160,18 @@ def _monthly_cost(f_cost: DataFrame, dim_proj: DataFrame) -> DataFrame:
             .agg(F.sum("actual_cost").alias("__amt")))
 
 
+def cost_restatement_history(postings: DataFrame) -> DataFrame:
+    """How the cost of a project's month grew as later exports added postings to it.
+
+    `postings` are staged costs with the `extracted_at` of their raw rows. A row is a month of exports that
+    added something: what it added, and what was known of the month's cost after it.
+    """
+    added = postings.groupBy("project_id", "period", F.last_day("extracted_at").alias("extract_month")).agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(28,2)").alias("amount_added"))
+    until = Window.partitionBy("project_id", "period").orderBy("extract_month").rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("amount_known", F.sum("amount_added").over(until).cast("decimal(38,2)"))
+
+
 def project_cost_curve(progress: DataFrame, dim_proj: DataFrame, f_cost: DataFrame, p: Params) -> DataFrame:
     as_of = F.lit(p.as_of)
     proj = (progress.select("project_id", "status", "revised_budget_cost", "actual_cost_to_date",
@@ -207,7 +219,8 @@ def project_billing_curve(wip: DataFrame, progress: DataFrame, dim_proj: DataFra
     end = F.least(F.col("planned_end_date"), as_of)
     spine = proj.select("*", F.explode(month_ends(F.col("start_date"), end)).alias("month_end"))
     cost = _monthly_cost(f_cost, dim_proj).withColumnRenamed("__amt", "__cost")
-    bill = (f_billing.groupBy("project_key", F.last_day(key_to_date("date_key")).alias("month_end"))
+    # Only billings that close a month belong to the curve.
+    bill = (f_billing.groupBy("project_key", key_to_date("date_key").alias("month_end"))
             .agg(F.sum("gross_billed").alias("__bill")))
     df = spine.join(cost, ["project_key", "month_end"], "left").join(bill, ["project_key", "month_end"], "left")
     run = Window.partitionBy("project_key").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)

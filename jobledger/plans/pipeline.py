@@ -1,24 +1,28 @@
 """Batch jobs that write layers: staging, the star schema, the quality gate,
 dashboard feeds and the weekly alert tables.
 
-Each job replaces whole tables in a LayerStore folder and returns a small DataFrame describing what it wrote. Row counts are
-computed from the written tables, so they describe what readers will see.
+Jobs write into a build of a set of tables (see sources.layers) and return a small DataFrame describing what
+they wrote. Row counts are computed from the written tables, so they describe what readers will see. Feeds
+and alerts are published only if the newest finished gate run over the same exports passed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobledger.operators.checks import union_all
+from jobledger.operators.together import together
 from jobledger.plans import quality
 from jobledger.plans.alerts import all_flags, rank_flagged
 from jobledger.plans.warehouse import PASS_THROUGH, REJECTING, Warehouse
-from jobledger.sources.layers import LayerStore
+from jobledger.sources.layers import Build, LayerStore
 from jobledger.sources.raw import RAW_COLUMNS
 
 STAGED_TABLES = [*PASS_THROUGH, *REJECTING]
@@ -28,35 +32,34 @@ class RunFailed(RuntimeError):
     """A pipeline invariant did not hold, so the run must not publish."""
 
 
-def load_raw_layer(w: Warehouse, store: LayerStore) -> DataFrame:
+def _row_count(df: DataFrame, name: str, count: str = "row_count") -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(count)).select(F.lit(name).alias("table_name"), count)
+
+
+def load_raw_layer(w: Warehouse, build: Build) -> DataFrame:
     """Writes every export as text into the raw layer and returns the load audit.
 
     Fails when an export is empty.
     """
-    parts = []
-    for name in RAW_COLUMNS:
-        df = store.write(w.raw[name], "raw", name)
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                         "row_count"))
-    audit = union_all(parts).select("table_name", "row_count",
-                                    F.lit(w.p.run_at).cast("timestamp").alias("loaded_at"))
-    audit = store.write(audit, "ops", "load_audit")
+    written = together([lambda name=name: build.write(w.raw[name], "raw", name) for name in RAW_COLUMNS])
+    audit = union_all([_row_count(df, name) for df, name in zip(written, RAW_COLUMNS)]).select(
+        "table_name", "row_count", F.lit(w.p.run_at).cast("timestamp").alias("loaded_at"))
+    audit = build.write(audit, "ops", "load_audit")
     empty = [r.table_name for r in audit.where(F.col("row_count") == 0).collect()]
     if empty:
         raise RunFailed("empty exports: " + ", ".join(empty))
     return audit
 
 
-def staging_run(w: Warehouse, store: LayerStore) -> DataFrame:
+def staging_run(w: Warehouse, build: Build) -> DataFrame:
     """Writes the vendor map, every staged table and one quarantine table; returns the staging audit.
 
     Fails when raw rows differ from staged plus rejected rows for any export.
     """
-    store.write(w.vendor_map, "staging", "vendor_map")
-    staged = {}
-    for t in STAGED_TABLES:
-        staged[t] = store.write(w.staged(t), "staging", t)
-    rejects = write_quarantine(w, store)
+    build.write(w.vendor_map, "staging", "vendor_map")
+    staged = dict(zip(STAGED_TABLES, together(
+        [lambda t=t: build.write(w.staged(t), "staging", t) for t in STAGED_TABLES])))
+    rejects = build.write(w.quarantine, "staging", "rejects")
     rej_counts = rejects.groupBy("source_table").agg(F.count(F.lit(1)).alias("rejected_rows"))
     parts = []
     for t in REJECTING:
@@ -66,79 +69,118 @@ def staging_run(w: Warehouse, store: LayerStore) -> DataFrame:
     audit = (union_all(parts).join(rej_counts, "source_table", "left")
              .select("source_table", "raw_rows", "staged_rows",
                      F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows")))
-    audit = store.write(audit, "ops", "staging_audit")
+    audit = build.write(audit, "ops", "staging_audit")
     broken = audit.where(F.col("raw_rows") != F.col("staged_rows") + F.col("rejected_rows")).collect()
     if broken:
         raise RunFailed("rows lost in staging: " + ", ".join(r.source_table for r in broken))
     for t, df in staged.items():
-        w.override(f"stg_{t}" if t in REJECTING else _simple_name(t), df)
+        w.override(f"stg_{t}", df)
     return audit
 
 
-def _simple_name(t: str) -> str:
-    return {"cost_codes": "stg_cost_codes", "employees": "stg_employees", "projects": "stg_projects",
-            "budget_lines": "stg_budget_lines"}[t]
+# Tables of one step need only those of the steps before it, so they are written at the same time.
+MART_STEPS = [["dim_date", "dim_employee", "dim_cost_code", "dim_vendor"], ["dim_project"],
+              ["fact_cost", "fact_budget", "fact_billing", "fact_change_order", "fact_safety", "fact_hours",
+               "fact_purchase_order", "fact_receipt", "fact_ap_invoice"]]
+METRIC_STEPS = [["project_cost_progress", "safety_by_project", "po_line_status", "ap_open_items", "ar_open_items",
+                 "retainage_receivable", "change_order_detail", "project_cost_by_code", "safety_by_cause",
+                 "safety_detail"],
+                ["project_margin", "project_cost_curve", "safety_by_bu", "vendor_scorecard", "long_lead_watch",
+                 "three_way_match_exceptions", "project_procurement", "aging_summary"],
+                ["project_wip", "change_order_exposure", "project_schedule_variance"],
+                ["backlog_active_jobs", "project_billing_curve"], ["project_summary"], ["portfolio_kpis"]]
 
 
-def warehouse_build(w: Warehouse, store: LayerStore) -> DataFrame:
-    """Writes every dimension and fact from the staged tables; returns (table_name, row_count)."""
-    parts = []
+def _write_steps(w: Warehouse, build: Build, layer: str, steps: list[list[str]]) -> DataFrame:
+    """Writes the named tables of the warehouse, which then reads the written ones; returns their row counts."""
+    counts = []
     w.defer_materialize = True
     try:
-        for name in Warehouse.MART_TABLES:
-            df = store.write(getattr(w, name), "mart", name)
-            w.override(name, df)
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                             "row_count"))
+        for step in steps:
+            written = together([lambda name=name: build.write(getattr(w, name), layer, name) for name in step])
+            for name, df in zip(step, written):
+                w.override(name, df)
+                counts.append(_row_count(df, name))
     finally:
         w.defer_materialize = False
-    forbidden = [(t, c) for t in Warehouse.MART_TABLES for c in store.read("mart", t).columns
+    return union_all(counts)
+
+
+def warehouse_build(w: Warehouse, build: Build) -> DataFrame:
+    """Writes every dimension and fact from the staged tables; returns (table_name, row_count)."""
+    counts = _write_steps(w, build, "mart", MART_STEPS)
+    forbidden = [(t, c) for t in Warehouse.MART_TABLES for c in getattr(w, t).columns
                  if c.lower() in quality.CONFIDENTIAL_COLUMNS]
     if forbidden:
         raise RunFailed(f"confidential columns in the mart: {forbidden}")
-    return union_all(parts)
+    return counts
 
 
-METRIC_TABLES = ["project_cost_progress", "project_margin", "project_wip", "change_order_exposure",
-                 "backlog_active_jobs", "project_cost_by_code", "project_cost_curve", "project_billing_curve",
-                 "project_schedule_variance", "change_order_detail", "safety_by_project", "safety_by_bu",
-                 "safety_by_cause", "safety_detail", "po_line_status", "vendor_scorecard", "long_lead_watch",
-                 "three_way_match_exceptions", "project_procurement", "ap_open_items", "ar_open_items",
-                 "aging_summary", "retainage_receivable", "project_summary", "portfolio_kpis"]
+def write_metrics(w: Warehouse, build: Build) -> DataFrame:
+    """Writes the metric tables after the facts, each reading the written layers before it."""
+    return _write_steps(w, build, "metrics", METRIC_STEPS)
 
 
-def write_metrics(w: Warehouse, store: LayerStore) -> DataFrame:
-    """Writes the metric tables after the facts, each reading the written layers before it."""
-    parts = []
-    w.defer_materialize = True
-    try:
-        for name in METRIC_TABLES:
-            df = store.write(getattr(w, name), "metrics", name)
-            w.override(name, df)
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                             "row_count"))
-    finally:
-        w.defer_materialize = False
-    return union_all(parts)
+# ---------------------------------------------------------------- the gate and its log
+
+LOG_SCHEMA = "run_id string, run_at timestamp, check_id string, severity string, violations bigint, status string"
+RUN_SCHEMA = ("run_id string, run_at timestamp, finished_at timestamp, exports string, checks int, "
+              "failed array<string>, passed boolean")
 
 
 def quality_gate(w: Warehouse, store: LayerStore, run_id: str | None = None) -> DataFrame:
     """Runs every check, appends this run's rows to the check log and returns them.
 
-    `publishable` is false on every row when any critical check failed; the
-    pipeline runner raises quality.GateFailed in that case.
+    The log gets all rows of a run in one file, and after it the run is recorded as finished with its verdict,
+    so a run that stops halfway is never taken for a result. `publishable` is false on every row when a
+    critical check failed that `Params.accepted_checks` does not name.
     """
-    rid = run_id or uuid.uuid4().hex[:12]
-    for results in quality.gate_run(w, rid):
-        store.append(results.coalesce(1), "ops", "check_log")
-    # Read this run back from the log, so the checks are evaluated once.
-    this_run = check_log(store).where(F.col("run_id") == rid)
-    failed = this_run.agg(F.count_if(F.col("status") == "FAIL").alias("__failed"))
-    return this_run.crossJoin(failed).withColumn("publishable", F.col("__failed") == 0).drop("__failed")
+    rid, run_at = run_id or uuid.uuid4().hex[:12], dt.datetime.now(dt.timezone.utc)
+    # Each group gives at most a few dozen rows, one for each check.
+    found = [(rid, run_at, *row) for rows in together(
+        [lambda group=group: group(w).select("check_id", "severity", "violations", "status").collect()
+         for group in quality.CHECK_GROUPS]) for row in rows]
+    results = w.spark.createDataFrame(found, LOG_SCHEMA)
+    store.append(results.coalesce(1), "ops", "check_log")
+    failed = sorted({check for _, _, check, _, _, status in found if status == "FAIL"})
+    passed = set(failed) <= set(w.p.accepted_checks)
+    record = (rid, run_at, dt.datetime.now(dt.timezone.utc), w.exports, len(found), failed, passed)
+    store.append(w.spark.createDataFrame([record], RUN_SCHEMA).coalesce(1), "ops", "check_runs")
+    return results.withColumn("publishable", F.lit(passed))
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """What a finished gate run said."""
+
+    run_id: str
+    passed: bool
+    failed: tuple[str, ...]
+
+
+def last_verdict(store: LayerStore, exports: str) -> Verdict | None:
+    """The newest finished run over the exports in this state; None if there is none."""
+    try:
+        runs = store.log("ops", "check_runs")
+    except LookupError:
+        return None
+    newest = runs.where(F.col("exports") == exports).agg(
+        F.max_by(F.struct("run_id", "passed", "failed"), F.struct("run_at", "run_id")).alias("r")).first().r
+    return Verdict(newest.run_id, newest.passed, tuple(newest.failed)) if newest else None
+
+
+def verdict(w: Warehouse, store: LayerStore) -> Verdict:
+    """The newest finished run over the warehouse's exports, after a first run if there is none."""
+    found = last_verdict(store, w.exports)
+    if found is None:
+        quality_gate(w, store)
+        found = last_verdict(store, w.exports)
+    return found
 
 
 def check_log(store: LayerStore) -> DataFrame:
-    return store.log("ops", "check_log")
+    """The rows of all finished runs."""
+    return store.log("ops", "check_log").join(store.log("ops", "check_runs").select("run_id"), "run_id", "left_semi")
 
 
 def write_quarantine(w: Warehouse, store: LayerStore) -> DataFrame:
@@ -184,36 +226,45 @@ def feed_columns(df: DataFrame) -> list:
 
 
 def dashboard_feed_export(w: Warehouse, store: LayerStore) -> DataFrame:
-    """Writes each feed as JSON lines under feeds/<feed> of the store; returns (feed, rows, path).
+    """Writes all feeds as JSON lines; returns feed, rows, path and whether the set was published.
 
     Besides the metric tables there are feeds of the run itself: check results, staged against
-    raw rows, and the reasons of rejected rows.
+    raw rows, and the reasons of rejected rows. Readers of the set "feeds" see one complete set: this one if
+    the gate passed, else the last one that did.
     """
-    parts, out_dir = [], store.path("feeds", "")
-    run_feeds = {"check_results": (quality_gate(w, store), ["check_id"]),
+    run, build = verdict(w, store), store.build("feeds")
+    results = check_log(store).where(F.col("run_id") == run.run_id)
+    run_feeds = {"check_results": (results, ["check_id"]),
                  "staging_audit": (quality.staging_counts(w), ["source_table"]),
                  "reject_summary": (reject_summary(w.quarantine), ["source_table", "reject_reason"])}
     feeds = {name: (getattr(w, name), keys) for name, keys in FEEDS.items()} | run_feeds
-    for name, (df, keys) in feeds.items():
+
+    def write(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
         formatted = df.select(*feed_columns(df))
-        if keys:
-            formatted = formatted.orderBy(*keys)
-        path = os.path.join(out_dir, name)
-        formatted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-        back = w.spark.read.schema(formatted.schema).json(path)
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("feed"), "rows",
-                                                                      F.lit(path).alias("path")))
-    return union_all(parts)
+        return build.write(formatted.orderBy(*keys) if keys else formatted, "feeds", name, "json",
+                           ignoreNullFields="false")
+
+    written = together([lambda name=name, df=df, keys=keys: write(name, df, keys) for name, (df, keys) in feeds.items()])
+    if run.passed:
+        build.publish()
+    return union_all([_row_count(df, name, "rows").select(
+        F.col("table_name").alias("feed"), "rows", F.lit(os.path.join(build.folder, "feeds", name)).alias("path"),
+        F.lit(run.passed).alias("published")) for df, name in zip(written, feeds)])
 
 
 def weekly_flagged_jobs(w: Warehouse, store: LayerStore) -> DataFrame:
-    """Writes the weekly alert tables and returns the ranked flags, one row per project and flag."""
-    flags = store.write(all_flags(w.project_flags, w.late_vendor_flags), "alerts", "flags")
-    ranked = store.write(rank_flagged(flags, w.project_summary), "alerts", "ranked_jobs")
+    """Writes the weekly alert tables; returns the ranked flags, one row per project and flag.
+
+    `published` says whether the gate passed and readers of the set "alerts" now see these tables.
+    """
+    run, build = verdict(w, store), store.build("alerts")
+    flags = build.write(all_flags(w.project_flags, w.late_vendor_flags), "alerts", "flags")
+    ranked = build.write(rank_flagged(flags, w.project_summary), "alerts", "ranked_jobs")
     w.override("rank_flagged", ranked)
-    store.write(w.watch_items, "alerts", "watch_items")
-    store.write(w.portfolio_kpis, "alerts", "portfolio_kpis")
+    together([lambda: build.write(w.watch_items, "alerts", "watch_items"),
+              lambda: build.write(w.portfolio_kpis, "alerts", "portfolio_kpis")])
+    if run.passed:
+        build.publish()
     return ranked.join(flags, "project_id").select(
         "alert_rank", "project_id", "project_name", "business_unit", "project_manager", "area", "severity",
-        "message")
-
+        "message", F.lit(run.passed).alias("published"))

@@ -7,15 +7,14 @@ results reaches the Spark driver.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.cleaning import blank_to_null, parse_amount, parse_date
-from jobledger.operators.checks import CRITICAL, INFO, WARN, count_checks, scalar_checks, union_all, with_status
+from jobledger.operators.checks import CRITICAL, INFO, WARN, count_checks, failing_rows, scalar_checks, union_all, with_status
 from jobledger.operators.lookup import flag_exists
 from jobledger.plans.procurement import OPEN_STATUSES
 from jobledger.plans.warehouse import PASS_THROUGH, REJECTING
@@ -28,6 +27,10 @@ RECORDABLE_FLAGS = ["Y", "N"]
 CONFIDENTIAL_COLUMNS = {"hourly_rate", "email"}
 
 
+# Rules that single rows of a table can break.
+Rules = tuple[DataFrame, list[tuple[str, str, Column]]]
+
+
 def _dup(df: DataFrame, cid: str, *keys: str) -> DataFrame:
     """Rows minus distinct non-null key values (a composite key is null when any part is)."""
     row = df.agg((F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in keys])).alias("v"))
@@ -50,7 +53,7 @@ def check_unique_keys(w) -> DataFrame:
     ])
 
 
-def check_references(w) -> DataFrame:
+def reference_rules(w) -> list[Rules]:
     s = w.staged
     proj, emp, codes = s("projects"), s("employees"), s("cost_codes")
     costs = flag_exists(flag_exists(s("actual_costs"), "project_id", proj, "project_id", "__p"),
@@ -62,18 +65,18 @@ def check_references(w) -> DataFrame:
     bl = flag_exists(flag_exists(s("budget_lines"), "project_id", proj, "project_id", "__p"),
                      "cost_code", codes, "cost_code", "__c")
     pm = flag_exists(proj, "pm_employee_id", emp, "employee_id", "__e")
-    return with_status([
-        count_checks(costs, [("STG-020", CRITICAL, ~F.col("__p")), ("STG-021", CRITICAL, ~F.col("__c"))]),
-        count_checks(flag_exists(s("billings"), "project_id", proj, "project_id", "__p"),
-                     [("STG-022", CRITICAL, ~F.col("__p"))]),
-        count_checks(flag_exists(s("change_orders"), "project_id", proj, "project_id", "__p"),
-                     [("STG-023", CRITICAL, ~F.col("__p"))]),
-        count_checks(tc, [("STG-024", CRITICAL, ~F.col("__p")), ("STG-024", CRITICAL, ~F.col("__e"))]),
-        count_checks(si, [("STG-025", CRITICAL, ~F.col("__p")),
-                          ("STG-025", CRITICAL, F.col("employee_id").isNotNull() & ~F.col("__e"))]),
-        count_checks(bl, [("STG-027", CRITICAL, ~F.col("__p") | ~F.col("__c"))]),
-        count_checks(pm, [("STG-028", CRITICAL, ~F.col("__e"))]),
-    ])
+    return [
+        (costs, [("STG-020", CRITICAL, ~F.col("__p")), ("STG-021", CRITICAL, ~F.col("__c"))]),
+        (flag_exists(s("billings"), "project_id", proj, "project_id", "__p"),
+         [("STG-022", CRITICAL, ~F.col("__p"))]),
+        (flag_exists(s("change_orders"), "project_id", proj, "project_id", "__p"),
+         [("STG-023", CRITICAL, ~F.col("__p"))]),
+        (tc, [("STG-024", CRITICAL, ~F.col("__p")), ("STG-024", CRITICAL, ~F.col("__e"))]),
+        (si, [("STG-025", CRITICAL, ~F.col("__p")),
+              ("STG-025", CRITICAL, F.col("employee_id").isNotNull() & ~F.col("__e"))]),
+        (bl, [("STG-027", CRITICAL, ~F.col("__p") | ~F.col("__c"))]),
+        (pm, [("STG-028", CRITICAL, ~F.col("__e"))]),
+    ]
 
 
 def _any_null(*cols: str):
@@ -83,26 +86,26 @@ def _any_null(*cols: str):
     return out
 
 
-def check_required(w) -> DataFrame:
+def required_rules(w) -> list[Rules]:
     s = w.staged
-    return with_status([
-        count_checks(s("actual_costs"), [("STG-030", CRITICAL, _any_null("project_id", "cost_code", "period",
-                                                                         "amount"))]),
-        count_checks(s("billings"), [("STG-031", CRITICAL, _any_null("project_id", "invoice_no", "period_end",
-                                                                     "gross_billed"))]),
-        count_checks(s("projects"), [("STG-032", CRITICAL, _any_null(
+    return [
+        (s("actual_costs"), [("STG-030", CRITICAL, _any_null("project_id", "cost_code", "period",
+                                                             "amount"))]),
+        (s("billings"), [("STG-031", CRITICAL, _any_null("project_id", "invoice_no", "period_end",
+                                                         "gross_billed"))]),
+        (s("projects"), [("STG-032", CRITICAL, _any_null(
             "project_name", "business_unit", "start_date", "planned_end_date", "original_contract_value",
             "status"))]),
-        count_checks(s("budget_lines"), [("STG-033", CRITICAL, _any_null("original_budget", "revised_budget",
-                                                                         "estimate_to_complete"))]),
-        count_checks(s("change_orders"), [("STG-034", CRITICAL, _any_null("amount", "submitted_date", "status"))]),
-        count_checks(s("safety_incidents"), [("STG-036", CRITICAL, _any_null("incident_date", "incident_type",
-                                                                             "recordable_flag"))]),
-        count_checks(s("timecards"), [("STG-036", CRITICAL, _any_null("week_ending", "regular_hours"))]),
-    ])
+        (s("budget_lines"), [("STG-033", CRITICAL, _any_null("original_budget", "revised_budget",
+                                                             "estimate_to_complete"))]),
+        (s("change_orders"), [("STG-034", CRITICAL, _any_null("amount", "submitted_date", "status"))]),
+        (s("safety_incidents"), [("STG-036", CRITICAL, _any_null("incident_date", "incident_type",
+                                                                 "recordable_flag"))]),
+        (s("timecards"), [("STG-036", CRITICAL, _any_null("week_ending", "regular_hours"))]),
+    ]
 
 
-def check_range(w) -> DataFrame:
+def range_rules(w) -> list[Rules]:
     s = w.staged
     costs = s("actual_costs").join(
         s("projects").select(F.col("project_id").alias("__pid"), F.col("start_date").alias("__start")).distinct(),
@@ -110,40 +113,71 @@ def check_range(w) -> DataFrame:
     amt = F.col("amount")
     g, r = F.col("gross_billed"), F.col("retainage_held")
     reg, ot = F.col("regular_hours"), F.col("overtime_hours")
-    return with_status([
-        count_checks(costs, [
+    return [
+        (costs, [
             ("STG-040", CRITICAL, (amt < 0) & ~F.col("is_credit_memo")),
             ("STG-041", CRITICAL, F.col("period") > F.lit(w.p.as_of)),
             ("STG-042", WARN, F.col("period") < F.last_day("__start")),
         ]),
-        count_checks(s("billings"), [("STG-043", CRITICAL, (g < 0) | (r < 0) | (r > g))]),
-        count_checks(s("timecards"), [("STG-044", CRITICAL, ~reg.between(0, 80) | ~ot.between(0, 40))]),
-        count_checks(s("purchase_orders"), [("STG-071", CRITICAL, F.col("quantity") <= 0)]),
-        count_checks(s("po_receipts"), [("STG-071", CRITICAL, F.col("received_qty") <= 0)]),
-    ])
+        (s("billings"), [("STG-043", CRITICAL, (g < 0) | (r < 0) | (r > g))]),
+        (s("timecards"), [("STG-044", CRITICAL, ~reg.between(0, 80) | ~ot.between(0, 40))]),
+        (s("purchase_orders"), [("STG-071", CRITICAL, F.col("quantity") <= 0)]),
+        (s("po_receipts"), [("STG-071", CRITICAL, F.col("received_qty") <= 0)]),
+    ]
 
 
-def check_domain(w) -> DataFrame:
+def domain_rules(w) -> list[Rules]:
     s = w.staged
     bu, st = F.col("business_unit"), F.col("status")
-    return with_status([
-        count_checks(s("projects"), [("STG-046", CRITICAL, ~bu.isin(*BUSINESS_UNITS) | ~st.isin(*PROJECT_STATUSES))]),
-        count_checks(s("change_orders"), [("STG-046", CRITICAL, ~st.isin(*CO_STATUSES))]),
-        count_checks(s("safety_incidents"), [("STG-046", CRITICAL, ~F.col("incident_type").isin(*INCIDENT_TYPES)
-                                              | ~F.col("recordable_flag").isin(*RECORDABLE_FLAGS))]),
-    ])
+    return [
+        (s("projects"), [("STG-046", CRITICAL, ~bu.isin(*BUSINESS_UNITS) | ~st.isin(*PROJECT_STATUSES))]),
+        (s("change_orders"), [("STG-046", CRITICAL, ~st.isin(*CO_STATUSES))]),
+        (s("safety_incidents"), [("STG-046", CRITICAL, ~F.col("incident_type").isin(*INCIDENT_TYPES)
+                                  | ~F.col("recordable_flag").isin(*RECORDABLE_FLAGS))]),
+    ]
 
 
-def check_consistency(w) -> DataFrame:
+def consistency_rules(w) -> list[Rules]:
     s = w.staged
     sub, dec, st = F.col("submitted_date"), F.col("decision_date"), F.col("status")
     co_bad = ((dec < sub) | ((st == "Pending") & dec.isNotNull()) | ((st != "Pending") & dec.isNull()))
     ob, cb, rb = F.col("original_budget"), F.col("approved_co_budget"), F.col("revised_budget")
-    return with_status([
-        count_checks(s("change_orders"), [("STG-047", CRITICAL, co_bad)]),
-        count_checks(s("budget_lines"), [("STG-048", CRITICAL, F.abs(ob + cb - rb) > 0.01)]),
-        count_checks(s("projects"), [("STG-049", CRITICAL, F.col("planned_end_date") <= F.col("start_date"))]),
-    ])
+    return [
+        (s("change_orders"), [("STG-047", CRITICAL, co_bad)]),
+        (s("budget_lines"), [("STG-048", CRITICAL, F.abs(ob + cb - rb) > 0.01)]),
+        (s("projects"), [("STG-049", CRITICAL, F.col("planned_end_date") <= F.col("start_date"))]),
+    ]
+
+
+def date_order_rules(w) -> list[Rules]:
+    """STG-072: orders promised or received before they were placed, and invoices from the future."""
+    ordered = F.col("order_date")
+    return [
+        (w.staged("purchase_orders"), [
+            ("STG-072", CRITICAL, (F.col("promised_date") < ordered) | (F.col("received_date") < ordered))]),
+        (w.staged("ap_invoices"), [("STG-072", CRITICAL, F.col("invoice_date") > F.lit(w.p.as_of))]),
+    ]
+
+
+def _counted(rules: Callable[[Any], list[Rules]], name: str, doc: str) -> Callable[[Any], DataFrame]:
+    def check(w) -> DataFrame:
+        return with_status([count_checks(df, checks) for df, checks in rules(w)])
+    check.__name__, check.__doc__ = name, doc
+    return check
+
+
+check_references = _counted(reference_rules, "check_references", "Staged rows whose parent is missing.")
+check_required = _counted(required_rules, "check_required", "Staged rows that miss required fields.")
+check_range = _counted(range_rules, "check_range", "Staged values outside their ranges.")
+check_domain = _counted(domain_rules, "check_domain", "Staged codes outside their allowed sets.")
+check_consistency = _counted(consistency_rules, "check_consistency", "Staged rows that contradict themselves.")
+check_date_order = _counted(date_order_rules, "check_date_order", "Staged dates in an impossible order.")
+ROW_RULES = [reference_rules, required_rules, range_rules, domain_rules, consistency_rules, date_order_rules]
+
+
+def rule_breakers(w) -> DataFrame:
+    """check_id, severity and the staged row as JSON, for every row and rule of the gate that it breaks."""
+    return union_all([failing_rows(df, checks, CONFIDENTIAL_COLUMNS) for rules in ROW_RULES for df, checks in rules(w)])
 
 
 def check_vendor_map(w) -> DataFrame:
@@ -444,7 +478,7 @@ def cost_freshness_check(w) -> DataFrame:
 
 CHECK_GROUPS = [
     check_not_empty, raw_profile, check_unique_keys, check_vendor_map, check_references, check_required, check_range,
-    check_domain, check_consistency, check_rejects_complete, check_staging_reconciliation, check_mart_keys,
+    check_domain, check_consistency, check_date_order, check_rejects_complete, check_staging_reconciliation, check_mart_keys,
     check_mart_references, calendar_contiguity, forbidden_columns, check_mart_reconciliation, check_procurement,
     cost_freshness_check, check_metric_logic, check_metric_reconciliation, check_metric_totals, business_exceptions,
 ]
@@ -454,18 +488,6 @@ class GateFailed(RuntimeError):
     """A critical check failed, so the run must not publish."""
 
 
-def gate_run(w, run_id: str | None = None, run_at: dt.datetime | None = None) -> Iterator[DataFrame]:
-    """The results of each group of checks, stamped with one run id and time, ready to append to the check log.
-
-    Groups are jobs of their own: one plan of all checks would take Spark longer to plan than to run.
-    """
-    rid = run_id or uuid.uuid4().hex[:12]
-    at = run_at or dt.datetime.now(dt.timezone.utc)
-    for group in CHECK_GROUPS:
-        yield group(w).select(F.lit(rid).alias("run_id"), F.lit(at).cast("timestamp").alias("run_at"),
-                              "check_id", "severity", "violations", "status")
-
-
 def latest_check_run(log: DataFrame) -> DataFrame:
     """Counts by status of the newest run (the run_id with the greatest run_at) in the check log."""
     newest = log.agg(F.max_by("run_id", "run_at").alias("__rid"))
@@ -473,9 +495,9 @@ def latest_check_run(log: DataFrame) -> DataFrame:
     return runs.groupBy("status").agg(F.count(F.lit(1)).alias("checks"))
 
 
-def enforce(results: DataFrame) -> DataFrame:
-    """Raises GateFailed when any critical check failed; returns the results otherwise."""
-    failed = results.where(F.col("status") == "FAIL").select("check_id").collect()
-    if failed:
-        raise GateFailed("critical checks failed: " + ", ".join(r.check_id for r in failed))
+def enforce(results: DataFrame, accepted: Collection[str] = ()) -> DataFrame:
+    """Raises GateFailed when a critical check failed that is not accepted; returns the results otherwise."""
+    failed = {r.check_id for r in results.where(F.col("status") == "FAIL").select("check_id").collect()}
+    if failed - set(accepted):
+        raise GateFailed("critical checks failed: " + ", ".join(sorted(failed - set(accepted))))
     return results

@@ -171,7 +171,7 @@ def stage_actual_costs(raw: DataFrame, projects: DataFrame, cost_codes: DataFram
         blank_to_null("vendor_name").alias("vendor_raw"),
         clean_text("source_system").alias("source_system"),
         clean_text("description").alias("description"),
-        RAW,
+        "extracted_at", RAW,
     )
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     t = flag_exists(t, "cost_code", cost_codes, "cost_code", "__has_code")
@@ -187,7 +187,7 @@ def stage_actual_costs(raw: DataFrame, projects: DataFrame, cost_codes: DataFram
     ])
     t = standardise_vendor(t, "vendor_raw", vendor_map)
     out = t.select(*[c for c in COST_COLUMNS if c != "is_credit_memo"], is_credit.alias("is_credit_memo"),
-                   reason.alias(REASON), RAW)
+                   "extracted_at", reason.alias(REASON), RAW)
     return Classified("actual_costs", "cost_id", out, COST_COLUMNS)
 
 

@@ -8,15 +8,20 @@ caller can swap any layer for a persisted copy (see `override`).
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
+from collections import defaultdict
 from collections.abc import Callable
+from threading import RLock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.operators.quarantine import REASON
 from jobledger.params import Params
-from jobledger.plans import (access, alerts, cash, field, finance, hours, marts, plant, procurement, safety, sales,
+from jobledger.plans import (access, alerts, cash, field, finance, gaps, hours, marts, plant, procurement, safety, sales,
                              staging, subcontracts, summary)
 from jobledger.plans.staging import Classified
 from jobledger.sources.files import stamps
@@ -60,11 +65,15 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], params: Params | None = None,
-                 materialize: str | None = None, layer_root: str | None = None):
+                 materialize: str | None = None, layer_root: str | None = None, exports: str | None = None):
         self.spark = spark
+        # Names the exports in their present state, so that what is known of them can be found again.
+        self.exports = exports or uuid.uuid4().hex
         self.raw = raw
         self.p = params or Params()
         self._memo: dict[str, object] = {}
+        # Jobs that run at the same time may ask for the same layer; each is built once.
+        self._locks: defaultdict[str, RLock] = defaultdict(RLock)
         if materialize is None:
             materialize = os.environ.get("JOBLEDGER_MATERIALIZE") or (
                 "write" if (layer_root or _has_checkpoint_dir(spark)) else "persist")
@@ -78,7 +87,8 @@ class Warehouse:
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, params: Params | None = None,
                   materialize: str | None = None) -> "Warehouse":
-        return cls(spark, read_raw_tables(spark, path), params, materialize)
+        state = hashlib.sha256(repr(source_fingerprint(spark, path)).encode()).hexdigest()[:16]
+        return cls(spark, read_raw_tables(spark, path), params, materialize, exports=state)
 
     @classmethod
     def shared(cls, spark: SparkSession, path: str) -> "Warehouse":
@@ -117,12 +127,13 @@ class Warehouse:
         return value
 
     def _get(self, name: str, build: Callable[[], object], shared: bool = False):
-        if name not in self._memo:
-            value = build()
-            if shared:
-                value = self._materialize(name, value)
-            self._memo[name] = value
-        return self._memo[name]
+        with self._locks[name]:
+            if name not in self._memo:
+                value = build()
+                if shared:
+                    value = self._materialize(name, value)
+                self._memo[name] = value
+            return self._memo[name]
 
     def override(self, name: str, value: object) -> None:
         """Replace a memoised layer, for example with a persisted copy of it."""
@@ -298,6 +309,17 @@ class Warehouse:
         return self._get("project_cost_by_code", lambda: finance.project_cost_by_code(
             self.fact_budget, self.fact_cost, self.dim_project, self.dim_cost_code))
 
+    @property
+    def cost_restatement_history(self) -> DataFrame:
+        # The classified frame still has the time of extraction, which the staged table leaves out.
+        costs = self.classified("actual_costs").frame
+        return self._get("cost_restatement_history", lambda: finance.cost_restatement_history(
+            costs.where(F.col(REASON).isNull())))
+
+    @property
+    def lookup_gaps(self) -> DataFrame:
+        return self._get("lookup_gaps", lambda: gaps.lookup_gaps(self))
+
     @property
     def project_cost_curve(self) -> DataFrame:
         return self._get("project_cost_curve", lambda: finance.project_cost_curve(
@@ -426,8 +448,8 @@ class Warehouse:
 
     @property
     def scope_for_role(self) -> DataFrame:
-        return self._get("scope_for_role", lambda: access.scope_for_role(self.role_directory,
-                                                                         self.project_summary))
+        return self._get("scope_for_role", lambda: access.scope_for_role(
+            {name: getattr(self, name) for name in access.RULES}, self.project_summary, self.po_line_status))
 
     @property
     def scoped_kpis(self) -> DataFrame:

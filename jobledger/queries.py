@@ -7,15 +7,16 @@ scheduler or notebook calls; the Warehouse does the wiring.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
-import os
-
 from jobledger.plans import pipeline, quality, value_maps
 from jobledger.sources.layers import LayerStore, source_name
 from jobledger.streaming.costs import start_cost_stream, staged_costs
+from jobledger.streaming.source import StreamPlace
 from jobledger.streaming.timecards import start_timecard_stream, weekly_hours
 from jobledger.plans.warehouse import Warehouse
 
@@ -64,6 +65,14 @@ def project_schedule_variance(spark: SparkSession, path: str) -> DataFrame:
     return warehouse(spark, path).project_schedule_variance
 
 
+def cost_restatement_history(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).cost_restatement_history
+
+
+def lookup_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse(spark, path).lookup_gaps
+
+
 def change_order_detail(spark: SparkSession, path: str) -> DataFrame:
     return warehouse(spark, path).change_order_detail
 
@@ -175,7 +184,10 @@ def reject_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def raw_load_audit(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.load_raw_layer(warehouse(spark, path), _store(spark, path))
+    build = _store(spark, path).build("raw")
+    audit = pipeline.load_raw_layer(warehouse(spark, path), build)
+    build.publish()
+    return audit
 
 
 # ---------------------------------------------------------------- marts
@@ -216,6 +228,7 @@ check_required = _check(quality.check_required)
 check_range = _check(quality.check_range)
 check_domain = _check(quality.check_domain)
 check_consistency = _check(quality.check_consistency)
+rule_breakers = _check(quality.rule_breakers)
 check_vendor_map = _check(quality.check_vendor_map)
 check_rejects_complete = _check(quality.check_rejects_complete)
 check_mart_keys = _check(quality.check_mart_keys)
@@ -284,14 +297,19 @@ def _store(spark: SparkSession, path: str) -> LayerStore:
 
 
 def staging_run(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.staging_run(warehouse(spark, path), _store(spark, path))
+    build = _store(spark, path).build("staging")
+    audit = pipeline.staging_run(warehouse(spark, path), build)
+    build.publish()
+    return audit
 
 
 def warehouse_build(spark: SparkSession, path: str) -> DataFrame:
-    w, store = warehouse(spark, path), _store(spark, path)
-    pipeline.staging_run(w, store)
-    built = pipeline.warehouse_build(w, store)
-    pipeline.write_metrics(w, store)
+    """Rebuilds staged tables, star schema and metrics; readers of the set "warehouse" get all of them at once."""
+    w, build = warehouse(spark, path), _store(spark, path).build("warehouse")
+    pipeline.staging_run(w, build)
+    built = pipeline.warehouse_build(w, build)
+    pipeline.write_metrics(w, build)
+    build.publish()
     return built
 
 
@@ -300,8 +318,9 @@ def quality_gate(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_check_run(spark: SparkSession, path: str) -> DataFrame:
-    w, store = warehouse(spark, path), _store(spark, path)
-    pipeline.quality_gate(w, store)
+    """Counts by status of the newest finished run; if the exports have not been checked yet, they are."""
+    store = _store(spark, path)
+    pipeline.verdict(warehouse(spark, path), store)
     return quality.latest_check_run(pipeline.check_log(store))
 
 
@@ -314,29 +333,30 @@ def weekly_flagged_jobs(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
-def _stream_root(spark: SparkSession, path: str, name: str) -> str:
-    """A lasting folder for a stream's output and checkpoint, so that the next call resumes it."""
-    return _store(spark, path).path("streams", name)
+def _exports(path: str, *tables: str) -> list[str]:
+    return [os.path.join(path, f"{table}.parquet") for table in tables]
 
 
 def cost_stream_staging(spark: SparkSession, path: str) -> DataFrame:
     """Stages the job-cost export as a stream to completion and returns the staged postings."""
-    w = warehouse(spark, path)
-    root = _stream_root(spark, path, "costs")
-    q = start_cost_stream(spark, os.path.join(path, "actual_costs.parquet"), w.stg_projects, w.stg_cost_codes,
-                          w.vendor_map, os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
-    q.awaitTermination()
-    return staged_costs(spark, os.path.join(root, "out"))
+    w, [source] = warehouse(spark, path), _exports(path, "actual_costs")
+    place = StreamPlace(spark, _store(spark, path), "costs", source, _exports(path, "projects", "cost_codes"))
+    out = os.path.join(place.folder, "out")
+    start_cost_stream(spark, source, w.stg_projects, w.stg_cost_codes, w.vendor_map, out,
+                      os.path.join(place.folder, "checkpoint"), w.p).awaitTermination()
+    place.remember()
+    return staged_costs(spark, out, w.vendor_map)
 
 
 def timecard_stream_weekly_hours(spark: SparkSession, path: str) -> DataFrame:
     """Maintains weekly hours from the timecard export read as a stream; returns the weekly table."""
-    w = warehouse(spark, path)
-    root = _stream_root(spark, path, "timecards")
-    q = start_timecard_stream(spark, os.path.join(path, "timecards.parquet"), w.stg_employees, w.stg_projects,
-                              os.path.join(root, "out"), os.path.join(root, "checkpoint"), w.p)
-    q.awaitTermination()
-    return weekly_hours(spark, os.path.join(root, "out"))
+    w, [source] = warehouse(spark, path), _exports(path, "timecards")
+    place = StreamPlace(spark, _store(spark, path), "timecards", source, _exports(path, "employees", "projects"))
+    out = os.path.join(place.folder, "out")
+    start_timecard_stream(spark, source, w.stg_employees, w.stg_projects, out,
+                          os.path.join(place.folder, "checkpoint"), w.p).awaitTermination()
+    place.remember()
+    return weekly_hours(spark, out)
 
 
 # ---------------------------------------------------------------- CRM and field operations (need those exports)

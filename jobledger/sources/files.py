@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, target = _resolve(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder in ascending order; none if the folder is absent."""
     fs, target = _resolve(spark, path)

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.params import Params
-from jobledger.plans.staging import stage_actual_costs
+from jobledger.plans.staging import COST_COLUMNS, stage_actual_costs, standardise_vendor
 from jobledger.streaming.source import export_stream
 
 
@@ -39,8 +39,13 @@ def start_cost_stream(spark: SparkSession, source: str, projects: DataFrame, cos
     return writer.start()
 
 
-def staged_costs(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_root, "staged")).drop("batch_id")
+def staged_costs(spark: SparkSession, out_root: str, vendor_map: DataFrame | None = None) -> DataFrame:
+    """All staged postings; with a vendor map, under the names that it gives their vendors now.
+
+    Later postings can make another spelling of a vendor the commonest, which renames earlier ones too.
+    """
+    staged = spark.read.parquet(os.path.join(out_root, "staged")).select(*COST_COLUMNS)
+    return staged if vendor_map is None else standardise_vendor(staged, "vendor_raw", vendor_map).select(*COST_COLUMNS)
 
 
 def quarantined_costs(spark: SparkSession, out_root: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from jobledger import Warehouse
 from jobledger.sources.raw import RAW_COLUMNS, columns_of
 
@@ -52,6 +50,8 @@ def _warehouse(spark):
     raw["schedule_milestones"] = _raw(spark, "schedule_milestones", [
         {"milestone_id": "M1", "project_id": "P1", "milestone_name": "Start", "planned_date": "2024-02-01",
          "forecast_date": "2024-02-01", "actual_date": "2024-02-03"},
+        {"milestone_id": "M4", "project_id": "P1", "milestone_name": "Roof", "planned_date": "2026-09-15",
+         "forecast_date": "2026-10-05"},
         {"milestone_id": "M2", "project_id": "P1", "milestone_name": "Topping out", "planned_date": "2026-11-01",
          "forecast_date": "2026-11-20"},
         {"milestone_id": "M3", "project_id": "P1", "milestone_name": "Handover", "planned_date": "2027-06-01",
@@ -68,9 +68,11 @@ def test_opportunities_and_bids(spark):
     assert reasons == {"O1": None, "O2": None, "O3": None, "O4": None, "O5": "orphan_account_fk",
                        "O6": "invalid_stage", "O7": "unparseable_value"}
     fact = {r.opportunity_id: r for r in w.fact_opportunity.collect()}
-    assert fact["O3"].stage == "Negotiation" and str(fact["O3"].bid_amount) == "180.00"
-    assert fact["O1"].project_key is not None and not fact["O1"].is_awarded_unstarted
-    assert fact["O2"].is_awarded_unstarted
+    assert set(fact) == {"O1", "O2", "O3", "O4"}
+    bid = fact["O3"].latest_bid
+    assert fact["O3"].stage == "Negotiation" and (bid.bid_id, str(bid.bid_amount)) == ("B3", "180.00")
+    assert float(fact["O3"].weighted_value) == 100.0 and fact["O4"].latest_bid is None
+    assert fact["O1"].project_key is not None and fact["O2"].project_key is None
     bids = {r.bid_id: r.reject_reason
             for r in w.optional_classified("bids").frame.select("bid_id", "reject_reason").collect()}
     assert bids["B4"] == "orphan_opportunity_fk"
@@ -92,10 +94,8 @@ def test_rfis_and_milestones(spark):
                for r in w.optional_classified("rfis").frame.select("rfi_id", "reject_reason").collect()}
     assert reasons["R3"] == "response_before_submission" and reasons["R4"] == "orphan_project_fk"
     s = w.schedule_by_project.collect()[0]
-    assert (s.milestones_total, s.milestones_complete) == (3, 1)
-    assert s.final_milestone == "Handover" and s.final_slip_days == 44 and s.schedule_status == "Late"
-    assert s.next_milestone == "Topping out" and s.next_planned_date == dt.date(2026, 11, 1)
-    assert w.milestone_detail.count() == 3
+    assert (s.done, s.late, s.upcoming, s.largest_slip_days) == (1, 1, 2, 44)
+    assert w.milestone_detail.count() == 4
 
 
 def test_equipment_and_inventory(spark):

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from jobledger import Warehouse
+from jobledger import Warehouse, queries
+from jobledger.sources.layers import LayerStore
 from jobledger.streaming.costs import quarantined_costs, staged_costs, start_cost_stream
+from jobledger.streaming.source import StreamPlace
 from jobledger.streaming.timecards import start_timecard_stream, weekly_hours
 from jobledger.functions.calendar import key_to_date
 
@@ -69,6 +73,50 @@ def test_timecard_stream_equals_fact_hours(spark, data_dir, tmp_path):
     assert got == sorted(tuple(r) for r in fact.collect())
 
 
+def test_streams_follow_replaced_and_added_exports(spark, data_dir, tmp_path):
+    """Files that a stream has read are replaced, then others are added; each time it equals its batch query."""
+    folder = os.path.join(str(tmp_path), "exports")
+    os.makedirs(folder)
+    for name in os.listdir(os.path.join(data_dir, "sf0.001")):
+        shutil.copy(os.path.join(data_dir, "sf0.001", name), folder)
+
+    def compare():
+        w = queries.warehouse(spark, folder)
+        costs = queries.cost_stream_staging(spark, folder)
+        assert sorted(map(tuple, costs.collect()), key=repr) == sorted(map(tuple, w.staged("actual_costs").collect()), key=repr)
+        hours = queries.timecard_stream_weekly_hours(spark, folder)
+        fact = w.fact_hours.join(w.dim_project.select("project_key", "project_id"), "project_key").select(
+            "project_id", key_to_date("date_key").alias("week_ending"), "hours", "worker_count")
+        assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, fact.collect()))
+        return costs.count()
+
+    whole = compare()
+    assert compare() == whole
+    for table in ("actual_costs", "timecards"):
+        file = os.path.join(folder, f"{table}.parquet")
+        rows = pq.read_table(file)
+        # A new file takes the place of the old one, as an export does.
+        pq.write_table(rows.slice(0, len(rows) // 2), file + ".new")
+        os.replace(file + ".new", file)
+    assert 0 < compare() < whole
+
+
+def test_a_stream_goes_on_while_its_export_gains_files(spark, tmp_path):
+    source, lookup = str(tmp_path / "costs.parquet"), str(tmp_path / "projects.parquet")
+    store = LayerStore(spark, str(tmp_path), name="books")
+    place = lambda: StreamPlace(spark, store, "costs", source, [lookup]).folder
+    spark.range(3).write.parquet(source)
+    spark.range(3).write.parquet(lookup)
+    first = place()
+    spark.range(4).write.mode("append").parquet(source)
+    assert place() == first
+    spark.range(5).write.mode("overwrite").parquet(source)
+    second = place()
+    assert second != first and place() == second
+    spark.range(5).write.mode("overwrite").parquet(lookup)
+    assert place() not in (first, second)
+
+
 def test_weekly_workers_approx_within_bounds(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     w = Warehouse.from_path(spark, folder)
