@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.llm.tables import table
-from jobledger.llm.words import mixed, pieces, word_hashes
+from jobledger.llm.words import mixed, pieces, shingles, word_hashes
 
 SHORTEST = 8
 LONGEST = 64
@@ -89,16 +89,19 @@ class ItemClass:
         self.keys = np.concatenate(keys, axis=1)
         self.order = np.argsort(self.keys, axis=1)
         self.keys = np.take_along_axis(self.keys, self.order, axis=1)
-        self.bitmaps = np.zeros((self.tables, 1 << _BITMAP), bool)
+        # One bit for each beginning of a key, as most keys of documents are no item's.
+        self.bitmaps = np.zeros((self.tables, 1 << _BITMAP - 3), np.uint8)
         for bitmap, own in zip(self.bitmaps, self.keys):
-            bitmap[own >> np.uint64(64 - _BITMAP)] = True
+            begin = own >> np.uint64(64 - _BITMAP)
+            np.bitwise_or.at(bitmap, begin >> np.uint64(3), np.uint8(1) << (begin & np.uint64(7)).astype(np.uint8))
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Distinct (place where the item would begin, item) of all windows that share a key with an item's."""
         starts = np.arange(0, len(words), self.step)
         found = [np.zeros((0, 2), np.int64)]
         for keys, own, order, bitmap in zip(walk_keys(words, starts, self.size, self.tables), self.keys, self.order, self.bitmaps):
-            near = np.flatnonzero(bitmap[keys >> np.uint64(64 - _BITMAP)])
+            begin = keys >> np.uint64(64 - _BITMAP)
+            near = np.flatnonzero(bitmap[begin >> np.uint64(3)] >> (begin & np.uint64(7)).astype(np.uint8) & np.uint8(1))
             low, high = (np.searchsorted(own, keys[near], side) for side in ("left", "right"))
             count = high - low
             hit = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
@@ -120,18 +123,44 @@ class ItemClass:
         return out
 
 
-def item_classes(items: list[tuple[int, np.ndarray]]) -> list[ItemClass]:
+@dataclass
+class ShortItems:
+    """The items of one number of words below ``SHORTEST``, which only an exact copy can match."""
+
+    size: int
+    items: list[tuple[int, np.ndarray]]
+
+    def __post_init__(self) -> None:
+        runs = np.concatenate([shingles(words, self.size) for _, words in self.items])
+        self.order = np.argsort(runs, kind="stable")
+        self.runs = runs[self.order]
+
+    def candidates(self, words: np.ndarray) -> np.ndarray:
+        """(place where the item begins, item) of every copy."""
+        if len(words) < self.size:
+            return np.zeros((0, 2), np.int64)
+        found = shingles(words, self.size)
+        low, high = (np.searchsorted(self.runs, found, side) for side in ("left", "right"))
+        count = high - low
+        hit = self.order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        return np.stack([np.repeat(np.arange(len(found)), count), hit], axis=1)
+
+
+def item_classes(items: list[tuple[int, np.ndarray]]) -> list[ItemClass | ShortItems]:
     """Items by window size; a longer item than ``LONGEST`` words counts as its overlapping passages."""
     classes: dict[int, list[tuple[int, np.ndarray]]] = {}
+    short: dict[int, list[tuple[int, np.ndarray]]] = {}
     for name, words in items:
         cuts = [(0, len(words))] if len(words) <= LONGEST else [(a, a + LONGEST) for a in [*range(0, len(words) - LONGEST, LONGEST // 2), len(words) - LONGEST]]
         for a, b in cuts:
             if b - a >= SHORTEST:
                 classes.setdefault(1 << (b - a).bit_length() - 1, []).append((name, words[a:b]))
-    return [ItemClass(size, own) for size, own in sorted(classes.items())]
+            elif b > a:
+                short.setdefault(b - a, []).append((name, words[a:b]))
+    return [*(ShortItems(size, own) for size, own in sorted(short.items())), *(ItemClass(size, own) for size, own in sorted(classes.items()))]
 
 
-def matches(words: np.ndarray, first: np.ndarray, classes: list[ItemClass]) -> dict[tuple[int, int], tuple[int, int]]:
+def matches(words: np.ndarray, first: np.ndarray, classes: list[ItemClass | ShortItems]) -> dict[tuple[int, int], tuple[int, int]]:
     """For each (row, item) within the allowed edits, the fewest edits and the word of the row near which it begins."""
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for group in classes:
@@ -143,7 +172,7 @@ def matches(words: np.ndarray, first: np.ndarray, classes: list[ItemClass]) -> d
             if best.get((row, name), (1, 0))[0] == 0:
                 continue
             a, b = int(first[row]), int(first[row + 1])
-            most = int(EDITS * len(item))
+            most = int(EDITS * len(item)) if len(item) >= SHORTEST else 0
             if a <= start and start + len(item) <= b and np.array_equal(words[start : start + len(item)], item):
                 edits = 0
             else:
@@ -158,8 +187,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, edits and start of every benchmark item that a document holds within a quarter of its words.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; more columns are ignored. Null and
-    empty texts hold nothing. Items of fewer than eight words are too common in any text and take no part;
-    of items over 64 words, every passage of that length counts. The benchmark is read in runs of
+    empty texts hold nothing. Items of fewer than eight words must occur word for word, and of items over 64
+    words, every passage of that length counts. The benchmark is read in runs of
     ``ITEMS_AT_ONCE`` items, each of which is held against all documents.
     """
 
@@ -193,13 +222,16 @@ def item_runs(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
 
 
 def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text holds no benchmark item, by the rule of ``find_items``."""
+    """The rows of ``documents`` whose text holds no benchmark item, by the rule of ``find_items``.
+
+    Items of fewer than eight words, such as "yes", say nothing about where a text is from and reject none.
+    """
     for items in item_runs(benchmark):
         made: list[list[ItemClass]] = []
 
         def clean(batches: Iterator[pa.RecordBatch], items=items, made=made) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text", 2 << 20):
-                made or made.append(item_classes(items))
+                made or made.append(item_classes([i for i in items if len(i[1]) >= SHORTEST]))
                 words, first = word_hashes(batch.column("text"))
                 keep = np.ones(batch.num_rows, bool)
                 keep[[row for row, _ in matches(words, first, made[0])] if len(words) else []] = False

@@ -4,12 +4,13 @@ Neither kind of vocabulary used here joins anything across the start of a white-
 ASCII letter and ASCII punctuation other than an apostrophe. A text is cut there into pieces that can be
 encoded alone; each distinct piece of a batch is encoded once and most are remembered (under a 64-bit
 hash, in some 30 bytes each), which is several times faster than encoding every text. A piece of letters alone is one unit of the vocabulary's merge
-model and goes straight to it. Texts with white space beyond ASCII, where the rule has exceptions, are
-encoded in one piece.
+model and goes straight to it. Texts with white space beyond ASCII, where the rule has exceptions, and
+texts that hold an added token of the vocabulary, such as <|endoftext|>, are encoded in one piece.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 from itertools import chain
@@ -63,7 +64,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        added = (re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.whole = "|".join([_ODD_SPACE, *(f"(?i:{t})" for t in added)])
         self.merge = self.tokenizer.model.tokenize
         self.lower = self.tokenizer.normalizer is not None
         self.hashes = np.zeros(0, np.uint64)
@@ -75,7 +77,7 @@ class Encoder:
         kinds = _KINDS[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = _ENDS[4 * kinds[:-1] + kinds[1:]]
-        odd = pc.fill_null(pc.match_substring_regex(column, _ODD_SPACE), False).to_numpy(zero_copy_only=False)
+        odd = pc.fill_null(pc.match_substring_regex(column, self.whole), False).to_numpy(zero_copy_only=False)
         for i in np.flatnonzero(odd):
             cut[at[i] : at[i + 1]] = False
         cut[at] = True

@@ -30,6 +30,10 @@ MUCH_TEXT = 200
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li main ol p pre section summary table tbody td tfoot th thead tr ul html".split())
+#: Elements whose end tag may be left out: what a start tag ends, up to the element around them all.
+ENDS = {tag: (frozenset(own.split()), frozenset(around.split())) for tags, own, around in (
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("option optgroup", "option", "select datalist"), ("td th", "td th", "tr table"),
+    ("tr", "tr td th", "table tbody thead tfoot"), ("tbody thead tfoot", "tbody thead tfoot tr td th", "table")) for tag in tags.split()}
 REGIONS = frozenset("article main body div section td".split())
 LEFT_OUT = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
@@ -87,7 +91,6 @@ class Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._near += 1
-        _, out, region, marks = self._open[-1]
         if tag == "br":
             self._parts.append((" ", frozenset()))
         if tag in BLOCKS or tag in LEFT_OUT:
@@ -96,7 +99,12 @@ class Lines(HTMLParser):
             return
         if tag == "p" and self._open[-1][0] == "p":
             self._open.pop()
-            _, out, region, marks = self._open[-1]
+        elif tag in ENDS:
+            own, around = ENDS[tag]
+            inner = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] in around), 0)
+            first = next((i for i in range(inner + 1, len(self._open)) if self._open[i][0] in own), len(self._open))
+            del self._open[first:]
+        _, out, region, marks = self._open[-1]
         if not out:
             known = dict(attrs)
             out = tag in LEFT_OUT or (known.get("role") or "").lower() in ROLES or tag == "header" and region[1] not in ("article", "main")

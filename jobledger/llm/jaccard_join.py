@@ -25,6 +25,8 @@ from jobledger.llm.words import mixed, pieces, shingles, word_hashes
 
 WORDS = 5
 BLOCK = 1024
+#: Shingles for each task that looks for shared signatures.
+SHINGLES_AT_ONCE = 2 << 20
 _MARK = 0x9E3779B97F4A7C15
 
 
@@ -85,12 +87,11 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(measure, "doc_id long, n_shingles long, set_key long")
 
 
-def _shared_signatures(documents: DataFrame) -> DataFrame:
+def _shared_signatures(documents: DataFrame, parts: int) -> DataFrame:
     """set_key, kind, least, signature and sets for the signatures that more than one set has.
 
-    Signatures travel packed, as one row for each batch of texts and part of their range.
+    Signatures travel packed, as one row for each batch of texts and each of the ``parts`` of their range.
     """
-    parts = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -138,10 +139,10 @@ def _shared_signatures(documents: DataFrame) -> DataFrame:
 _PACKED = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in ("short", "count", "keys", "kinds", "least"))])
 
 
-def _candidate_groups(documents: DataFrame) -> DataFrame:
+def _candidate_groups(documents: DataFrame, parts: int) -> DataFrame:
     """set_key and the candidate group of each set that may have a similar one."""
     run = Window.partitionBy("set_key", "kind")
-    ranked = (_shared_signatures(documents).withColumn("n", F.count("*").over(run)).where("n >= least")
+    ranked = (_shared_signatures(documents, parts).withColumn("n", F.count("*").over(run)).where("n >= least")
               .withColumn("place", F.row_number().over(run.orderBy("sets", "signature")))
               .where(F.col("place") <= F.col("n") - F.greatest("least", F.lit(1)) + 1).select("signature", "set_key"))
     kept = written(ranked)
@@ -217,7 +218,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sets = written(_sets(documents))
     full = sets.where("n_shingles > 0")
-    found = connected(_links(documents, full, written(_candidate_groups(documents))))
+    # A set has no more signatures than shingles in each of two bands, so this bounds what a task holds.
+    parts = 1 + (full.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_AT_ONCE
+    found = connected(_links(documents, full, written(_candidate_groups(documents, parts))))
     grouped = written(full.join(found, full.set_key == found.node, "left").select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("c")))
     names = grouped.groupBy("c").agg(F.min("doc_id").alias("component_id"))
     empty = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

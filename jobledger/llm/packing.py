@@ -26,7 +26,7 @@ GROUP = 8_192
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def best_fit(lengths: np.ndarray, capacities: tuple[float, float, float], weights: tuple[float, float, float] = (1.0, 0.0, 0.0), by: str = "norm") -> np.ndarray:
+def best_fit(lengths: np.ndarray, capacities: tuple[float, float, float], weights: tuple[float, float, float] = (1.0, 1.0, 1.0), by: str = "norm") -> np.ndarray:
     """The sequence, numbered from 0, of each piece; every piece must fit an empty sequence.
 
     Needs and remains are fractions of the capacities. ``weights`` say how much each of tokens, documents and

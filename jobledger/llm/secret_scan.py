@@ -42,7 +42,8 @@ STREAM = re.compile(r"H4sI|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r])")
 READABLE = re.compile(rb"[\x20-\x7e]{12}")
 STREAM_PIECE = 1 << 16
 SUSPECT = r"""(?i:passw|secret|token|api_?key)(?i:ord|d|)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}"""
-LARGEST_INFLATED = 64 << 20
+INFLATED_PIECE = 1 << 20
+OVERLAP = 1 << 16
 
 
 class Span(NamedTuple):
@@ -76,19 +77,14 @@ def plain_secrets(text: str) -> Iterator[Span]:
             yield Span(m.start(), kind, m.end())
 
 
-def _percent(code: str) -> str | None:
-    try:
-        return bytes.fromhex(code.replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(code: str) -> str:
+    """One character for each byte. Bytes other than ASCII are no part of any secret and only keep their place."""
+    return bytes.fromhex(code.replace("%", "")).decode("ascii", "replace")
 
 
-def _escapes(code: str) -> str | None:
-    units = b"".join(int(x[1:], 16).to_bytes(2, "little") for x in re.findall(r"[ux][0-9A-Fa-f]+", code))
-    try:
-        return units.decode("utf-16-le")
-    except UnicodeDecodeError:
-        return None
+def _escapes(code: str) -> str:
+    units = (int(x[1:], 16) for x in re.findall(r"[ux][0-9A-Fa-f]+", code))
+    return "".join(chr(u) if u < 128 else "\ufffd" for u in units)
 
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
@@ -102,10 +98,8 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
     for m in pattern.finditer(layer.text):
         plain = decode(m[0])
-        if not plain:
-            continue
         keep(at, m.start())
-        step = len(m[0]) // len(plain) if len(m[0]) % len(plain) == 0 and plain.isascii() else 0
+        step = len(m[0]) // len(plain) if len(m[0]) % len(plain) == 0 else 0
         for i in range(len(plain)):
             a, b = layer.span(m.start() + i * step, m.start() + (i + 1) * step) if step else layer.span(*m.span())
             begins.append([a])
@@ -124,18 +118,27 @@ def _decoded(code: str) -> bytes:
     return base64.b64decode(code + "=" * (-len(code) % 4))
 
 
-def _inflated(code: str, start: int) -> bytes:
-    """What a gzip or zlib stream that begins at ``start`` of base64 characters holds, as far as it can be read."""
-    out, size, stream = [], 0, zlib.decompressobj(wbits=47)
+def _inflated(code: str, start: int) -> Iterator[bytes]:
+    """What gzip or zlib streams that follow each other from ``start`` of base64 characters hold, as far as they can be read.
+
+    Pieces overlap, so that no secret is cut.
+    """
+    held, stream = b"", zlib.decompressobj(wbits=47)
     for a in range(start, len(code), STREAM_PIECE):
-        try:
-            out.append(stream.decompress(_decoded(code[a : a + STREAM_PIECE]), LARGEST_INFLATED - size))
-        except zlib.error:
-            break
-        size += len(out[-1])
-        if stream.eof or size >= LARGEST_INFLATED:
-            break
-    return b"".join(out)
+        data = _decoded(code[a : a + STREAM_PIECE])
+        while data:
+            try:
+                held += stream.decompress(data, INFLATED_PIECE)
+            except zlib.error:
+                yield held
+                return
+            data = stream.unconsumed_tail
+            if stream.eof:
+                data, stream = stream.unused_data, zlib.decompressobj(wbits=47)
+            if len(held) > INFLATED_PIECE:
+                yield held
+                held = held[-OVERLAP:]
+    yield held + stream.flush()
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
@@ -155,9 +158,9 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
                 place = start + np.arange(len(data)) * 4 // 3
                 yield Layer(data.decode("ascii", "replace"), begins[place], ends[place + 1])
         for x in STREAM.finditer(code):
-            data = _inflated(code, x.start())
-            if READABLE.search(data):
-                yield Layer(data.decode("ascii", "replace"), np.full(len(data), begins[x.start()]), np.full(len(data), ends[-1]))
+            for data in _inflated(code, x.start()):
+                if READABLE.search(data):
+                    yield Layer(data.decode("ascii", "replace"), np.broadcast_to(begins[x.start()], len(data)), np.broadcast_to(ends[-1], len(data)))
 
 
 def secrets_of(text: str) -> tuple[list[Span], list[Span]]:

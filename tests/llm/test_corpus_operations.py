@@ -82,6 +82,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.find_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    # Texts made up for the test.
+    documents = spark.createDataFrame([(1, "so Two plus two is four."), (2, "two plus three is four."), (3, "plus"), (4, None), (5, "is")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "two plus two"), (2, "is"), (3, "is four. and more"), (4, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits, r.start) for r in decontamination.find_items(documents, benchmark).collect()}
+    assert found == {(1, 1, 0, 1), (1, 2, 0, 4), (2, 2, 0, 3), (5, 2, 0, 0)}
+    assert decontamination.without_items(documents, benchmark).count() == 5
+
+
 def test_recall_of_edited_items():
     items = [made(int(n)) for n in RANDOM.integers(16, 60, 100)]
     words = lambda rows: word_hashes(pa.array([" ".join(r) for r in rows]))

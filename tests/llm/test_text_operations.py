@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from jobledger.llm import html_text, packing, quality, secret_scan, token_files
 from jobledger.llm.encoding import Encoder
@@ -38,9 +39,11 @@ def test_words_are_runs_of_other_bytes_than_white_space():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_encode_as_whole_texts_do(name):
     encoder = Encoder(vocabulary(name))
-    ids, first = encoder.encode(pa.array(TEXTS, pa.string()))
-    for text, a, b in zip(TEXTS, first, first[1:]):
-        assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    texts = [*TEXTS, "one<|endoftext|>two", "a <|ENDOFTEXT|> b", "<|startoftext|>", "plain words"]
+    ids, first = encoder.encode(pa.array(texts, pa.string()))
+    library = Tokenizer.from_file(vocabulary(name))
+    for text, a, b in zip(texts, first, first[1:]):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
@@ -56,7 +59,7 @@ def test_token_files_round_trip(spark, documents, tmp_path):
     path = str(tmp_path / "ids")
     token_files.write_token_files(documents, path, vocabulary("word_bpe_49k.json"), 49_408, end=1)
     rows = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
-    encoder, at = Encoder(vocabulary("word_bpe_49k.json")).tokenizer, 0
+    encoder, at = Tokenizer.from_file(vocabulary("word_bpe_49k.json")), 0
     assert [r.doc_id for r in rows] == [None, 0, 0, 1, 2, 4, 5, 6, 7, 8]
     for r in rows:
         ids = encoder.encode(TEXTS[3 if r.doc_id is None else r.doc_id] or "", add_special_tokens=False).ids + [1]
@@ -88,6 +91,33 @@ def test_best_fit_keeps_every_capacity(by):
         assert 0 < len(own) <= 3 and own.sum() <= 100 and (own.astype(float) ** 2).sum() <= 10_000
 
 
+def test_each_capacity_can_decide():
+    # Three documents fill a sequence before its tokens do.
+    assert np.bincount(packing.best_fit(np.full(7, 2), (100, 3, 1e9))).tolist() == [3, 3, 1]
+    # The attention cost of 60 and 40 together is 5200.
+    assert packing.best_fit(np.array([60, 40, 30]), (100, 10, 4600.0)).tolist() == [0, 1, 0]
+    # The last piece fills the tokens of any sequence; of documents the third has the least left, of attention cost the first.
+    lengths, capacities = np.array([80, 80, 50, 30, 20]), (100, 4, 7000.0)
+    assert packing.best_fit(lengths, capacities, (1.0, 1.0, 0.0)).tolist() == [0, 1, 2, 2, 2]
+    assert packing.best_fit(lengths, capacities).tolist() == [0, 1, 2, 2, 0]
+
+
+def test_secrets_among_bytes_that_are_no_text():
+    # Made-up credentials.
+    url = "".join(f"%{b:02x}" for b in b"secret=hunter22")
+    assert secret_scan.joined(secret_scan.secrets_of(f"x {url}%ff%c3 y")[1]) == f"assign:2:{2 + len(url)}"
+    units = "".join(f"\\u{b:04x}" for b in b"secret=hunter22")
+    assert secret_scan.joined(secret_scan.secrets_of(f"x {units}\\ud800 y")[1]) == f"assign:2:{2 + len(units)}"
+
+
+def test_secrets_anywhere_in_long_and_joined_streams():
+    # Made-up credentials, behind more text than is inflated at once and in a second member.
+    filler = b"plain words " * 400_000
+    for data in (zlib.compress(filler + b" password=hunter2222 "), gzip.compress(b"first") + gzip.compress(b"the password=hunter2222 ")):
+        text = base64.b64encode(data).decode()
+        assert {s.kind for s in secret_scan.secrets_of(text)[1]} == {0}
+
+
 def test_secrets_under_encodings(spark):
     # Made-up credentials.
     key = "AKIA" + "ABCDEFGH12345678"
@@ -148,6 +178,15 @@ def test_main_text_under_names_of_side_matter():
         assert html_text.main_text(page) == long.strip()
 
 
+def test_main_text_without_end_tags():
+    long = "Long and good text of the article, which goes on. " * 6
+    assert html_text.main_text(f'<article><ul><li class="ad">BUY NOW<li>{long}</ul><p>End of the article.</article>') == f"{long}End of the article."
+    assert html_text.main_text(f'<article><dl><dt class="promo">BUY<dd>{long}</dl></article>') == long.strip()
+    assert html_text.main_text(f'<article><table><tr><td class="ads">BUY<td>{long}<tr><td>More of it.</table></article>') == f"{long}More of it."
+    nested = f'<article><ul><li class="ad">BUY<ul><li>NOW</ul><li>{long}</ul></article>'
+    assert html_text.main_text(nested) == long.strip()
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (None, None, "<p>é</p>", 6), (1, "u", "", 7)], "page_id long, url string, html string, text int")
     assert sorted(r.n_chars for r in html_text.extract_pages(pages).collect()) == [0, 0, 1]
