@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.llm.repeated_passages import text_keys
 from jobledger.llm.tables import table, written
-from jobledger.llm.words import BATCH_BYTES, mixed, pieces, rows_of, word_hashes
+from jobledger.llm.words import BATCH_BYTES, pieces, rows_of, word_hashes
 
 STATE = 16
 CLASSES = 32
@@ -29,15 +30,15 @@ MEMBERS = 64
 SYMBOLS = CLASSES * MEMBERS
 END, OTHER = 0, 1
 END_WORD = np.uint64(0x5EED_0E4D)
-LANES = 128
+LANES = 256
 WINDOW = 32
 LONGEST_RUN = 1024
-RATE = 4e-3
+RATE = 7e-3
 ROUNDS = 2
 FIRST_SHARE = 8
 #: Words with at least this share of all training tokens are looked up in a table that every task holds;
 #: there can be no more than 1 / COMMON of them.
-COMMON = 2e-6
+COMMON = 5e-7
 BLOCK = 8192
 Weights = dict[str, np.ndarray]
 
@@ -301,27 +302,29 @@ def score_documents(documents: DataFrame, held_out=lambda doc_id: F.lit(False))
             row, n = rows_of(first), batch.num_rows
             total = lambda x: np.bincount(row, x, n)
             logs = np.log10(np.maximum(c, 0) + 1.0)
-            model = in_windows(weights, symbols, first, 4 * LANES) / np.log(10)
-            columns = [text_keys(words, first), np.diff(first), total(c > 0).astype(np.int64), total(logs), total((symbols == OTHER) * logs) + model, total(symbols == OTHER)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns)], names=["doc_id", "held_out", "text_key", "n_tokens", "known", "base", "model", "others"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words, first = with_ends(batch.column("text"))
-            keys, once = np.unique(text_keys(words, first), return_index=True)
-            line = np.full(batch.num_rows, -1)
-            line[once] = np.arange(len(once))
-            line = line[rows_of(first)]
-            left = (vocabulary.look_up(words)[1] < 0) & (line >= 0)
-            words, line = words[left], line[left]
-            pair, at, n = np.unique(mixed(words ^ mixed(line.astype(np.uint64))), return_index=True, return_counts=True)
-            word = np.concatenate([words[at].view(np.int64), np.zeros(len(keys), np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.concatenate([keys[line[at]], keys])), pa.array(np.concatenate([n, np.ones(len(keys), np.int64)]).astype(np.int32))], names=["word", "text_key", "n"])
-
-    scored = written(rows.mapInArrow(score, "doc_id long, held_out boolean, text_key long, n_tokens long, known long, base double, model double, others double"))
-    seen = rows.select("text").mapInArrow(rare, "word long, text_key long, n int").join(counts, "word", "left")
-    times = F.sum(F.when(F.col("word") == 0, F.col("n")))
-    sums = seen.groupBy("text_key").agg((F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)) / times).alias("more_known"), (F.sum(F.when(F.col("c") > 0, F.col("n") * F.log10(F.col("c") + 1)).otherwise(0.0)) / times).alias("more"))
+            model = in_windows(weights, symbols, first, 2 * LANES) / np.log(10)
+            keys = text_keys(words, first)
+            # Words that are not common are counted later, once for all copies of a text in the batch.
+            once = np.zeros(n, bool)
+            once[np.unique(keys, return_index=True)[1]] = True
+            left = (c < 0) & once[row]
+            ends = 8 * np.concatenate([[0], np.cumsum(left)])[first]
+            rare = pa.Array.from_buffers(pa.large_binary(), n, [pa.array(once).buffers()[1], pa.py_buffer(ends), pa.py_buffer(words[left].tobytes())])
+            columns = [keys, np.diff(first), total(c > 0).astype(np.int64), total(logs), total((symbols == OTHER) * logs) + model, total(symbols == OTHER)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns), rare.cast(pa.binary())], names=["doc_id", "held_out", "text_key", "n_tokens", "known", "base", "model", "others", "rare"])
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(iter([batch]), "rare"):
+                size = pc.fill_null(pc.binary_length(part.column("rare")), 0).to_numpy() // 8
+                words = np.frombuffer(b"".join(part.column("rare").drop_null().to_pylist()), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.repeat(part.column("text_key").to_numpy(), size))], names=["word", "text_key"])
+
+    scored = written(rows.mapInArrow(score, "doc_id long, held_out boolean, text_key long, n_tokens long, known long, base double, model double, others double, rare binary"))
+    once = scored.where("rare is not null").select("text_key", "rare")
+    seen = once.mapInArrow(unpacked, "word long, text_key long").join(counts, "word").select("text_key", F.lit(1).alias("known"), F.log10(F.col("c") + 1).alias("logs"), F.lit(0).alias("times"))
+    counted = seen.unionAll(once.select("text_key", F.lit(0), F.lit(0.0), F.lit(1))).groupBy("text_key")
+    sums = counted.agg((F.sum("known") / F.sum("times")).alias("more_known"), (F.sum("logs") / F.sum("times")).alias("more"))
     base, other = (float(np.log10(n + v + 1)) for n, v in ((vocabulary.tokens, vocabulary.distinct), (vocabulary.other_tokens, vocabulary.other_distinct)))
     return scored.join(sums, "text_key").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.round("more_known").cast("long")).alias("n_known"), F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
