@@ -16,10 +16,8 @@ from jobledger.operators.quarantine import RAW, REASON, first_reason, raw_row
 from jobledger.plans.staging import Classified, standardise_vendor
 from jobledger.sources.raw import columns_of
 
-# Working days in a month, the denominator of utilisation.
-WORKING_DAYS = 22
-
-USAGE_COLUMNS = ["usage_id", "equipment_id", "project_id", "month_end", "days_used", "standby_days", "usage_cost"]
+USAGE_COLUMNS = ["usage_id", "equipment_id", "project_id", "month_end", "days_used", "standby_days", "usage_cost",
+                 "daily_rate"]
 INVENTORY_COLUMNS = ["item_id", "item_name", "uom", "on_hand_qty", "reorder_point", "reorder_qty", "unit_cost",
                      "avg_daily_usage", "lead_time_days", "preferred_vendor_std", "last_receipt_date", "snapshot_date"]
 
@@ -37,7 +35,8 @@ def stage_equipment_usage(raw: DataFrame, equipment: DataFrame, projects: DataFr
         clean_text("project_id").alias("project_id"), parse_date("month_end").alias("month_end"),
         parse_int("days_used").alias("days_used"), parse_int("standby_days").alias("standby_days"),
         parse_amount("usage_cost").alias("usage_cost"), RAW)
-    t = flag_exists(t, "equipment_id", equipment, "equipment_id", "__has_unit")
+    rates = equipment.groupBy("equipment_id").agg(F.max("daily_rate").alias("daily_rate"), F.lit(True).alias("__has_unit"))
+    t = t.join(rates, "equipment_id", "left").fillna(False, "__has_unit")
     t = flag_exists(t, "project_id", projects, "project_id", "__has_project")
     used, standby = F.col("days_used"), F.col("standby_days")
     reason = first_reason([
@@ -67,16 +66,18 @@ def stage_inventory_items(raw: DataFrame, vendor_map: DataFrame) -> Classified:
 
 
 def equipment_usage_detail(usage: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Each usage record with the name and ownership of its unit."""
+    """Each usage record with the name and ownership of its unit; idle days of rented units cost their daily rate."""
     units = equipment.groupBy("equipment_id").agg(F.min(F.struct("equipment_name", "ownership")).alias("unit"))
     return usage.join(units, "equipment_id").select(
-        "usage_id", "equipment_id", "unit.*", "project_id", "month_end", "days_used", "standby_days", "usage_cost")
+        "usage_id", "equipment_id", "unit.*", "project_id", "month_end", "days_used", "standby_days", "usage_cost",
+        F.when(F.col("unit.ownership") == "Rented", F.col("standby_days") * F.col("daily_rate")).alias("idle_cost"))
 
 
 def _days_and_cost(detail: DataFrame, *by: str) -> DataFrame:
     used, idle = F.sum("days_used"), F.sum("standby_days")
     return detail.groupBy(*by).agg(
         used.alias("days_used"), idle.alias("idle_days"), F.sum("usage_cost").alias("charged_cost"),
+        F.sum("idle_cost").alias("idle_cost"),
         F.try_divide(used.cast("double"), (used + idle).cast("double")).alias("utilisation"))
 
 

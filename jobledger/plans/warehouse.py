@@ -476,7 +476,7 @@ class Warehouse:
             r = self.raw[table]
             if table == "opportunities":
                 self._require("accounts")
-                return sales.stage_opportunities(r, self.stg_accounts)
+                return sales.stage_opportunities(r, self.stg_accounts, self.stg_projects)
             if table == "bids":
                 return sales.stage_bids(r, self.optional_classified("opportunities").staged)
             if table == "rfis":
@@ -489,6 +489,8 @@ class Warehouse:
                 return plant.stage_equipment_usage(r, self.stg_equipment, self.stg_projects)
             if table == "inventory_items":
                 return plant.stage_inventory_items(r, self.vendor_map)
+            if table == "commitments":
+                return subcontracts.stage_commitments(r, self.stg_projects, self.vendor_map)
             if table == "subcontract_pay_apps":
                 return subcontracts.stage_subcontract_pay_apps(r, self.stg_projects, self.stg_commitments,
                                                                self.vendor_map)
@@ -566,9 +568,7 @@ class Warehouse:
 
     @property
     def stg_commitments(self) -> DataFrame:
-        self._require("commitments")
-        return self._get("stg_commitments", lambda: subcontracts.stage_commitments(self.raw["commitments"],
-                                                                                   self.vendor_map))
+        return self.optional_classified("commitments").staged
 
     @property
     def fact_commitment(self) -> DataFrame:
