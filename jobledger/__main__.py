@@ -37,11 +37,11 @@ def main(argv=None) -> int:
     pipeline.staging_run(w, build).show(truncate=False)
     pipeline.warehouse_build(w, build).show(50, truncate=False)
     pipeline.write_metrics(w, build).show(50, truncate=False)
-    build.publish()
     results = pipeline.quality_gate(w, store)
     results.groupBy("status").count().show()
     if args.strict:
         quality.enforce(results, args.accept)
+    build.publish()
     pipeline.weekly_flagged_jobs(w, store).show(20, truncate=False)
     pipeline.dashboard_feed_export(w, store).show(50, truncate=False)
     return 0

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.params import Params
+from jobledger.plans.sales import OPEN_STAGES
 
 
 def _project_open_items(ap: DataFrame, ar: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,6 +32,22 @@ def _project_open_items(ap: DataFrame, ar: DataFrame) -> tuple[DataFrame, DataFr
     return ap_p, ar_p
 
 
+# Figures of exports that not every folder has: the exports, the metric that reads them and its columns in the summary.
+OPTIONAL_FIGURES = [
+    (["rfis"], "rfi_by_project", {"open": "rfis_open", "overdue": "rfis_overdue", "mean_days_to_answer": "rfi_mean_days_to_answer"}),
+    (["submittals"], "submittal_by_project", {"pending": "submittals_pending", "overdue": "submittals_overdue"}),
+    (["schedule_milestones"], "schedule_by_project", {"late": "milestones_late", "open_slip_days": "milestone_slip_days"}),
+    (["equipment", "equipment_usage"], "equipment_by_project",
+     {"days_used": "equipment_days_used", "charged_cost": "equipment_cost", "idle_cost": "equipment_idle_cost"}),
+    (["commitments", "subcontract_pay_apps"], "retainage_payable", {"retainage_payable_to_subs": "retainage_payable_to_subs"}),
+]
+
+
+def _optional_figures(w) -> list[DataFrame]:
+    return [getattr(w, metric).select("project_id", *[F.col(c).alias(name) for c, name in columns.items()])
+            for exports, metric, columns in OPTIONAL_FIGURES if all(map(w.has, exports))]
+
+
 def project_summary(w) -> DataFrame:
     dim = w.dim_project
     emp = w.dim_employee.select(F.col("employee_key").alias("pm_employee_key"),
@@ -65,7 +82,7 @@ def project_summary(w) -> DataFrame:
     backlog = w.backlog_active_jobs.select(F.col("reference_id").alias("project_id"),
                                            F.col("backlog_amount").alias("backlog_remaining"))
     df = base
-    for part in [prog, margin, wip, co, safety, proc, ap_p, ar_p, ret, sched, backlog]:
+    for part in [prog, margin, wip, co, safety, proc, ap_p, ar_p, ret, sched, backlog, *_optional_figures(w)]:
         df = df.join(part, "project_id", "left")
     z = F.lit(0).cast("decimal(38,2)")
     for c in ["ap_open", "ap_overdue", "ap_held", "ap_over_90", "ar_open", "ar_overdue", "ar_over_90"]:
@@ -148,6 +165,9 @@ def kpis_from_feeds(f: Feeds, p: Params, by: Sequence[str] = ()) -> DataFrame:
         F.sum("recordables_12m").alias("recordables_12m"),
         F.count_if(F.col("safety_cluster")).alias("safety_cluster_projects"),
         F.sum(a("retainage_receivable_from_owner")).alias("active_retainage_receivable"),
+        *[F.sum(a(c)).alias(f"active_{c}") for c in ("rfis_open", "rfis_overdue", "submittals_overdue", "milestones_late",
+                                                     "retainage_payable_to_subs") if c in s.columns],
+        *[F.sum(c).alias(c) for c in ("equipment_cost", "equipment_idle_cost") if c in s.columns],
     )
     proj = proj.select(
         "*",
@@ -165,8 +185,8 @@ def kpis_from_feeds(f: Feeds, p: Params, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col("is_open")).alias("open_po_lines"),
         F.count_if(F.col("is_overdue_open")).alias("overdue_po_lines"),
         F.sum(F.when(F.col("is_overdue_open"), F.col("ordered_amount"))).alias("overdue_po_amount"),
-        (F.count_if((st == "Received") & (F.col("days_late_delivered") <= 0))
-         / F.count_if(st == "Received")).alias("po_on_time_rate"))
+        F.try_divide(F.count_if((st == "Received") & (F.col("days_late_delivered") <= 0)),
+                     F.count_if(st == "Received")).alias("po_on_time_rate"))
     ex = F.col("exception_type")
     tw = f.match_exceptions.groupBy(*by).agg(
         F.count_if(ex == "Received, not invoiced").alias("received_not_invoiced_count"),
@@ -186,3 +206,23 @@ def kpis_from_feeds(f: Feeds, p: Params, by: Sequence[str] = ()) -> DataFrame:
         # Global aggregates are single rows; grouped ones meet on their group.
         out = out.join(part, by, "left") if by else out.crossJoin(part)
     return out.select(F.lit(p.as_of).alias("as_of_date"), "*")
+
+
+def portfolio_kpis(w) -> DataFrame:
+    """The KPIs of all projects, with those of the sales pipeline and the yard where their exports are present.
+
+    `pipeline_coverage` is the weighted value of open opportunities against the backlog of active jobs.
+    """
+    out = kpis_from_feeds(feeds(w), w.p)
+    if all(map(w.has, ("accounts", "opportunities", "bids"))):
+        stage, awarded = F.col("stage"), (F.col("stage") == "Won") & F.col("project_key").isNull()
+        is_open = stage.isin(OPEN_STAGES)
+        sales = w.fact_opportunity.agg(
+            F.count_if(is_open).alias("open_opportunities"), F.sum(F.when(is_open, F.col("weighted_value"))).alias("weighted_pipeline"),
+            F.sum(F.when(awarded, F.col("value"))).alias("awarded_unstarted_value"))
+        out = out.crossJoin(sales).withColumn("pipeline_coverage", F.try_divide(
+            F.col("weighted_pipeline").cast("double"), F.col("total_backlog").cast("double")))
+    if w.has("inventory_items"):
+        out = out.crossJoin(w.inventory_status.agg(F.sum("on_hand_value").alias("stock_value"),
+                                                   F.count_if("below_reorder_point").alias("items_to_reorder")))
+    return out

@@ -410,7 +410,7 @@ class Warehouse:
 
     @property
     def portfolio_kpis(self) -> DataFrame:
-        return self._get("portfolio_kpis", lambda: summary.kpis_from_feeds(summary.feeds(self), self.p))
+        return self._get("portfolio_kpis", lambda: summary.portfolio_kpis(self))
 
     @property
     def project_flags(self) -> DataFrame:

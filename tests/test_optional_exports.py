@@ -73,6 +73,8 @@ def test_opportunities_and_bids(spark):
     assert fact["O3"].stage == "Negotiation" and (bid.bid_id, str(bid.bid_amount)) == ("B3", "180.00")
     assert float(fact["O3"].weighted_value) == 100.0 and fact["O4"].latest_bid is None
     assert fact["O1"].project_key is not None and fact["O2"].project_key is None
+    staged = {r.opportunity_id: r.project_id for r in w.optional_classified("opportunities").staged.collect()}
+    assert staged == {"O1": "P1", "O2": None, "O3": None, "O4": None}
     bids = {r.bid_id: r.reject_reason
             for r in w.optional_classified("bids").frame.select("bid_id", "reject_reason").collect()}
     assert bids["B4"] == "orphan_opportunity_fk"
@@ -94,10 +96,34 @@ def test_rfis_and_milestones(spark):
                for r in w.optional_classified("rfis").frame.select("rfi_id", "reject_reason").collect()}
     assert reasons["R3"] == "response_before_submission" and reasons["R4"] == "orphan_project_fk"
     s = w.schedule_by_project.collect()[0]
-    assert (s.done, s.late, s.upcoming, s.largest_slip_days) == (1, 1, 2, 44)
+    assert (s.done, s.late, s.upcoming, s.largest_slip_days, s.open_slip_days) == (1, 1, 2, 44, 44)
     assert w.milestone_detail.count() == 4
 
 
+def test_summary_kpis_and_flags_include_optional_exports(spark):
+    w = _warehouse(spark)
+    row = {r.project_id: r for r in w.project_summary.collect()}
+    assert (row["P1"].rfis_open, row["P1"].rfis_overdue, row["P1"].milestones_late, row["P1"].milestone_slip_days) == (1, 1, 1, 44)
+    assert row["P2"].rfis_open is None and "equipment_cost" not in w.project_summary.columns
+    kpis = w.portfolio_kpis.collect()
+    assert len(kpis) == 1 and (kpis[0].active_rfis_overdue, kpis[0].active_milestones_late) == (1, 1)
+    assert (kpis[0].open_opportunities, float(kpis[0].weighted_pipeline), float(kpis[0].awarded_unstarted_value)) == (1, 100.0, 500.0)
+    flags = {(f.project_id, f.area): f.message for f in w.project_flags.collect()}
+    assert flags["P1", "Milestones"] == "An open milestone is forecast 44 days after its plan; late milestones: 1"
+    assert ("P1", "RFIs") not in flags
+
+
+def test_repeated_and_bad_commitments_are_rejected(spark):
+    w = _warehouse(spark)
+    good = {"commitment_id": "C1", "project_id": "P1", "cost_code": "03300", "vendor_name": "Sub LLC", "original_amount": "$1,000.00"}
+    w.raw["commitments"] = _raw(spark, "commitments", [
+        good, good, good | {"commitment_id": "C2", "project_id": "P7"}, good | {"commitment_id": "C3", "cost_code": "TBD"},
+        good | {"commitment_id": "C4", "original_amount": None}])
+    frame = w.optional_classified("commitments").frame
+    assert sorted((r.commitment_id, r.reject_reason or "") for r in frame.collect()) == [
+        ("C1", ""), ("C1", "duplicate_commitment"), ("C2", "orphan_project_fk"), ("C3", "invalid_cost_code"), ("C4", "unparseable_value")]
+
+
 def test_equipment_and_inventory(spark):
     w = _warehouse(spark)
     w.raw["equipment"] = _raw(spark, "equipment", [
@@ -120,6 +146,7 @@ def test_equipment_and_inventory(spark):
     assert reasons == {"U1": None, "U2": None, "U3": "orphan_equipment_fk", "U4": "days_out_of_range"}
     proj = w.equipment_by_project.collect()[0]
     assert (proj.days_used, proj.idle_days, float(proj.charged_cost), proj.utilisation) == (33, 2, 1500.0, 33 / 35)
+    assert float(proj.idle_cost) == 200.0
     assert {r.equipment_id: r.utilisation for r in w.equipment_by_unit.collect()} == {"EQ1": 11 / 13, "EQ2": 1.0}
     inv = {r.item_id: r for r in w.inventory_status.collect()}
     assert set(inv) == {"I1", "I2"}
