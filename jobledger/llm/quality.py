@@ -176,7 +176,10 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out=lambda doc
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` (doc_id, text and any others) that a model of all their labels does not reject."""
+    """The rows of ``documents`` (doc_id, text and any others) that a model of all their labels does not reject.
+
+    Null and empty texts are judged alike, by statistics that are all zero. Without any label all rows stay.
+    """
     known = labels.where("quality is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
     model = fit(written(document_statistics(documents).join(known, "doc_id").select("stats", "quality")))
 

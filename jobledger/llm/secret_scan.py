@@ -226,7 +226,10 @@ def redacted(text: str) -> str:
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """The same rows and columns with the secrets in ``text`` replaced and ``n_chars``, if there, counted anew."""
+    """The same rows and columns with the secrets in ``text`` replaced and ``n_chars``, if there, counted anew.
+
+    Null and empty texts stay as they are; the ``n_chars`` of a null text is null.
+    """
     names = documents.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
