@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobledger.operators.dedupe import keep_first
 from jobledger.operators.keys import dense_keys, rank_desc
+from jobledger.operators.lookup import flag_exists, flag_exists_in_large
 from jobledger.operators.quarantine import RAW
 
 
@@ -48,3 +49,23 @@ def test_rank_desc_matches_window(spark):
               .collect()}
     got = {r.pid: r.fade_rank for r in rank_desc(df, "fade", "fade_rank").collect()}
     assert got == expect
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keep_first_does_not_shuffle_rows_of_single_keys(spark):
+    rows = [(f"K{i}", f"B{i}", i) for i in range(200)] + [("K7", "A", 0)]
+    kept, dups = keep_first(_frame(spark, rows), ["k"], ["id"])
+    assert "SortMergeJoin" not in _plan(kept)
+    assert (kept.count(), [r.id for r in dups.collect()]) == (200, ["B7"])
+
+
+def test_large_parents_are_looked_up_by_keys_alone(spark):
+    child = spark.createDataFrame([("L1", 1), ("L1", 2), ("L2", 3), ("gone", 4), ("gone", 5), (None, 6)], "line string, id int")
+    parent = spark.createDataFrame([("L1",), ("L1",), ("L2",), (None,), ("L3",)], "line string")
+    found = flag_exists_in_large(child, "line", parent, "line", "known")
+    assert "SortMergeJoin" not in _plan(found) and found.columns == ["line", "id", "known"]
+    assert {r.id: r.known for r in found.collect()} == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
+    assert set(found.collect()) == set(flag_exists(child, "line", parent, "line", "known").collect())
