@@ -143,6 +143,20 @@ def test_equal_windows_pair_all_texts_that_share_one(spark):
     assert all(windows[r.set_key] & windows[r.other_key] and texts[r.set_key][r.a : r.a + 6] == texts[r.other_key][r.b : r.b + 6] for r in found)
 
 
+def test_no_link_and_no_place_of_a_passage_is_lost(spark):
+    lines = [made(25) for _ in range(9)]
+    docs = [sum((lines[k] for k in RANDOM.integers(0, 9, 6)), made(5)) for _ in range(40)]
+    docs += [made(9) + lines[0] + lines[1] + made(9) + lines[0] + lines[1], ["so"] * 90, ["so"] * 70 + made(3)]
+    found = repeated_passages.shared_passages(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")).cache()
+    windows = [[tuple(d[i : i + 50]) for i in range(len(d) - 49)] for d in docs]
+    pairs = {(i, j) for i in range(len(docs)) for j in range(i + 1, len(docs)) if set(windows[i]) & set(windows[j])}
+    assert {tuple(r) for r in repeated_passages.sharing_documents(found).collect()} == pairs
+    exact = [r for r in found.collect() if not r.edits]
+    assert all(docs[r.doc_id][r.start : r.end] == docs[r.other_id][r.other_start : r.other_end] for r in exact)
+    places = {(d, i) for r in exact for d, a, b in ((r.doc_id, r.start, r.end), (r.other_id, r.other_start, r.other_end)) for i in range(a, b - 49)}
+    assert places == {(d, i) for d, own in enumerate(windows) for i, w in enumerate(own) if any(w in other for o, other in enumerate(windows) if o != d)}
+
+
 def test_chains_equal_a_quadratic_search():
     a, b = RANDOM.integers(0, 80, 40), RANDOM.integers(0, 80, 40)
     score = lambda c: len(c) * repeated_passages.K - repeated_passages.GAP_COST * (a[c[-1]] - a[c[0]] + b[c[-1]] - b[c[0]])
