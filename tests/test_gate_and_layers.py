@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobledger import Warehouse
 from jobledger.params import Params
-from jobledger.plans import access, alerts, pipeline, quality
+from jobledger.plans import access, alerts, pipeline, quality, summary
 from jobledger.sources.layers import LayerStore
 
 
@@ -53,6 +53,12 @@ def test_repeated_and_missing_purchase_lines_fail(warehouse):
         w.override("fact_purchase_order", lines)
 
 
+def test_summary_joins_figures_that_are_complete(warehouse):
+    joined = summary.project_summary(warehouse)
+    assert "Aggregate" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == warehouse.dim_project.count()
+
+
 def test_tables_are_replaced_and_logs_grow(spark, tmp_path):
     def store():
         return LayerStore(spark, str(tmp_path), name="books")
