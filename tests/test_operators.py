@@ -9,6 +9,8 @@ from jobledger.operators.dedupe import keep_first
 from jobledger.operators.keys import dense_keys, rank_desc
 from jobledger.operators.lookup import flag_exists, flag_exists_in_large
 from jobledger.operators.quarantine import RAW
+from jobledger.plans.staging import stage_timecards
+from jobledger.sources.raw import RAW_COLUMNS
 
 
 def _frame(spark, rows):
@@ -69,3 +71,24 @@ def test_large_parents_are_looked_up_by_keys_alone(spark):
     assert "SortMergeJoin" not in _plan(found) and found.columns == ["line", "id", "known"]
     assert {r.id: r.known for r in found.collect()} == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
     assert set(found.collect()) == set(flag_exists(child, "line", parent, "line", "known").collect())
+
+
+def test_timecards_are_not_shuffled_to_find_their_employees(spark, tmp_path):
+    def table(name, df):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    # Made-up cards; the employees are too many to send to every task.
+    cards = [(f"T{i}", worker, "P1", "2024-01-06", "40", "0", None) for i, worker in enumerate(["E7", " E8", "E99999", None, ""])]
+    raw = table("timecards", spark.createDataFrame(cards, ", ".join(f"{c} string" for c in RAW_COLUMNS["timecards"])))
+    employees = table("employees", spark.range(20000).select(F.format_string("E%d", "id").alias("employee_id")))
+    projects = table("projects", spark.createDataFrame([("P1",)], "project_id string"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        found = stage_timecards(raw, employees, projects)
+        assert "SortMergeJoin" not in _plan(found.frame)
+        assert {r.timecard_id: r.reject_reason for r in found.frame.collect()} == {
+            "T0": None, "T1": None, "T2": "orphan_employee_fk", "T3": "orphan_employee_fk", "T4": "orphan_employee_fk"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
