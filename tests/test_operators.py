@@ -9,7 +9,7 @@ from jobledger.operators.dedupe import keep_first
 from jobledger.operators.keys import dense_keys, rank_desc
 from jobledger.operators.lookup import flag_exists, flag_exists_in_large
 from jobledger.operators.quarantine import RAW
-from jobledger.plans.staging import stage_timecards
+from jobledger.plans.staging import stage_timecards, vendor_canonical_map
 from jobledger.sources.raw import RAW_COLUMNS
 
 
@@ -92,3 +92,10 @@ def test_timecards_are_not_shuffled_to_find_their_employees(spark, tmp_path):
             "T0": None, "T1": None, "T2": "orphan_employee_fk", "T3": "orphan_employee_fk", "T4": "orphan_employee_fk"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_vendor_keys_are_made_from_spellings_not_postings(spark, tmp_path):
+    spark.createDataFrame([("Acme Inc",), ("ACME",), ("ACME",), (" ",), (None,)], "vendor_name string").write.parquet(str(tmp_path / "costs"))
+    names = vendor_canonical_map([spark.read.parquet(str(tmp_path / "costs"))])
+    assert str(tmp_path) not in _plan(names)
+    assert {tuple(r) for r in names.collect()} == {("Acme Inc", "acme", 1, "ACME"), ("ACME", "acme", 2, "ACME")}
