@@ -226,7 +226,7 @@ def feed_columns(df: DataFrame) -> list:
 
 
 def dashboard_feed_export(w: Warehouse, store: LayerStore) -> DataFrame:
-    """Writes all feeds as JSON lines; returns feed, rows, path and whether the set was published.
+    """Writes all feeds as JSON lines, compressed by gzip; returns feed, rows, path and whether the set was published.
 
     Besides the metric tables there are feeds of the run itself: check results, staged against
     raw rows, and the reasons of rejected rows. Readers of the set "feeds" see one complete set: this one if
@@ -242,7 +242,7 @@ def dashboard_feed_export(w: Warehouse, store: LayerStore) -> DataFrame:
     def write(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
         formatted = df.select(*feed_columns(df))
         return build.write(formatted.orderBy(*keys) if keys else formatted, "feeds", name, "json",
-                           ignoreNullFields="false")
+                           ignoreNullFields="false", compression="gzip")
 
     written = together([lambda name=name, df=df, keys=keys: write(name, df, keys) for name, (df, keys) in feeds.items()])
     if run.passed:

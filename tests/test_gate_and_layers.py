@@ -153,6 +153,7 @@ def test_publishing_needs_a_finished_run_that_passed(spark, data_dir, tmp_path,
     good = store.published("feeds").folder
     rows = store.published("feeds").read("feeds", "aging_summary")
     assert rows.count() == w.aging_summary.count() and rows.columns == w.aging_summary.columns
+    assert all(name.endswith(".json.gz") for name in map(os.path.basename, rows.inputFiles()))
     first = pipeline.last_verdict(store, w.exports)
     # A run that stops halfway leaves nothing behind, so the one before it still counts.
     monkeypatch.setattr(quality, "CHECK_GROUPS", [failing, stopping])
