@@ -157,6 +157,15 @@ def test_no_link_and_no_place_of_a_passage_is_lost(spark):
     assert places == {(d, i) for d, own in enumerate(windows) for i, w in enumerate(own) if any(w in other for o, other in enumerate(windows) if o != d)}
 
 
+def test_no_stage_of_shared_passages_runs_two_python_steps(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are shuffled, so these are too
+    passage = made(60)
+    repeated_passages.shared_passages(session.createDataFrame([(i, " ".join(made(9) + passage)) for i in range(3)], "doc_id long, text string")).explain()
+    steps = [stage.count("MapInArrow") for stage in capsys.readouterr().out.split("Exchange")]
+    assert sum(steps) == 2 and max(steps) == 1
+
+
 def test_chains_equal_a_quadratic_search():
     a, b = RANDOM.integers(0, 80, 40), RANDOM.integers(0, 80, 40)
     score = lambda c: len(c) * repeated_passages.K - repeated_passages.GAP_COST * (a[c[-1]] - a[c[0]] + b[c[-1]] - b[c[0]])
